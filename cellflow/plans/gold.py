@@ -207,10 +207,18 @@ class GoldStore:
         self.sites.apply(site_extracts)
 
     def rebuild_dimensions(self, device_tac_lookup: DataFrame, sms: DataFrame, calls: DataFrame) -> None:
+        self.rebuild_keyed_dimensions(device_tac_lookup)
+        self.append_dates(sms, calls)
+
+    def rebuild_keyed_dimensions(self, device_tac_lookup: DataFrame) -> None:
+        """Replace the user and site dimensions; append TACs not yet present."""
         self.dim_user.write(dims.dim_user(self.users.read()))
         self.dim_cell_site.write(dims.dim_cell_site(self.sites.read()))
         tacs = dims.new_tacs(dims.dim_device_tac(device_tac_lookup), self.dim_device_tac())
         tacs.write.mode("append").parquet(self.dim_device_tac_path)
+
+    def append_dates(self, sms: DataFrame, calls: DataFrame) -> None:
+        """Append the event seconds not yet in the time dimension."""
         dates = dims.new_dates(dims.dim_date(sms, calls), self.dim_date())
         dates.write.mode("append").parquet(self.dim_date_path)
 
