@@ -189,7 +189,8 @@ class GoldStore:
         return self.spark.read.parquet(path)
 
     def fact(self) -> DataFrame | None:
-        return self._read_optional(self.fact_path)
+        df = self._read_optional(self.fact_path)
+        return None if df is None else df.select(*schemas.FACT_COLUMNS)
 
     def dim_date(self) -> DataFrame | None:
         return self._read_optional(self.dim_date_path)

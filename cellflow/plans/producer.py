@@ -137,3 +137,14 @@ def fill_customer_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscriber extracts completed with the default plan, status and account ids."""
     use_utc(spark)
     return fill_defaults(Tables(spark, tables_dir).users_extracts)
+
+
+# Reference SQL (DuckDB dialect) for ``fill_customer_defaults``, used by the tests.
+FILL_CUSTOMER_DEFAULTS_SQL = """
+SELECT CAST(extracted_at AS TIMESTAMP) AS extracted_at, phone_number,
+       coalesce(customer_id, 1001 + row_number() OVER (PARTITION BY extracted_at ORDER BY
+         phone_number NULLS LAST, customer_id NULLS LAST, first_name NULLS LAST, last_name NULLS LAST,
+         city NULLS LAST, email NULLS LAST, sex NULLS LAST, plan_type NULLS LAST, status NULLS LAST) - 1) AS customer_id,
+       coalesce(plan_type, 'Prepaid') AS plan_type, coalesce(status, 'Active') AS status
+FROM users_extracts
+"""
