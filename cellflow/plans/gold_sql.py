@@ -169,3 +169,44 @@ UNION ALL
 SELECT 'cell_site_history', count(DISTINCT site_id), count(*), count(*) FILTER (WHERE valid_to IS NULL),
        CAST(0 AS BIGINT) FROM cell_site_history
 """
+
+GOLD_REFRESH_SQL = f"""
+WITH {FACT_CTES},
+dd AS ({DIM_DATE_SQL})
+SELECT 'users_history' AS table_name, count(*) AS n_rows FROM users_history
+UNION ALL SELECT 'cell_site_history', count(*) FROM cell_site_history
+UNION ALL SELECT 'dim_user', count(*) FROM dim_user
+UNION ALL SELECT 'dim_cell_site', count(*) FROM dim_cell_site
+UNION ALL SELECT 'dim_device_tac', count(*) FROM dim_device_tac
+UNION ALL SELECT 'dim_date', count(*) FROM dd
+UNION ALL SELECT 'fact_events', count(*) FROM fact_events
+"""
+
+
+def _change_summary(table: str, prefix: str, ctes: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(t.extracted_at AS TIMESTAMP) AS as_of,
+  count(*) FILTER (WHERE f.rn = 1) AS n_new,
+  count(*) FILTER (WHERE f.rn > 1 AND f.changed) AS n_changed,
+  count(*) FILTER (WHERE f.rn > 1 AND NOT f.changed) AS n_unchanged,
+  (SELECT count(*) FROM (SELECT min(extracted_at) AS first_at FROM {prefix}x GROUP BY ALL_KEY) k
+   WHERE k.first_at < t.extracted_at) - count(*) FILTER (WHERE f.rn > 1) AS n_absent
+FROM (SELECT DISTINCT extracted_at FROM {table}_extracts_all) t
+LEFT JOIN (SELECT *, {{changed}} AS changed FROM {prefix}f) f ON f.extracted_at = t.extracted_at
+GROUP BY t.extracted_at
+"""
+
+
+def _summary(name, table, natural, tracked, ctes, prefix):
+    changed = "(" + " OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in tracked) + ")"
+    body = _change_summary(name, prefix, ctes).replace("{changed}", changed).replace("ALL_KEY", natural)
+    return body.replace(f"{name}_extracts_all", table)
+
+
+HISTORY_CHANGE_SUMMARY_SQL = (
+    f"WITH {USERS_HISTORY_CTES}, {CELL_SITE_HISTORY_CTES} "
+    + _summary("users", "users_extracts", "phone_number", ["city", "email"], USERS_HISTORY_CTES, "u")
+    + " UNION ALL "
+    + _summary("cell_site", "cell_site_extracts", "cell_id", ["city", "site_name", "latitude", "longitude"],
+               CELL_SITE_HISTORY_CTES, "c")
+)

@@ -127,3 +127,18 @@ SELECT window_start, topic, count(*) AS n_events,
        sum(CASE WHEN topic = 'call_event' THEN minutes END) AS call_minutes
 FROM w WHERE kt <= window_start + INTERVAL 11 MINUTE GROUP BY ALL
 """
+
+
+def _stream_refresh_gold() -> str:
+    from cellflow.plans.gold_sql import FACT_CTES
+
+    return f"""
+WITH sms AS (SELECT * EXCLUDE (event_timestamp) FROM ({CLEAN_SMS_TO_SILVER_SQL})),
+call_data AS (SELECT * EXCLUDE (event_timestamp) FROM ({CLEAN_CALLS_TO_SILVER_SQL})),
+{FACT_CTES}
+SELECT * FROM fact_events
+"""
+
+
+# the fact built from the records cleaned off the topics (silver replaced by the cleaned rows)
+STREAM_REFRESH_GOLD_SQL = _stream_refresh_gold()

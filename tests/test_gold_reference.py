@@ -22,6 +22,8 @@ CASES = [
     ("subscriber_city_moves", gold.subscriber_city_moves, q.SUBSCRIBER_CITY_MOVES_SQL),
     ("history_integrity_audit", gold.history_integrity_audit, q.HISTORY_INTEGRITY_AUDIT_SQL),
     ("fact_events", gold.fact_events, q.FACT_EVENTS_SQL),
+    ("history_change_summary", gold.history_change_summary, q.HISTORY_CHANGE_SUMMARY_SQL),
+    ("gold_refresh", gold.gold_refresh, q.GOLD_REFRESH_SQL),
 ]
 
 

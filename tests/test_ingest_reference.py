@@ -17,6 +17,7 @@ CASES = [
     ("bronze_to_silver_batch", ingest.bronze_to_silver_batch, q.BRONZE_TO_SILVER_BATCH_SQL),
     ("stream_event_counts", streams.stream_event_counts, q.STREAM_EVENT_COUNTS_SQL),
     ("stream_revenue_per_minute", streams.stream_revenue_per_minute, q.STREAM_REVENUE_PER_MINUTE_SQL),
+    ("stream_refresh_gold", streams.stream_refresh_gold, q.STREAM_REFRESH_GOLD_SQL),
 ]
 
 
