@@ -27,8 +27,12 @@ def write_batch(df: DataFrame, path: str, batch_id, time_col: str = "event_times
         F.dayofmonth(time_col).alias("day"),
         batch.alias("batch_id"),
     )
+    # rebalance: one shuffle that groups rows by partition folder (adaptive
+    # execution splits a large day and merges small ones), so each task writes
+    # few folders instead of every task writing a file into every day
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", *PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(path)

@@ -234,20 +234,22 @@ class GoldStore:
             rejected = fact_ops.missing_ids(events).unionByName(fact_ops.collisions(ranked))
             known_q = self.quarantine()
             if known_q is not None:
-                rejected = rejected.join(
-                    known_q.select(*schemas.EVENT_COLUMNS, "reason").distinct(),
-                    rejected.columns,
-                    "left_anti",
-                )
+                # NULL-safe on every column: rows without an id must match too
+                cols = [*schemas.EVENT_COLUMNS, "reason"]
+                known = known_q.select(*[F.col(c).alias(f"_q_{c}") for c in cols]).distinct()
+                cond = [rejected[c].eqNullSafe(known[f"_q_{c}"]) for c in cols]
+                rejected = rejected.join(known, cond, "left_anti")
             rejected.write.mode("append").parquet(self.quarantine_path)
             fresh = fact_ops.unseen_events(fact_ops.kept_events(ranked), self.fact())
+            if fresh.isEmpty():
+                log.info("fact_events: appended 0 rows")
+                return 0
             rows = fact_ops.resolve_keys(
                 fresh, self.dim_user.read(), self.dim_cell_site.read(), self.dim_device_tac()
             )
             appended = Observation("fact_append")
-            rows.observe(appended, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(
-                "date_key"
-            ).parquet(self.fact_path)
+            counted = rows.observe(appended, F.count(F.lit(1)).alias("n"))
+            counted.hint("rebalance", "date_key").write.mode("append").partitionBy("date_key").parquet(self.fact_path)
             n = int(appended.get["n"])
             log.info("fact_events: appended %d rows", n)
             return n

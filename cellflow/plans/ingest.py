@@ -73,7 +73,8 @@ class SilverStore:
             *schemas.RECORD_KEY, "value", "reason", batch.alias("batch_id")
         )
         (
-            rejected.write.mode("overwrite")
+            rejected.hint("rebalance", "batch_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(self.quarantine_path)
