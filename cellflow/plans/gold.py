@@ -285,3 +285,50 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _gold(spark, tables_dir)
     store = GoldStore(spark, run_dir(spark, "gold"))
     return refresh(store, g.tables)
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def haversine_km(lat1, lon1, lat2, lon2):
+    """Great-circle distance in kilometres between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dphi, dlmb = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def cell_site_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded move of a cell site's coordinates, with the distance moved.
+
+    From the site history: one row per consecutive pair of versions of a
+    site whose latitude or longitude differs (NULL against a value counts);
+    distance_km is NULL when either position is incomplete.
+    """
+    g = _gold(spark, tables_dir)
+    history = g.cell_site_history()
+    from pyspark.sql import Window
+
+    by_key = Window.partitionBy("site_id").orderBy("valid_from")
+    paired = (
+        history.withColumn("old_latitude", F.lag("latitude").over(by_key))
+        .withColumn("old_longitude", F.lag("longitude").over(by_key))
+        .withColumn("_n", F.row_number().over(by_key))
+    )
+    moved = paired.where(
+        (F.col("_n") > 1)
+        & (
+            ~F.col("latitude").eqNullSafe(F.col("old_latitude"))
+            | ~F.col("longitude").eqNullSafe(F.col("old_longitude"))
+        )
+    )
+    return moved.select(
+        "site_id",
+        "cell_id",
+        "old_latitude",
+        "old_longitude",
+        F.col("latitude").alias("new_latitude"),
+        F.col("longitude").alias("new_longitude"),
+        haversine_km("old_latitude", "old_longitude", "latitude", "longitude").alias("distance_km"),
+        F.col("valid_from").alias("moved_at"),
+    )

@@ -210,3 +210,15 @@ HISTORY_CHANGE_SUMMARY_SQL = (
     + _summary("cell_site", "cell_site_extracts", "cell_id", ["city", "site_name", "latitude", "longitude"],
                CELL_SITE_HISTORY_CTES, "c")
 )
+
+CELL_SITE_RELOCATIONS_SQL = f"""
+WITH {CELL_SITE_HISTORY_CTES},
+p AS (SELECT *, lag(latitude) OVER w AS old_latitude, lag(longitude) OVER w AS old_longitude, row_number() OVER w AS n
+      FROM cell_site_history WINDOW w AS (PARTITION BY site_id ORDER BY valid_from))
+SELECT site_id, cell_id, old_latitude, old_longitude, latitude AS new_latitude, longitude AS new_longitude,
+       2 * 6371.0 * asin(sqrt(pow(sin((radians(latitude) - radians(old_latitude)) / 2), 2)
+         + cos(radians(old_latitude)) * cos(radians(latitude))
+           * pow(sin((radians(longitude) - radians(old_longitude)) / 2), 2))) AS distance_km,
+       valid_from AS moved_at
+FROM p WHERE n > 1 AND (latitude IS DISTINCT FROM old_latitude OR longitude IS DISTINCT FROM old_longitude)
+"""

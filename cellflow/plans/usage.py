@@ -358,3 +358,50 @@ def events_by_city_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("n").cast("long").alias("n_events"),
         F.coalesce(F.sum("amt").cast("double"), F.lit(0.0)).alias("revenue"),
     )
+
+
+def dump_validity(extracts: DataFrame) -> DataFrame:
+    """Each dump time with the time the next dump replaced it (NULL for the latest).
+
+    One row per dump: a handful of rows, so the ordering window is global.
+    """
+    times = extracts.select("extracted_at").distinct()
+    return times.withColumn("valid_to", F.lead("extracted_at").over(Window.orderBy("extracted_at")))
+
+
+def plan_mismatch_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose sender plan differs from the subscriber's plan in the dump in force then.
+
+    Each SMS or call (whole-row repeats once per table, parsable time, known
+    sender) is matched with the subscriber dump in force at the event time
+    (the latest dump taken at or before it); the subscriber plan is that
+    dump's plan for the sender's number (the smallest if the dump lists
+    several), NULL when the number is not in it or the event predates every
+    dump. One row per (event_date, event_type, event_plan, subscriber_plan)
+    with the event count and whether the two plans differ (NULL-safe).
+    Events are reduced to (sender, type, plan, second) counts before the
+    as-of join on the number.
+    """
+    t = _tables(spark, tables_dir)
+    plans = (
+        t.users_extracts.where(F.col("phone_number").isNotNull())
+        .groupBy("phone_number", "extracted_at")
+        .agg(F.min("plan_type").alias("subscriber_plan"))
+        .join(F.broadcast(dump_validity(t.users_extracts)), "extracted_at")
+    )
+    sms = t.sms.distinct().select(F.col("sender").alias("number"), "event_type",
+                                  F.col("sender_plan_type").alias("event_plan"), "timestamp")
+    calls = t.call_data.distinct().select(F.col("caller").alias("number"), "event_type",
+                                          F.col("caller_plan_type").alias("event_plan"), "timestamp")
+    events = _timed(sms.unionByName(calls)).where(F.col("number").isNotNull())
+    per_second = events.groupBy("number", "event_type", "event_plan", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    cond = (
+        (per_second["number"] == plans["phone_number"])
+        & (plans["extracted_at"] <= per_second["event_time"])
+        & (plans["valid_to"].isNull() | (per_second["event_time"] < plans["valid_to"]))
+    )
+    joined = per_second.join(plans, cond, "left")
+    out = joined.groupBy(
+        F.to_date("event_time").alias("event_date"), "event_type", "event_plan", "subscriber_plan"
+    ).agg(F.sum("n").cast("long").alias("n_events"))
+    return out.withColumn("mismatch", ~F.col("event_plan").eqNullSafe(F.col("subscriber_plan")))

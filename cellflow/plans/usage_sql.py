@@ -190,3 +190,19 @@ GROUP BY ALL
 
 
 EVENTS_BY_CITY_AS_OF_SQL = _events_by_city_as_of()
+
+PLAN_MISMATCH_EVENTS_SQL = f"""
+WITH dumps AS (SELECT extracted_at, lead(extracted_at) OVER (ORDER BY extracted_at) AS valid_to
+               FROM (SELECT DISTINCT extracted_at FROM users_extracts)),
+plans AS (SELECT u.phone_number, d.extracted_at, d.valid_to, min(u.plan_type) AS subscriber_plan
+          FROM users_extracts u JOIN dumps d USING (extracted_at) WHERE u.phone_number IS NOT NULL GROUP BY ALL),
+e AS (SELECT sender AS number, event_type, sender_plan_type AS event_plan, {_T} AS t FROM (SELECT DISTINCT * FROM sms)
+      UNION ALL
+      SELECT caller, event_type, caller_plan_type, {_T} FROM (SELECT DISTINCT * FROM call_data)),
+j AS (SELECT e.*, p.subscriber_plan FROM e LEFT JOIN plans p ON p.phone_number = e.number
+        AND CAST(p.extracted_at AS TIMESTAMP) <= e.t AND (p.valid_to IS NULL OR e.t < CAST(p.valid_to AS TIMESTAMP))
+      WHERE e.t IS NOT NULL AND e.number IS NOT NULL)
+SELECT CAST(t AS DATE) AS event_date, event_type, event_plan, subscriber_plan, count(*) AS n_events,
+       event_plan IS DISTINCT FROM subscriber_plan AS mismatch
+FROM j GROUP BY ALL
+"""

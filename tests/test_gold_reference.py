@@ -24,6 +24,7 @@ CASES = [
     ("fact_events", gold.fact_events, q.FACT_EVENTS_SQL),
     ("history_change_summary", gold.history_change_summary, q.HISTORY_CHANGE_SUMMARY_SQL),
     ("gold_refresh", gold.gold_refresh, q.GOLD_REFRESH_SQL),
+    ("cell_site_relocations", gold.cell_site_relocations, q.CELL_SITE_RELOCATIONS_SQL),
 ]
 
 

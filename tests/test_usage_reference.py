@@ -26,6 +26,7 @@ CASES = [
     ("events_by_city_as_of", usage.events_by_city_as_of, q.EVENTS_BY_CITY_AS_OF_SQL),
     ("load_high_water_marks", loads.load_high_water_marks, q.LOAD_HIGH_WATER_MARKS_SQL),
     ("events_after_mark", loads.events_after_mark, q.EVENTS_AFTER_MARK_SQL),
+    ("plan_mismatch_events", usage.plan_mismatch_events, q.PLAN_MISMATCH_EVENTS_SQL),
 ]
 
 
