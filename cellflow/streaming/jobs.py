@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,12 @@ def land_stream(records: DataFrame, bronze_dir: str, checkpoint: str, trigger: d
     deduped = deduplicated(records, DEDUPE_DELAY)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        bronze.land(batch, bronze_dir, session_name(batch_id))
+        # one write per topic: compute the micro-batch once
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bronze.land(batch, bronze_dir, session_name(batch_id))
+        finally:
+            batch.unpersist()
 
     _run(deduped.writeStream.foreachBatch(land_batch), checkpoint, trigger)
 

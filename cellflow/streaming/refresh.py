@@ -47,9 +47,11 @@ class StreamRefresh:
             self.gold.rebuild_keyed_dimensions(self.lookups.device_tac_lookup)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        bronze.land(batch, self.bronze_dir, session_name(batch_id))
+        # the micro-batch feeds several writes: compute it (and its dedupe state) once
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         decoded = rec.decode_records(keyed_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            bronze.land(batch, self.bronze_dir, session_name(batch_id))
             self.silver.write(decoded, batch_id)
             sms = rec.sms_rows(decoded).drop("event_timestamp")
             calls = rec.call_rows(decoded).drop("event_timestamp")
@@ -58,6 +60,7 @@ class StreamRefresh:
             self.gold.load_fact(conform_events(sms, calls))
         finally:
             decoded.unpersist()
+            batch.unpersist()
 
     def run(self, records: DataFrame, trigger: dict | None = None) -> DataFrame:
         query = deduplicated(records, DEDUPE_DELAY).writeStream.foreachBatch(self)
