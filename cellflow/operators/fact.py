@@ -22,7 +22,7 @@ of the left side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow import schemas
@@ -32,6 +32,22 @@ from cellflow.functions import date_key
 BROADCAST_MAX_ROWS = 1_000_000
 
 _ORDER = [c for c in schemas.EVENT_COLUMNS if c not in ("event_id", "sid")]
+# the ordering that picks the kept row of an event id: smallest wins, NULLs first
+RANK_COLUMNS = ["sid", *_ORDER]
+# the stored fact keeps each row's ranking key, so later loads can compare with it
+SOURCE = "source_row"
+
+
+def rank_key() -> Column:
+    """The kept-row ordering of an event as one comparable struct (struct order is NULLs first)."""
+    return F.struct(*[F.col(c) for c in RANK_COLUMNS])
+
+
+def events_from_source(df: DataFrame) -> DataFrame:
+    """Conformed event rows rebuilt from ``event_id`` and the stored ranking key."""
+    return df.select("event_id", *[F.col(f"{SOURCE}.{c}").alias(c) for c in RANK_COLUMNS]).select(
+        *schemas.EVENT_COLUMNS
+    )
 
 
 def rank_event_rows(events: DataFrame) -> DataFrame:
@@ -40,9 +56,7 @@ def rank_event_rows(events: DataFrame) -> DataFrame:
     Adds ``_rank`` (1 for the kept row) and ``_same`` (true when the row
     equals the kept row in every column). One shuffle by event id.
     """
-    by_id = Window.partitionBy("event_id").orderBy(
-        F.col("sid").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in _ORDER]
-    )
+    by_id = Window.partitionBy("event_id").orderBy(*[F.col(c).asc_nulls_first() for c in RANK_COLUMNS])
     row = F.struct(*[F.col(c) for c in schemas.EVENT_COLUMNS])
     return (
         events.where(F.col("event_id").isNotNull())
@@ -88,9 +102,14 @@ def _bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def resolve_keys(
-    events: DataFrame, dim_user: DataFrame, dim_cell_site: DataFrame, dim_device_tac: DataFrame
+    events: DataFrame,
+    dim_user: DataFrame,
+    dim_cell_site: DataFrame,
+    dim_device_tac: DataFrame,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Attach the seven dimension keys to one-row-per-id events and project the fact."""
+    """Attach the seven dimension keys to one-row-per-id events and project the fact
+    (plus the ``carry`` columns)."""
     users = dim_user.select("phone_number", "user_id")
     sites = dim_cell_site.select("cell_id", "site_id")
     tacs = _bounded_broadcast(
@@ -110,7 +129,7 @@ def resolve_keys(
         .join(sender_user, "sender", "left")
         .join(receiver_user, "receiver", "left")
     )
-    return joined.withColumn("date_key", date_key("event_timestamp")).select(*schemas.FACT_COLUMNS)
+    return joined.withColumn("date_key", date_key("event_timestamp")).select(*schemas.FACT_COLUMNS, *carry)
 
 
 def build_fact(
@@ -120,19 +139,15 @@ def build_fact(
     return resolve_keys(one_row_per_event(events), dim_user, dim_cell_site, dim_device_tac)
 
 
-def unseen_events(batch: DataFrame, fact: DataFrame | None) -> DataFrame:
-    """Kept batch rows whose event id is not yet in ``fact``.
+def day_filter(kept: DataFrame) -> Column:
+    """A filter on ``date_key`` matching the days of ``kept`` (a handful per batch).
 
-    The id embeds the event time, so an event's ``date_key`` never changes:
-    the anti-join reads only the fact partitions of the batch's days.
+    An event's id embeds its time, so its ``date_key`` never changes: a load
+    only ever needs the fact partitions of its own days.
     """
-    kept = one_row_per_event(batch)
-    if fact is None:
-        return kept
     days = [r[0] for r in kept.select(date_key("event_timestamp")).distinct().collect()]
     wanted = [d for d in days if d is not None]
     cond = F.col("date_key").isin(wanted) if wanted else F.lit(False)
     if any(d is None for d in days):
         cond = cond | F.col("date_key").isNull()
-    known = fact.where(cond).select("event_id")
-    return kept.join(known, "event_id", "left_anti")
+    return cond

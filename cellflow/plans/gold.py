@@ -189,9 +189,13 @@ class GoldStore:
         return self.spark.read.parquet(path)
 
     def fact(self) -> DataFrame | None:
-        df = self._read_optional(self.fact_path)
+        df = self._stored_fact()
         return None if df is None else df.select(*schemas.FACT_COLUMNS)
 
+    def _stored_fact(self) -> DataFrame | None:
+        """The fact as stored: its columns plus each row's ranking key."""
+        return self._read_optional(self.fact_path)
+
     def dim_date(self) -> DataFrame | None:
         return self._read_optional(self.dim_date_path)
 
@@ -223,30 +227,56 @@ class GoldStore:
         dates = dims.new_dates(dims.dim_date(sms, calls), self.dim_date())
         dates.write.mode("append").parquet(self.dim_date_path)
 
-    def load_fact(self, events: DataFrame) -> int:
-        """Append the batch's unseen event ids; quarantine rows the fact cannot take.
+    def _dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.dim_user.read(), self.dim_cell_site.read(), self.dim_device_tac()
+
+    def _quarantine(self, rejected: DataFrame) -> None:
+        """Append rejected event rows not quarantined before (NULL-safe on every column)."""
+        known_q = self.quarantine()
+        if known_q is not None:
+            cols = [*schemas.EVENT_COLUMNS, "reason"]
+            known = known_q.select(*[F.col(c).alias(f"_q_{c}") for c in cols]).distinct()
+            cond = [rejected[c].eqNullSafe(known[f"_q_{c}"]) for c in cols]
+            rejected = rejected.join(known, cond, "left_anti")
+        rejected.write.mode("append").parquet(self.quarantine_path)
 
-        Returns the number of fact rows appended. Safe to replay: ids already
-        in the fact are skipped, and quarantined rows are keyed the same way.
+    def load_fact(self, events: DataFrame) -> int:
+        """Load a batch of conformed events into the fact; returns the rows appended.
+
+        Ids new to the fact are appended. An id already in the fact keeps
+        whichever row ranks first (smallest sid, then the other columns): if
+        the batch's row ranks first, the days holding the id are rewritten
+        with it and the displaced row is quarantined; if it ranks later, the
+        batch's row is quarantined. So the fact does not depend on how events
+        are split into batches, and replaying a batch changes nothing.
+        Rows without an id are quarantined.
         """
+        collision = F.lit("event_id_collision").alias("reason")
         ranked = fact_ops.rank_event_rows(events).persist()
         try:
-            rejected = fact_ops.missing_ids(events).unionByName(fact_ops.collisions(ranked))
-            known_q = self.quarantine()
-            if known_q is not None:
-                # NULL-safe on every column: rows without an id must match too
-                cols = [*schemas.EVENT_COLUMNS, "reason"]
-                known = known_q.select(*[F.col(c).alias(f"_q_{c}") for c in cols]).distinct()
-                cond = [rejected[c].eqNullSafe(known[f"_q_{c}"]) for c in cols]
-                rejected = rejected.join(known, cond, "left_anti")
-            rejected.write.mode("append").parquet(self.quarantine_path)
-            fresh = fact_ops.unseen_events(fact_ops.kept_events(ranked), self.fact())
+            kept = fact_ops.kept_events(ranked).withColumn(fact_ops.SOURCE, fact_ops.rank_key())
+            rejected = [fact_ops.missing_ids(events), fact_ops.collisions(ranked)]
+            stored = self._stored_fact()
+            if stored is not None:
+                days = fact_ops.day_filter(kept)
+                existing = stored.where(days).select("event_id", F.col(fact_ops.SOURCE).alias("_old"))
+                # ids present on both sides; small, and cut from the files a rewrite replaces
+                both = kept.join(existing, "event_id").checkpoint()
+                worse = both.where(F.col(fact_ops.SOURCE) > F.col("_old"))
+                rejected.append(worse.select(*schemas.EVENT_COLUMNS, collision))
+                better = both.where(F.col(fact_ops.SOURCE) < F.col("_old")).drop("_old")
+                if not better.isEmpty():
+                    self._replace_rows(stored, better, collision)
+                    stored = self._stored_fact()
+                known_ids = stored.where(days).select("event_id")
+                fresh = kept.join(known_ids, "event_id", "left_anti")
+            else:
+                fresh = kept
+            self._quarantine(hist.union_all(rejected))
             if fresh.isEmpty():
                 log.info("fact_events: appended 0 rows")
                 return 0
-            rows = fact_ops.resolve_keys(
-                fresh, self.dim_user.read(), self.dim_cell_site.read(), self.dim_device_tac()
-            )
+            rows = fact_ops.resolve_keys(fresh, *self._dims(), carry=(fact_ops.SOURCE,))
             appended = Observation("fact_append")
             counted = rows.observe(appended, F.count(F.lit(1)).alias("n"))
             counted.hint("rebalance", "date_key").write.mode("append").partitionBy("date_key").parquet(self.fact_path)
@@ -256,6 +286,26 @@ class GoldStore:
         finally:
             ranked.unpersist()
 
+    def _replace_rows(self, stored: DataFrame, better: DataFrame, collision) -> None:
+        """Rewrite the fact days holding ids for which ``better`` has a first-ranked row."""
+        days = fact_ops.day_filter(better)
+        day_rows = stored.where(days)
+        displaced = day_rows.join(better.select("event_id"), "event_id", "left_semi")
+        self._quarantine(fact_ops.events_from_source(displaced).select(*schemas.EVENT_COLUMNS, collision))
+        kept_old = day_rows.join(better.select("event_id"), "event_id", "left_anti")
+        new_rows = fact_ops.resolve_keys(better, *self._dims(), carry=(fact_ops.SOURCE,))
+        # materialize before overwriting the partitions the plan reads
+        merged = kept_old.select(*stored.columns).unionByName(new_rows.select(*stored.columns)).checkpoint()
+        n_days = merged.select("date_key").distinct().count()
+        (
+            merged.hint("rebalance", "date_key")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date_key")
+            .parquet(self.fact_path)
+        )
+        log.info("fact_events: replaced %d kept rows across %d days", better.count(), n_days)
+
     def sizes(self) -> DataFrame:
         names = [
             ("users_history", self.users.read()),

@@ -65,8 +65,33 @@ def test_appends_are_idempotent_and_null_ids_never_block(spark, scratch):
     batch2 = frame(spark, [event("a", "SM0"), event("c", "SM5", ts=day2), event(None, "SM8")])
     assert store.load_fact(batch1) == 1
     assert store.load_fact(batch1) == 0  # replay adds nothing
-    assert store.load_fact(batch2) == 1  # "a" is already loaded; only "c" is new
+    assert store.load_fact(batch2) == 1  # "c" is new; "a" is replaced by its better-ranked SM0 row
     fact = sorted((r.event_id, r.date_key) for r in store.fact().collect())
     assert fact == [("a", 20240301), ("c", 20240302)]
-    reasons = sorted(r.reason for r in store.quarantine().collect())
-    assert reasons == ["null_event_id", "null_event_id"]
+    reasons = sorted((r.reason, r.sid) for r in store.quarantine().collect())
+    assert reasons == [("event_id_collision", "SM1"), ("null_event_id", "SM8"), ("null_event_id", "SM9")]
+
+
+def test_split_batches_give_the_one_batch_fact(spark, scratch):
+    store = GoldStore(spark, f"{scratch}/gold")
+    users, sites, tacs = dims(spark)
+    store.dim_user.write(users)
+    store.dim_cell_site.write(sites)
+    tacs.write.parquet(store.dim_device_tac_path)
+    day2 = dt.datetime(2024, 3, 2, 9)
+    batches = [
+        [event("a", "SM5", sender="013"), event("b", "SM2"), event("d", "SM1", sender="014", ts=day2)],
+        [event("a", "SM1", sender="010"), event("c", "SM3", ts=day2), event("d", None, sender="015", ts=day2)],
+        [event("a", "SM9", sender="016"), event("b", "SM2")],
+    ]
+    for rows in batches:
+        store.load_fact(frame(spark, rows))
+    store.load_fact(frame(spark, batches[1]))  # replay
+    got = sorted(tuple(r) for r in store.fact().collect())
+    whole = frame(spark, [r for b in batches for r in b])
+    expected = sorted(tuple(r) for r in fact_ops.build_fact(whole, *dims(spark)).collect())
+    assert got == expected
+    a = [r for r in store.fact().collect() if r.event_id == "a"][0]
+    assert a.sender_id == "u1"  # the SM1 row (sender 010) won over SM5 and SM9
+    quarantined = sorted((r.event_id, r.sid) for r in store.quarantine().collect())
+    assert quarantined == [("a", "SM5"), ("a", "SM9"), ("d", "SM1")]
