@@ -38,3 +38,13 @@ def rate_call_minutes(status: Column | str, minutes: Column | str) -> Column:
 def rate_call_amount(status: Column | str, minutes: Column | str, rate: float = CALL_RATE_PER_MINUTE) -> Column:
     """Amount of a call: minutes x rate, unrounded, if billable, else 0."""
     return F.when(_c(status).isin(*CALL_BILLABLE), _c(minutes) * F.lit(rate)).otherwise(F.lit(0.0))
+
+
+def round_money(c: Column | str) -> Column:
+    """An amount rounded to cents (ties away from zero)."""
+    return F.round(_c(c), 2)
+
+
+def minutes_to_seconds(minutes: Column | str) -> Column:
+    """A duration in minutes as seconds."""
+    return _c(minutes) * F.lit(60.0)

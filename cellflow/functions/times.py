@@ -68,3 +68,23 @@ def calendar_columns(ts: Column | str) -> list[Column]:
         F.date_format(ts, "hh a").alias("hour_am_pm"),
         F.concat(F.lit("Q"), F.quarter(ts).cast("string")).alias("quarter_name"),
     ]
+
+
+def format_event_time(ts: Column | str) -> Column:
+    """A timestamp as the wire form ``dd-MM-yyyy HH:mm:ss`` (UTC)."""
+    return F.date_format(_c(ts), EVENT_TIME_FORMAT)
+
+
+def format_day(ts: Column | str) -> Column:
+    """A timestamp's UTC day as ``yyyy-MM-dd``."""
+    return F.date_format(_c(ts), "yyyy-MM-dd")
+
+
+def session_label(ts: Column | str) -> Column:
+    """A session label from a timestamp, such as ``20240301_1430``."""
+    return F.date_format(_c(ts), "yyyyMMdd_HHmm")
+
+
+def days_back(day: Column | str, days: int | Column) -> Column:
+    """The date ``days`` days before ``day``."""
+    return F.date_sub(_c(day), days)

@@ -253,26 +253,28 @@ class GoldStore:
         """
         collision = F.lit("event_id_collision").alias("reason")
         ranked = fact_ops.rank_event_rows(events).persist()
+        both = None
         try:
             kept = fact_ops.kept_events(ranked).withColumn(fact_ops.SOURCE, fact_ops.rank_key())
             rejected = [fact_ops.missing_ids(events), fact_ops.collisions(ranked)]
             stored = self._stored_fact()
-            if stored is not None:
+            if stored is None:
+                self._quarantine(hist.union_all(rejected))
+                fresh = kept
+            else:
                 days = fact_ops.day_filter(kept)
                 existing = stored.where(days).select("event_id", F.col(fact_ops.SOURCE).alias("_old"))
-                # ids present on both sides; small, and cut from the files a rewrite replaces
-                both = kept.join(existing, "event_id").checkpoint()
+                # ids on both sides; every use of it below happens before any rewrite
+                both = kept.join(existing, "event_id").persist()
                 worse = both.where(F.col(fact_ops.SOURCE) > F.col("_old"))
                 rejected.append(worse.select(*schemas.EVENT_COLUMNS, collision))
+                self._quarantine(hist.union_all(rejected))
                 better = both.where(F.col(fact_ops.SOURCE) < F.col("_old")).drop("_old")
                 if not better.isEmpty():
                     self._replace_rows(stored, better, collision)
                     stored = self._stored_fact()
                 known_ids = stored.where(days).select("event_id")
                 fresh = kept.join(known_ids, "event_id", "left_anti")
-            else:
-                fresh = kept
-            self._quarantine(hist.union_all(rejected))
             if fresh.isEmpty():
                 log.info("fact_events: appended 0 rows")
                 return 0
@@ -285,6 +287,8 @@ class GoldStore:
             return n
         finally:
             ranked.unpersist()
+            if both is not None:
+                both.unpersist()
 
     def _replace_rows(self, stored: DataFrame, better: DataFrame, collision) -> None:
         """Rewrite the fact days holding ids for which ``better`` has a first-ranked row."""
@@ -294,6 +298,7 @@ class GoldStore:
         self._quarantine(fact_ops.events_from_source(displaced).select(*schemas.EVENT_COLUMNS, collision))
         kept_old = day_rows.join(better.select("event_id"), "event_id", "left_anti")
         new_rows = fact_ops.resolve_keys(better, *self._dims(), carry=(fact_ops.SOURCE,))
+        n_better = better.count()
         # materialize before overwriting the partitions the plan reads
         merged = kept_old.select(*stored.columns).unionByName(new_rows.select(*stored.columns)).checkpoint()
         n_days = merged.select("date_key").distinct().count()
@@ -304,7 +309,7 @@ class GoldStore:
             .partitionBy("date_key")
             .parquet(self.fact_path)
         )
-        log.info("fact_events: replaced %d kept rows across %d days", better.count(), n_days)
+        log.info("fact_events: replaced %d kept rows across %d days", n_better, n_days)
 
     def sizes(self) -> DataFrame:
         names = [

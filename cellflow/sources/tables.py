@@ -41,3 +41,29 @@ class Tables:
         if name not in TABLE_SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Register every source table of ``folder`` as a temporary view under its name."""
+    names = []
+    for name in TABLE_SCHEMAS:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
+def read_parquet_tree(spark: SparkSession, root: str, schema, pattern: str = "*.parquet") -> DataFrame:
+    """Every Parquet file under ``root``, at any depth, as one DataFrame; empty if there is none.
+
+    Folders are not read as partitions (no partition columns are added).
+    """
+    from cellflow import fs
+
+    if not fs.exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return (
+        spark.read.schema(schema)
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .parquet(root)
+    )

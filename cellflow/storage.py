@@ -71,3 +71,27 @@ class VersionedTable:
                 writer = writer.partitionBy(*self.partition_by)
             writer.parquet(self.path(nxt, name))
         return nxt
+
+
+def write_compact(
+    df: DataFrame,
+    path: str,
+    partition_by: tuple[str, ...] = (),
+    max_records_per_file: int | None = None,
+    single_file: bool = False,
+    mode: str = "errorifexists",
+) -> None:
+    """Write Parquet with few, well-sized files.
+
+    By default rows are rebalanced on the partition columns (adaptive
+    execution splits large partitions and merges small ones). A single
+    output file is written only on request, since it funnels all rows
+    through one task.
+    """
+    out = df.coalesce(1) if single_file else df.hint("rebalance", *partition_by)
+    writer = out.write.mode(mode)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
