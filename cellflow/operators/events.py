@@ -23,8 +23,8 @@ def _typed_null(t: str) -> Column:
     return F.lit(None).cast(t)
 
 
-def conform_sms(sms: DataFrame) -> DataFrame:
-    """SMS rows in the common event shape (one output row per input row)."""
+def conform_sms(sms: DataFrame, extra: tuple = ()) -> DataFrame:
+    """SMS rows in the common event shape (one output row per input row), plus ``extra`` columns."""
     return sms.select(
         event_id("event_type", "timestamp", "imei_sender").alias("event_id"),
         "event_type",
@@ -44,10 +44,11 @@ def conform_sms(sms: DataFrame) -> DataFrame:
         parse_reg_date("registration_date").alias("reg_date"),
         "amount",
         "currency",
+        *extra,
     )
 
 
-def conform_calls(calls: DataFrame) -> DataFrame:
+def conform_calls(calls: DataFrame, extra: tuple = ()) -> DataFrame:
     """Call rows in the common event shape; callers play the sender role."""
     return calls.select(
         event_id("event_type", "timestamp", "device_caller").alias("event_id"),
@@ -68,6 +69,7 @@ def conform_calls(calls: DataFrame) -> DataFrame:
         _typed_null("timestamp").alias("reg_date"),
         "amount",
         "currency",
+        *extra,
     )
 
 

@@ -65,8 +65,8 @@ def rank_event_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def kept_events(ranked: DataFrame) -> DataFrame:
-    return ranked.where(F.col("_rank") == 1).select(*schemas.EVENT_COLUMNS)
+def kept_events(ranked: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return ranked.where(F.col("_rank") == 1).select(*schemas.EVENT_COLUMNS, *carry)
 
 
 def collisions(ranked: DataFrame) -> DataFrame:
@@ -82,9 +82,9 @@ def missing_ids(events: DataFrame) -> DataFrame:
     )
 
 
-def one_row_per_event(events: DataFrame) -> DataFrame:
-    """The kept row of each event id (see module docstring)."""
-    return kept_events(rank_event_rows(events))
+def one_row_per_event(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The kept row of each event id (see module docstring), with ``carry`` columns."""
+    return kept_events(rank_event_rows(events), carry)
 
 
 def _lookup(df: DataFrame, natural: str, key: str, alias_natural: str, alias_key: str) -> DataFrame:

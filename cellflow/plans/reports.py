@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellflow.functions import date_key, parse_event_time
 from cellflow.operators import fact as fact_ops
 from cellflow.operators.history import union_all
-from cellflow.plans.gold import Gold, _gold
+from cellflow.plans.gold import _gold
 
 
 def money(c: str | Column) -> Column:
@@ -107,15 +107,22 @@ def manufacturer_names(lookup: DataFrame) -> DataFrame:
 
 
 def revenue_by_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events, distinct handsets and revenue by the manufacturer of the sending handset."""
+    """Events, distinct handsets and revenue by the manufacturer of the sending handset.
+
+    The sender IMEI rides along with the conformed rows: the event id hashes
+    it, so every row of an id carries the same IMEI and the kept row's IMEI
+    is the event's.
+    """
+    from cellflow.operators.events import conform_calls, conform_sms
+
     g = _gold(spark, tables_dir)
-    kept = fact_ops.one_row_per_event(g.events())
+    events = conform_sms(g.tables.sms, (F.col("imei_sender").alias("sender_imei"),)).unionByName(
+        conform_calls(g.tables.call_data, (F.col("device_caller").alias("sender_imei"),))
+    )
+    kept = fact_ops.one_row_per_event(events, carry=("sender_imei",))
     # the lookup has a fixed, small size
     names = F.broadcast(manufacturer_names(g.tables.device_tac_lookup))
     rows = kept.join(names.withColumnRenamed("tac_code", "sender_tac"), "sender_tac", "left")
-    # sender IMEIs are not in the conformed shape; recover them by event id
-    imeis = _sender_imeis(g)
-    rows = rows.join(imeis, "event_id", "left")
     return rows.groupBy(F.coalesce("manufacturer", F.lit("UNKNOWN")).alias("manufacturer"), "event_type").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_distinct("sender_imei").alias("n_handsets"),
@@ -123,20 +130,6 @@ def revenue_by_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _sender_imeis(g: Gold) -> DataFrame:
-    """The sender IMEI of every event id (the id hashes the IMEI, so it is unique per id)."""
-    from cellflow.functions import event_id
-
-    sms = g.tables.sms.select(
-        event_id("event_type", "timestamp", "imei_sender").alias("event_id"), F.col("imei_sender").alias("sender_imei")
-    )
-    calls = g.tables.call_data.select(
-        event_id("event_type", "timestamp", "device_caller").alias("event_id"),
-        F.col("device_caller").alias("sender_imei"),
-    )
-    return sms.unionByName(calls).where(F.col("event_id").isNotNull()).distinct()
-
-
 def audit_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every NULL or repeated value of the declared keys of the five gold tables."""
     g = _gold(spark, tables_dir)
