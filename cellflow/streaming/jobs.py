@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow import schemas
-from cellflow.functions import parse_event_time
 from cellflow.operators import records as rec
-from cellflow.operators.history import union_all
 from cellflow.sources import bronze
 from cellflow.storage import VersionedTable
 from cellflow.streaming.sources import deduplicated
