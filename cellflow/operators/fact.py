@@ -8,16 +8,17 @@ Steps:
    values of the other columns in order, NULLs first. Rows that share the
    id but differ from the kept row are set aside as collisions;
 3. the sender and receiver of each role are resolved against the
-   dimensions with left joins, so unmatched events stay with NULL keys;
+   dimensions as left lookups, so unmatched events stay with NULL keys;
    each dimension is first reduced to one row per natural key so that a
    repeated key can never multiply fact rows.
 
-Joins: the subscriber dimension grows with the subscriber base and is
-joined by sort-merge unless adaptive execution measures it small enough to
-broadcast; the TAC lookup has a fixed size and is broadcast after a size
-check; the site dimension is left to the planner's size-based choice.
-Adaptive skew handling splits the hot sender partitions (bulk gateways)
-of the left side.
+Joins: the four subscriber and site roles are resolved together as one
+narrow join (``role_keys``): only (event id, role, key) rows are shuffled,
+and the result, grouped by event id, lines up with the events, which the
+dedupe window has already partitioned by event id. So the wide fact rows
+are shuffled once, whatever the size of the subscriber base. The TAC lookup
+has a fixed size and is broadcast after a row-count check. Adaptive skew
+handling splits the hot keys of bulk senders.
 """
 
 from __future__ import annotations
@@ -87,20 +88,56 @@ def one_row_per_event(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     return kept_events(rank_event_rows(events), carry)
 
 
-def _lookup(df: DataFrame, natural: str, key: str, alias_natural: str, alias_key: str) -> DataFrame:
-    return (
-        df.where(F.col(natural).isNotNull())
-        .groupBy(natural)
-        .agg(F.min(key).alias(alias_key))
-        .withColumnRenamed(natural, alias_natural)
-    )
-
-
 def _bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only if a row count proves it small; else leave it to the planner."""
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+# (fact column, dimension, event column holding the natural key) for each role
+ROLES = [
+    ("sender_id", "user", "sender"),
+    ("receiver_id", "user", "receiver"),
+    ("sender_site_id", "site", "sender_cell_site"),
+    ("receiver_site_id", "site", "receiver_cell_site"),
+]
+
+
+def role_keys(events: DataFrame, dim_user: DataFrame, dim_cell_site: DataFrame) -> DataFrame:
+    """``event_id`` with the four subscriber and site keys of its roles (NULL when unmatched).
+
+    The role-playing lookups are done as one narrow join: each event's
+    natural keys are unpivoted into (event_id, role, key) rows, joined once
+    with the combined key table (one row per natural key), and pivoted back
+    by event id. Only narrow rows are shuffled, whatever the size of the
+    dimensions; a hot sender (bulk gateway) is a skewed join key that
+    adaptive execution splits.
+    """
+    roles = events.select(
+        "event_id",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(role).alias("role"), F.lit(kind).alias("kind"), F.col(col).alias("natural"))
+                    for role, kind, col in ROLES
+                ]
+            )
+        ).alias("r"),
+    ).select("event_id", "r.role", "r.kind", "r.natural").where(F.col("natural").isNotNull())
+    keys = (
+        dim_user.select(F.lit("user").alias("kind"), F.col("phone_number").alias("natural"), F.col("user_id").alias("key"))
+        .unionByName(
+            dim_cell_site.select(F.lit("site").alias("kind"), F.col("cell_id").alias("natural"), F.col("site_id").alias("key"))
+        )
+        .where(F.col("natural").isNotNull())
+        .groupBy("kind", "natural")
+        .agg(F.min("key").alias("key"))
+    )
+    matched = roles.join(keys, ["kind", "natural"])
+    return matched.groupBy("event_id").agg(
+        *[F.max(F.when(F.col("role") == role, F.col("key"))).alias(role) for role, _, _ in ROLES]
+    )
+
+
 def resolve_keys(
     events: DataFrame,
     dim_user: DataFrame,
@@ -110,24 +147,15 @@ def resolve_keys(
 ) -> DataFrame:
     """Attach the seven dimension keys to one-row-per-id events and project the fact
     (plus the ``carry`` columns)."""
-    users = dim_user.select("phone_number", "user_id")
-    sites = dim_cell_site.select("cell_id", "site_id")
     tacs = _bounded_broadcast(
         dim_device_tac.where(F.col("tac_code").isNotNull()).groupBy("tac_code").agg(F.min("tac_id").alias("tac_id"))
     )
-    sender_user = _lookup(users, "phone_number", "user_id", "sender", "sender_id")
-    receiver_user = _lookup(users, "phone_number", "user_id", "receiver", "receiver_id")
-    sender_site = _lookup(sites, "cell_id", "site_id", "sender_cell_site", "sender_site_id")
-    receiver_site = _lookup(sites, "cell_id", "site_id", "receiver_cell_site", "receiver_site_id")
     sender_tac = tacs.select(F.col("tac_code").alias("sender_tac"), F.col("tac_id").alias("sender_device_id"))
     receiver_tac = tacs.select(F.col("tac_code").alias("receiver_tac"), F.col("tac_id").alias("receiver_device_id"))
     joined = (
-        events.join(sender_tac, "sender_tac", "left")
+        events.join(role_keys(events, dim_user, dim_cell_site), "event_id", "left")
+        .join(sender_tac, "sender_tac", "left")
         .join(receiver_tac, "receiver_tac", "left")
-        .join(sender_site, "sender_cell_site", "left")
-        .join(receiver_site, "receiver_cell_site", "left")
-        .join(sender_user, "sender", "left")
-        .join(receiver_user, "receiver", "left")
     )
     return joined.withColumn("date_key", date_key("event_timestamp")).select(*schemas.FACT_COLUMNS, *carry)
 
