@@ -327,6 +327,35 @@ class GoldStore:
         return hist.union_all(frames)
 
 
+class StoredGold:
+    """The gold tables of a ``GoldStore``, with the same accessors as ``Gold``,
+    so that every report can run over the stored layer instead of recomputing it."""
+
+    def __init__(self, store: GoldStore):
+        self.store = store
+
+    def fact(self) -> DataFrame:
+        return self.store.fact()
+
+    def dim_user(self) -> DataFrame:
+        return self.store.dim_user.read()
+
+    def dim_cell_site(self) -> DataFrame:
+        return self.store.dim_cell_site.read()
+
+    def dim_device_tac(self) -> DataFrame:
+        return self.store.dim_device_tac()
+
+    def dim_date(self) -> DataFrame:
+        return self.store.dim_date()
+
+    def users_history(self) -> DataFrame:
+        return self.store.users.read()
+
+    def cell_site_history(self) -> DataFrame:
+        return self.store.sites.read()
+
+
 def refresh(store: GoldStore, tables: Tables) -> DataFrame:
     """One gold run: histories, then dimensions, then the fact. Returns table sizes."""
     store.update_histories(tables.users_extracts, tables.cell_site_extracts)

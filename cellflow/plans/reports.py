@@ -42,13 +42,21 @@ def cell_sites(fact: DataFrame, dim_cell_site: DataFrame) -> DataFrame:
 
 def report_cell_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and revenue by day, city of the sending cell site, and event type."""
-    g = _gold(spark, tables_dir)
+    return cell_sites_report(_gold(spark, tables_dir))
+
+
+def cell_sites_report(g) -> DataFrame:
+    """``report_cell_sites`` over any gold source (lazy ``Gold`` or ``StoredGold``)."""
     return cell_sites(g.fact(), g.dim_cell_site())
 
 
 def report_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, revenue and call minutes by day, event type and status."""
-    fact = _gold(spark, tables_dir).fact()
+    return overview_report(_gold(spark, tables_dir))
+
+
+def overview_report(g) -> DataFrame:
+    fact = g.fact()
     return fact.groupBy("date_key", "event_type", "status").agg(
         F.count(F.lit(1)).alias("n_events"),
         money("amount").alias("revenue"),
@@ -58,7 +66,10 @@ def report_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active senders, events and spend by the sender's home city, sex and plan."""
-    g = _gold(spark, tables_dir)
+    return users_report(_gold(spark, tables_dir))
+
+
+def users_report(g) -> DataFrame:
     rows = _attribute(g.fact(), "sender_id", g.dim_user(), "user_id", {"city": "city", "sex": "sex"})
     return rows.groupBy("city", "sex", "plan_sender").agg(
         F.count_distinct("sender_id").alias("n_active_senders"),
@@ -69,7 +80,11 @@ def report_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busy-hour profile: events, revenue and average events per day by hour and type."""
-    fact = _gold(spark, tables_dir).fact().where(F.col("event_timestamp").isNotNull())
+    return hourly_profile_report(_gold(spark, tables_dir))
+
+
+def hourly_profile_report(g) -> DataFrame:
+    fact = g.fact().where(F.col("event_timestamp").isNotNull())
     out = fact.groupBy(F.hour("event_timestamp").alias("hour_24"), "event_type").agg(
         F.count(F.lit(1)).alias("n_events"),
         money("amount").alias("revenue"),
@@ -80,7 +95,10 @@ def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_pair_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic matrix between the cities of the sending and receiving cells."""
-    g = _gold(spark, tables_dir)
+    return city_pairs_report(_gold(spark, tables_dir))
+
+
+def city_pairs_report(g) -> DataFrame:
     sites = g.dim_cell_site()
     rows = _attribute(g.fact(), "sender_site_id", sites, "site_id", {"city": "from_city"})
     rows = _attribute(rows, "receiver_site_id", sites, "site_id", {"city": "to_city"})
@@ -132,7 +150,10 @@ def revenue_by_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every NULL or repeated value of the declared keys of the five gold tables."""
-    g = _gold(spark, tables_dir)
+    return unique_keys_audit(_gold(spark, tables_dir))
+
+
+def unique_keys_audit(g) -> DataFrame:
     checks = [
         ("fact_events", "event_id", g.fact().select(F.col("event_id").alias("k"))),
         ("dim_user", "user_id", g.dim_user().select(F.col("user_id").alias("k"))),
@@ -162,7 +183,11 @@ FK_ROLES = [
 
 def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose dimension key did not resolve, per relationship."""
-    fact = _gold(spark, tables_dir).fact()
+    return foreign_keys_audit(_gold(spark, tables_dir))
+
+
+def foreign_keys_audit(g) -> DataFrame:
+    fact = g.fact()
     counts = fact.agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in FK_ROLES]
     )

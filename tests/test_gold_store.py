@@ -95,3 +95,17 @@ def test_split_batches_give_the_one_batch_fact(spark, scratch):
     assert a.sender_id == "u1"  # the SM1 row (sender 010) won over SM5 and SM9
     quarantined = sorted((r.event_id, r.sid) for r in store.quarantine().collect())
     assert quarantined == [("a", "SM5"), ("a", "SM9"), ("d", "SM1")]
+
+
+def test_reports_run_over_the_stored_gold_layer(spark, scratch, sf001):
+    from cellflow.plans import gold, reports
+    from cellflow.sources.tables import Tables
+    from tests.oracle import assert_same
+
+    store = GoldStore(spark, f"{scratch}/gold")
+    gold.refresh(store, Tables(spark, sf001))
+    stored = gold.StoredGold(store)
+    assert_same(reports.cell_sites_report(stored).collect(), reports.report_cell_sites(spark, sf001).collect(),
+                label="cell sites from store")
+    assert_same(reports.unique_keys_audit(stored).collect(), reports.audit_unique_keys(spark, sf001).collect(),
+                label="unique keys from store")
