@@ -77,13 +77,13 @@ def route(nested: DataFrame) -> DataFrame:
 
 
 def topic_records(sms: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Routed records, and the rows dropped for an unknown event type (SMS table rows must be
-    ``sms`` and call rows ``call``)."""
-    s = route(nest_sms(sms.where(F.col("event_type") == "sms")))
-    c = route(nest_calls(calls.where(F.col("event_type") == "call")))
-    dropped = sms.where(~F.coalesce(F.col("event_type") == "sms", F.lit(False))).select("event_type", "sid").unionByName(
-        calls.where(~F.coalesce(F.col("event_type") == "call", F.lit(False))).select("event_type", "sid")
-    )
+    """Routed records, and the rows dropped because their event type is neither
+    exactly ``sms`` nor exactly ``call``. Rows are routed by their event type;
+    the nested shape follows the table they come from."""
+    known = F.coalesce(F.col("event_type").isin("sms", "call"), F.lit(False))
+    s = route(nest_sms(sms.where(known)))
+    c = route(nest_calls(calls.where(known)))
+    dropped = sms.where(~known).select("event_type", "sid").unionByName(calls.where(~known).select("event_type", "sid"))
     return s.unionByName(c), dropped
 
 
