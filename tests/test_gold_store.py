@@ -109,3 +109,15 @@ def test_reports_run_over_the_stored_gold_layer(spark, scratch, sf001):
                 label="cell sites from store")
     assert_same(reports.unique_keys_audit(stored).collect(), reports.audit_unique_keys(spark, sf001).collect(),
                 label="unique keys from store")
+
+
+def test_refresh_twice_changes_no_table(spark, scratch, sf001):
+    from cellflow.plans import gold
+    from cellflow.sources.tables import Tables
+
+    store = GoldStore(spark, f"{scratch}/gold")
+    tables = Tables(spark, sf001)
+    first = sorted(tuple(r) for r in gold.refresh(store, tables).collect())
+    second = sorted(tuple(r) for r in gold.refresh(store, tables).collect())
+    assert first == second
+    assert dict(first)["fact_events"] > 0

@@ -97,3 +97,25 @@ def test_positions_match_a_sort(spark):
         expected = sorted(key(s, n) for gg, s, n in rows if gg == g)
         assert [p for p, _ in mine] == list(range(len(expected)))
         assert [k for _, k in mine] == expected
+
+
+def test_bronze_cleaning_rerun_is_idempotent(spark, scratch, sf001):
+    from cellflow.plans.ingest import BronzeCleaner
+    from cellflow.sources.tables import Tables
+
+    messages = Tables(spark, sf001).topic_messages
+    bronze.land(messages, f"{scratch}/bronze", "000001")
+    cleaner = BronzeCleaner(spark, f"{scratch}/bronze", f"{scratch}/silver")
+    first = sorted(tuple(r) for r in cleaner.run().collect())
+    silver_rows = sorted(tuple(r) for r in cleaner.store.sms().collect())
+    quarantined = sorted(tuple(r) for r in cleaner.store.quarantine().collect())
+    assert cleaner.run().count() == 0  # processed sessions are skipped
+    again = sorted(tuple(r) for r in cleaner.run(reprocess=True).collect())
+    assert again == first
+    assert sorted(tuple(r) for r in cleaner.store.sms().collect()) == silver_rows
+    assert sorted(tuple(r) for r in cleaner.store.quarantine().collect()) == quarantined
+    totals = {}
+    for topic, _, n in first:
+        totals[topic] = totals.get(topic, 0) + n
+    delivered = {r.topic: r["count"] for r in messages.groupBy("topic").count().collect()}
+    assert totals == delivered
