@@ -14,7 +14,7 @@ from cellflow.operators import fact as fact_ops
 from cellflow.operators import history as hist
 from cellflow.operators.events import conform_events as conform
 from cellflow.operators.events import union_event_times as event_times
-from cellflow.session import run_dir, use_utc
+from cellflow.session import run_dir, step, use_utc
 from cellflow.sources.tables import Tables
 from cellflow.storage import VersionedTable
 
@@ -208,8 +208,9 @@ class GoldStore:
     # steps, in the order a refresh runs them
 
     def update_histories(self, users_extracts: DataFrame, site_extracts: DataFrame) -> None:
-        self.users.apply(users_extracts)
-        self.sites.apply(site_extracts)
+        with step(self.spark, "gold: histories"):
+            self.users.apply(users_extracts)
+            self.sites.apply(site_extracts)
 
     def rebuild_dimensions(self, device_tac_lookup: DataFrame, sms: DataFrame, calls: DataFrame) -> None:
         self.rebuild_keyed_dimensions(device_tac_lookup)
@@ -217,6 +218,10 @@ class GoldStore:
 
     def rebuild_keyed_dimensions(self, device_tac_lookup: DataFrame) -> None:
         """Replace the user and site dimensions; append TACs not yet present."""
+        with step(self.spark, "gold: keyed dimensions"):
+            self._rebuild_keyed_dimensions(device_tac_lookup)
+
+    def _rebuild_keyed_dimensions(self, device_tac_lookup: DataFrame) -> None:
         self.dim_user.write(dims.dim_user(self.users.read()))
         self.dim_cell_site.write(dims.dim_cell_site(self.sites.read()))
         tacs = dims.new_tacs(dims.dim_device_tac(device_tac_lookup), self.dim_device_tac())
@@ -224,8 +229,9 @@ class GoldStore:
 
     def append_dates(self, sms: DataFrame, calls: DataFrame) -> None:
         """Append the event seconds not yet in the time dimension."""
-        dates = dims.new_dates(dims.dim_date(sms, calls), self.dim_date())
-        dates.write.mode("append").parquet(self.dim_date_path)
+        with step(self.spark, "gold: time dimension"):
+            dates = dims.new_dates(dims.dim_date(sms, calls), self.dim_date())
+            dates.write.mode("append").parquet(self.dim_date_path)
 
     def _dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.dim_user.read(), self.dim_cell_site.read(), self.dim_device_tac()
@@ -259,7 +265,8 @@ class GoldStore:
             rejected = [fact_ops.missing_ids(events), fact_ops.collisions(ranked)]
             stored = self._stored_fact()
             if stored is None:
-                self._quarantine(hist.union_all(rejected))
+                with step(self.spark, "fact: quarantine"):
+                    self._quarantine(hist.union_all(rejected))
                 fresh = kept
             else:
                 days = fact_ops.day_filter(kept)
@@ -275,13 +282,17 @@ class GoldStore:
                     stored = self._stored_fact()
                 known_ids = stored.where(days).select("event_id")
                 fresh = kept.join(known_ids, "event_id", "left_anti")
-            if fresh.isEmpty():
-                log.info("fact_events: appended 0 rows")
-                return 0
-            rows = fact_ops.resolve_keys(fresh, *self._dims(), carry=(fact_ops.SOURCE,))
-            appended = Observation("fact_append")
-            counted = rows.observe(appended, F.count(F.lit(1)).alias("n"))
-            counted.hint("rebalance", "date_key").write.mode("append").partitionBy("date_key").parquet(self.fact_path)
+            with step(self.spark, "fact: check new rows"):
+                if fresh.isEmpty():
+                    log.info("fact_events: appended 0 rows")
+                    return 0
+            with step(self.spark, "fact: resolve keys and append"):
+                rows = fact_ops.resolve_keys(fresh, *self._dims(), carry=(fact_ops.SOURCE,))
+                appended = Observation("fact_append")
+                counted = rows.observe(appended, F.count(F.lit(1)).alias("n"))
+                counted.hint("rebalance", "date_key").write.mode("append").partitionBy("date_key").parquet(
+                    self.fact_path
+                )
             n = int(appended.get["n"])
             log.info("fact_events: appended %d rows", n)
             return n

@@ -39,3 +39,25 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/cellflow-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class step:
+    """Label the Spark jobs of a pipeline step (shown in the event log and history UI).
+
+    ``with step(spark, "fact: append"): ...`` sets the job description for the
+    current thread and restores the previous one afterwards.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.sc = spark.sparkContext
+        self.name = name
+        self.previous = None
+
+    def __enter__(self):
+        self.previous = self.sc.getLocalProperty("spark.job.description")
+        self.sc.setJobDescription(self.name)
+        return self
+
+    def __exit__(self, *exc):
+        self.sc.setJobDescription(self.previous)
+        return False

@@ -51,7 +51,8 @@ def land_stream(records: DataFrame, bronze_dir: str, checkpoint: str, trigger: d
         # one write per topic: compute the micro-batch once
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            bronze.land(batch, bronze_dir, session_name(batch_id))
+            if not batch.isEmpty():  # no-data batches only advance the watermark
+                bronze.land(batch, bronze_dir, session_name(batch_id))
         finally:
             batch.unpersist()
 
@@ -125,6 +126,8 @@ class UpsertSink:
         self.keys = keys
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():  # nothing was updated in this micro-batch
+            return
         current = self.table.read()
         if current is not None:
             kept = current.join(batch.select(*self.keys), self.keys, "left_anti")

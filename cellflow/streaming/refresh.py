@@ -25,6 +25,7 @@ from cellflow.operators import records as rec
 from cellflow.operators.events import conform_events
 from cellflow.plans.gold import GoldStore
 from cellflow.plans.ingest import SilverStore, keyed_records
+from cellflow.session import step
 from cellflow.sources import bronze
 from cellflow.sources.tables import Tables
 from cellflow.streaming.jobs import DEDUPE_DELAY, _run, session_name
@@ -49,10 +50,15 @@ class StreamRefresh:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # the micro-batch feeds several writes: compute it (and its dedupe state) once
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        if batch.isEmpty():  # a no-data batch that only advances the watermark
+            batch.unpersist()
+            return
         decoded = rec.decode_records(keyed_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            bronze.land(batch, self.bronze_dir, session_name(batch_id))
-            self.silver.write(decoded, batch_id)
+            with step(self.spark, f"stream {batch_id}: bronze"):
+                bronze.land(batch, self.bronze_dir, session_name(batch_id))
+            with step(self.spark, f"stream {batch_id}: silver"):
+                self.silver.write(decoded, batch_id)
             sms = rec.sms_rows(decoded).drop("event_timestamp")
             calls = rec.call_rows(decoded).drop("event_timestamp")
             self.refresh_dimensions()
