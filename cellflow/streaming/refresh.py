@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellflow.operators import records as rec
 from cellflow.operators.events import conform_events
 from cellflow.plans.gold import GoldStore
-from cellflow.plans.ingest import SilverStore, keyed_records
+from cellflow.plans.ingest import SilverStore
 from cellflow.session import step
 from cellflow.sources import bronze
 from cellflow.sources.tables import Tables
@@ -53,7 +53,8 @@ class StreamRefresh:
         if batch.isEmpty():  # a no-data batch that only advances the watermark
             batch.unpersist()
             return
-        decoded = rec.decode_records(keyed_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        # copies were already dropped by the stream's dedupe: decode the rows as they are
+        decoded = rec.decode_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             with step(self.spark, f"stream {batch_id}: bronze"):
                 bronze.land(batch, self.bronze_dir, session_name(batch_id))
