@@ -14,7 +14,7 @@ from cellflow.operators import fact as fact_ops
 from cellflow.operators import history as hist
 from cellflow.operators.events import conform_events as conform
 from cellflow.operators.events import union_event_times as event_times
-from cellflow.session import run_dir, step, use_utc
+from cellflow.session import run_dir, shared_dir, step, use_utc
 from cellflow.sources.tables import Tables
 from cellflow.storage import VersionedTable
 
@@ -172,6 +172,7 @@ class GoldStore:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        shared_dir(spark)  # fact rewrites checkpoint into the shared folder
         self.users = hist.VersionedHistory(spark, f"{self.base}/users_history", hist.USERS)
         self.sites = hist.VersionedHistory(spark, f"{self.base}/cell_site_history", hist.CELL_SITES)
         self.dim_user = VersionedTable(spark, f"{self.base}/dim_user")

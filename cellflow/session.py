@@ -26,13 +26,14 @@ def shared_dir(spark: SparkSession) -> str:
     directory). Only when neither is set, as in a local test session, a
     fresh folder is made and registered as the checkpoint directory.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="cellflow-")
         spark.conf.set(CHECKPOINT_DIR_KEY, path)
-        spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's directory
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
