@@ -274,15 +274,22 @@ class GoldStore:
                 existing = stored.where(days).select("event_id", F.col(fact_ops.SOURCE).alias("_old"))
                 # ids on both sides; every use of it below happens before any rewrite
                 both = kept.join(existing, "event_id").persist()
-                worse = both.where(F.col(fact_ops.SOURCE) > F.col("_old"))
-                rejected.append(worse.select(*schemas.EVENT_COLUMNS, collision))
-                self._quarantine(hist.union_all(rejected))
-                better = both.where(F.col(fact_ops.SOURCE) < F.col("_old")).drop("_old")
-                if not better.isEmpty():
-                    self._replace_rows(stored, better, collision)
-                    stored = self._stored_fact()
-                known_ids = stored.where(days).select("event_id")
-                fresh = kept.join(known_ids, "event_id", "left_anti")
+                if both.isEmpty():  # the usual case: every id of the batch is new
+                    with step(self.spark, "fact: quarantine"):
+                        self._quarantine(hist.union_all(rejected))
+                    fresh = kept
+                else:
+                    worse = both.where(F.col(fact_ops.SOURCE) > F.col("_old"))
+                    rejected.append(worse.select(*schemas.EVENT_COLUMNS, collision))
+                    with step(self.spark, "fact: quarantine"):
+                        self._quarantine(hist.union_all(rejected))
+                    better = both.where(F.col(fact_ops.SOURCE) < F.col("_old")).drop("_old")
+                    if not better.isEmpty():
+                        with step(self.spark, "fact: replace better-ranked rows"):
+                            self._replace_rows(stored, better, collision)
+                        stored = self._stored_fact()
+                    known_ids = stored.where(days).select("event_id")
+                    fresh = kept.join(known_ids, "event_id", "left_anti")
             with step(self.spark, "fact: check new rows"):
                 if fresh.isEmpty():
                     log.info("fact_events: appended 0 rows")
