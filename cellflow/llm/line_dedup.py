@@ -56,8 +56,9 @@ def remove_repeated_chunks(
     cut = cut.withColumn(hashes, F.transform(lines, lambda x: F.xxhash64(x)))
     cut = cut.withColumn(chunks, _chunks(F.col(lines), F.col(hashes), rolling_lines, mean_lines)).drop(lines, hashes)
 
+    # the outer form: a filter on the chunks themselves would repeat the cutting for every line
     places = (
-        cut.select(F.col(id_col).alias("id"), F.col(digest).alias("digest"), F.posexplode(chunks).alias("place", "chunk"))
+        cut.select(F.col(id_col).alias("id"), F.col(digest).alias("digest"), F.posexplode_outer(chunks).alias("place", "chunk"))
         .where(F.size("chunk") > 1)
         .select("id", "digest", "place", F.array_join("chunk", "\n").alias("chunk"), F.size("chunk").alias("n"))
         .withColumn("hash", F.xxhash64("chunk"))
