@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, Shor
 
 from cellflow.llm import textscan
 from cellflow.llm.components import connected_components
-from cellflow.llm.frames import fresh_name, stored
+from cellflow.llm.frames import fresh_name, small_batches, stored
 
 SHINGLE = 5
 THRESHOLD = 0.75
@@ -130,6 +130,7 @@ def _prefixes(texts: DataFrame, frequencies: np.ndarray, threshold: float) -> Da
     typical = int(np.median(frequencies))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies within a task are passed on once
         for batch in batches:
             for texts in textscan.slices(batch.column(0)):
                 documents, hashes = shingles(texts)
@@ -139,9 +140,10 @@ def _prefixes(texts: DataFrame, frequencies: np.ndarray, threshold: float) -> Da
                 hashes, bounds = _sorted_sets(documents, hashes, keys, len(texts))
                 n = np.diff(bounds)
                 length = np.where(n > 0, n - np.ceil(threshold * n - 1e-9).astype(np.int64) + 1, 0)
+                ids = _set_ids(hashes, bounds)  # they do not depend on the order within a set
+                length[[x in seen or seen.add(x) is not None for x in ids.tolist()]] = 0
                 at, owner = textscan.expand(bounds[:-1], bounds[:-1] + length)
-                # set ids do not depend on the order within a set
-                ids, kept = _set_ids(hashes, bounds)[owner], hashes[at]
+                ids, kept = ids[owner], hashes[at]
                 parts = 1 + np.maximum(frequencies[(kept % np.uint64(COUNTERS)).astype(np.int64)] - typical, 0) // GROUP_ROWS
                 part = (textscan.mix(ids.view(np.uint64)) % parts.astype(np.uint64)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -213,9 +215,10 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, threshold: f
     n, m = F.col("n_a"), F.col("n_b")
     pairs = stored(pairs.where(apart <= n + m - 2 * _least_overlap(n, m, threshold)).select("a", "b"), "set-pairs")
     # one document of each set that takes part brings its shingles
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select("set_id", "chosen")
-    chosen = documents.join(needed, F.struct("id", "digest") == F.col("chosen"), "inner").select("set_id", "text")
-    packed = _packed_sets(chosen.dropDuplicates(["set_id"]))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
+    needed = stored(needed.select("set_id", "chosen.*"), "needed-sets").withColumnsRenamed({"id": "i", "digest": "d"})
+    chosen = documents.join(needed, F.col("id").eqNullSafe(F.col("i")) & (F.col("digest") == F.col("d")))
+    packed = stored(_packed_sets(chosen.select("set_id", "text")).dropDuplicates(["set_id"]), "packed-sets")
     joined = pairs.join(packed.withColumnsRenamed({"set_id": "a", "shingles": "x"}), "a").join(
         packed.withColumnsRenamed({"set_id": "b", "shingles": "y"}), "b"
     )
@@ -224,6 +227,7 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, threshold: f
 
 def similar_sets(documents: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
     """For documents (id, text): the table (id, digest, n, set_id), and (node, root) of linked set ids."""
+    small_batches(documents)
     documents = documents.withColumn("digest", F.xxhash64("text"))
     sketched = documents.withColumn("s", _sketch("text")).select("id", "digest", "s.*")
     members = stored(sketched, "shingle-sets")
@@ -231,7 +235,9 @@ def similar_sets(documents: DataFrame, threshold: float = THRESHOLD) -> tuple[Da
         F.first("n").alias("n"), F.first("ranges").alias("ranges"), F.min(F.struct("id", "digest")).alias("chosen")
     )
     texts = documents.select("text")
-    prefixes = _prefixes(texts, _shingle_frequencies(texts), threshold).distinct()
+    prefixes = _prefixes(texts, _shingle_frequencies(texts), threshold)
+    # dealt out once, for both the removal of copies and the windows
+    prefixes = prefixes.repartition("shingle", "part").dropDuplicates(["shingle", "part", "set_id"])
 
     group = Window.partitionBy("shingle", "part")
     # three orders give three pivots, the same ones for shingles that the same documents share
