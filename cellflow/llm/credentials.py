@@ -146,8 +146,8 @@ def find_secrets(documents: DataFrame, text_col: str = "text", reach: int = REAC
 
     roles = F.create_map(*(F.lit(x) for pair in (BASE_ROLES | {k: k for k in PART_PATTERNS}).items() for x in pair))
     exploded = (
-        scanned.where(F.size(parts) > 0)
-        .select(F.col(key).alias("key"), F.explode(F.concat(out, parts)).alias("s"))
+        # the outer form: a filter on the arrays themselves would repeat the scan
+        scanned.select(F.col(key).alias("key"), F.explode_outer(F.concat(out, parts)).alias("s"))
         .select("key", "s.start", "s.end", "s.kind", roles[F.col("s.kind")].alias("role"))
         .where(F.col("role").isNotNull())
         .distinct()
