@@ -13,13 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+_HASH_BLOCK = 1 << 20
 #: odd multipliers of the polynomial hashes (arithmetic modulo 2**64)
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 _CHAIN = 0xC2B2AE3D27D4EB4F
 
-_BYTE_VALUES = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -99,14 +100,14 @@ _POWER_TABLES: dict[int, np.ndarray] = {}
 
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64; the usual sizes are kept for the next batch."""
-    if n > 2 * SLICE_BYTES:
+    if n > 2 * _HASH_BLOCK:
         return _powers(base, n)
     if len(_POWER_TABLES.get(base, ())) < n:
-        _POWER_TABLES[base] = _powers(base, max(n, SLICE_BYTES))
+        _POWER_TABLES[base] = _powers(base, max(n, _HASH_BLOCK))
     return _POWER_TABLES[base][:n]
 
 
-def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     """64-bit hashes of data[start:end] for ascending, disjoint, non-empty ranges.
 
     Equal byte strings get equal hashes wherever they stand. The ranges are
@@ -117,15 +118,15 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     first = 0
     while first < len(starts):
         base = int(starts[first])
-        last = max(first + 1, int(np.searchsorted(ends, base + SLICE_BYTES // 4, side="right")))
+        last = max(first + 1, int(np.searchsorted(ends, base + _HASH_BLOCK, side="right")))
         s, e = starts[first:last] - base, ends[first:last] - base
         n = int(e[-1])
         weighted = values[data[base : base + n]]
-        weighted *= powers(_BASE, n)
+        weighted *= powers(BASE, n)
         cuts = np.empty(2 * len(s), dtype=np.int64)
         cuts[::2], cuts[1::2] = s, e
         sums = np.add.reduceat(weighted, cuts[:-1])[::2]
-        out[first:last] = mix(sums * powers(_INVERSE, n)[s] + (e - s).astype(np.uint64))
+        out[first:last] = mix(sums * powers(INVERSE, n)[s] + (e - s).astype(np.uint64))
         first = last
     return out
 
@@ -142,7 +143,7 @@ def scan_words(texts: Texts, word: np.ndarray, fold_case: bool = False) -> Words
     after[-1:], after[:-1] = False, inside[1:]
     after[inner - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    values = _BYTE_VALUES
+    values = BYTE_VALUES
     if fold_case:
         values = values.copy()
         values[0x41:0x5B] = values[0x61:0x7B]
