@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, ShortType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, ByteType, LongType, StructField, StructType
 
 from cellflow.llm import textscan
 from cellflow.llm.components import connected_components
@@ -35,13 +35,13 @@ THRESHOLD = 0.75
 #: counters for the frequencies of shingles; more frequent ones stand out whatever shares their counter
 COUNTERS = 1 << 17
 #: hash ranges whose shingle counts bound the overlap of two sets
-RANGES = 16
+RANGES = 64
 #: documents of one shingle that are handled together
 GROUP_ROWS = 20_000
 _KEY_BYTES = 5
 
 _SKETCH = StructType(
-    [StructField("n", LongType()), StructField("set_id", LongType()), StructField("ranges", ArrayType(ShortType()))]
+    [StructField("n", LongType()), StructField("set_id", LongType()), StructField("ranges", ArrayType(ByteType()))]
 )
 
 
@@ -85,15 +85,15 @@ def _set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 @arrow_udf(_SKETCH)
 def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        sizes, ids, ranges = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int16)]
+        sizes, ids, ranges = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int8)]
         for texts in textscan.slices(batch):
             hashes, bounds = shingle_sets(texts)
             n = np.diff(bounds)
             sizes.append(n)
             ids.append(_set_ids(hashes, bounds))
-            cell = np.repeat(np.arange(len(texts)) * RANGES, n) + (hashes >> np.uint64(60)).astype(np.int64)
+            cell = np.repeat(np.arange(len(texts)) * RANGES, n) + (hashes >> np.uint64(58)).astype(np.int64)
             counts = np.bincount(cell, minlength=len(texts) * RANGES)
-            ranges.append(np.minimum(counts, 32767).astype(np.int16))  # a smaller count only weakens the bound
+            ranges.append(np.minimum(counts, 127).astype(np.int8))  # a smaller count only weakens the bound
         flat = np.concatenate(ranges)
         yield pa.StructArray.from_arrays(
             [
@@ -211,14 +211,14 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, threshold: f
     pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in "ab":
         pairs = pairs.join(ranges.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("ranges").alias(f"r_{side}")), side)
-    apart = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: F.abs(x - y).cast("int")), F.lit(0), lambda s, d: s + d)
+    apart = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0), lambda s, d: s + d)
     n, m = F.col("n_a"), F.col("n_b")
     pairs = stored(pairs.where(apart <= n + m - 2 * _least_overlap(n, m, threshold)).select("a", "b"), "set-pairs")
     # one document of each set that takes part brings its shingles
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
-    needed = stored(needed.select("set_id", "chosen.*"), "needed-sets").withColumnsRenamed({"id": "i", "digest": "d"})
-    chosen = documents.join(needed, F.col("id").eqNullSafe(F.col("i")) & (F.col("digest") == F.col("d")))
-    packed = stored(_packed_sets(chosen.select("set_id", "text")).dropDuplicates(["set_id"]), "packed-sets")
+    needed = stored(needed.select("set_id", "digest"), "needed-sets")
+    chosen = documents.join(needed, "digest").dropDuplicates(["digest"])
+    packed = stored(_packed_sets(chosen.select("set_id", "text")), "packed-sets")
     joined = pairs.join(packed.withColumnsRenamed({"set_id": "a", "shingles": "x"}), "a").join(
         packed.withColumnsRenamed({"set_id": "b", "shingles": "y"}), "b"
     )
@@ -228,11 +228,11 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, threshold: f
 def similar_sets(documents: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
     """For documents (id, text): the table (id, digest, n, set_id), and (node, root) of linked set ids."""
     small_batches(documents)
-    documents = documents.withColumn("digest", F.xxhash64("text"))
+    documents = documents.withColumn("digest", F.xxhash64("id", "text"))
     sketched = documents.withColumn("s", _sketch("text")).select("id", "digest", "s.*")
     members = stored(sketched, "shingle-sets")
     sets = members.where("n > 0").groupBy("set_id").agg(
-        F.first("n").alias("n"), F.first("ranges").alias("ranges"), F.min(F.struct("id", "digest")).alias("chosen")
+        F.first("n").alias("n"), F.first("ranges").alias("ranges"), F.min("digest").alias("digest")
     )
     texts = documents.select("text")
     prefixes = _prefixes(texts, _shingle_frequencies(texts), threshold)
@@ -298,7 +298,7 @@ def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str
     found = near_duplicates(documents, id_col, text_col)
     kept = found.where((F.col("n_shingles") > 0) & F.col("id").eqNullSafe(F.col("component_id")))
     kept = kept.groupBy(F.col("id").alias("kept_id")).agg(F.min("digest").alias("kept_digest"))
-    marked = documents.withColumn(digest, F.xxhash64(F.col(text_col)))
+    marked = documents.withColumn(digest, F.xxhash64(F.col(id_col), F.col(text_col)))
     full = F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     same = F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.col(digest) == F.col("kept_digest"))
     best = marked.where(full).join(kept, same, "left_semi")
