@@ -24,13 +24,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from cellflow.llm import textscan
 from cellflow.llm.bpe import SPACED_WORDS, BytePairs, byte_characters, splitter
-from cellflow.llm.frames import fresh_name
+from cellflow.llm.frames import fresh_name, small_batches
 
-#: distinct words remembered by a worker before it starts afresh
-CACHED_WORDS = 400_000
+#: distinct words remembered by a worker before it forgets the later half; frequent words tend to come early
+CACHED_WORDS = 250_000
 _SLICE_BYTES = 2 << 20
 _NEVER = 1 << 60
 _DEEP = 200
+_CACHED_PAIRS = 300_000
+_CACHED_EDGES = 20_000
 
 
 class PrefixEncoder:
@@ -42,20 +44,24 @@ class PrefixEncoder:
         self.tokens = {bytes(values[c] for c in token): i for token, i in ids.items()}
         self.longest = max(map(len, self.tokens))
         self.merge_rank = {(ids[a], ids[b]): rank for (a, b), rank in pairs.merges.items()}
-        made = {ids[a + b]: (ids[a], ids[b], rank) for (a, b), rank in reversed(pairs.merges.items())}
-        self.left_edge = {i: self._edge(i, made, 0) for i in ids.values()}
-        self.right_edge = {i: self._edge(i, made, 1) for i in ids.values()}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.made = {ids[a + b]: (ids[a], ids[b], rank) for (a, b), rank in reversed(pairs.merges.items())}
+        self.edges: tuple[dict, dict] = ({}, {})
+        self.apart: dict[int, bool] = {}  # by left token * 2**32 + right token
 
-    @staticmethod
-    def _edge(token: int, made: dict[int, tuple[int, int, int]], side: int) -> list[tuple[int, int]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The token's outermost part over time: (part, rank of the merge that absorbs it), bytes first."""
-        out, until = [(token, _NEVER)], _NEVER
-        while token in made:
-            until = made[token][2]
-            token = made[token][side]
-            out.append((token, until))
-        return out[::-1]
+        known = self.edges[side].get(token)
+        if known is None:
+            part, known = token, [(token, _NEVER)]
+            while part in self.made:
+                until = self.made[part][2]
+                part = self.made[part][side]
+                known.append((part, until))
+            known.reverse()
+            if len(self.edges[side]) > _CACHED_EDGES:
+                self.edges[side].clear()
+            self.edges[side][token] = known
+        return known
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives just these two tokens.
@@ -64,9 +70,9 @@ class PrefixEncoder:
         every rank. The tokens are torn if a merge across the border comes
         before the merges that absorb those parts; the left one of equals wins.
         """
-        known = self.apart.get((left, right))
+        known = self.apart.get(left << 32 | right)
         if known is None:
-            a, b = self.right_edge[left], self.left_edge[right]
+            a, b = self._edge(left, 1), self._edge(right, 0)
             i = j = 0
             while True:
                 (x, x_until), (y, y_until) = a[i], b[j]
@@ -81,9 +87,9 @@ class PrefixEncoder:
                     i += 1
                 if y_until <= x_until:
                     j += 1
-            if len(self.apart) > 2_000_000:
+            if len(self.apart) > _CACHED_PAIRS:
                 self.apart.clear()
-            self.apart[left, right] = known
+            self.apart[left << 32 | right] = known
         return known
 
     def encode(self, words: list[bytes]) -> Iterator[list[int]]:
@@ -99,7 +105,7 @@ class PrefixEncoder:
                     if not start:
                         break
                     left = (states[start] or last_token(word, start))[0]
-                    fits = apart.get((left, token))
+                    fits = apart.get(left << 32 | token)
                     if fits or (fits is None and test_apart(left, token)):
                         break
             states[end] = found = (token, end - start)
@@ -133,14 +139,16 @@ class Encoder:
 
     def __init__(self, pairs: BytePairs):
         self.pairs, self.splitter, self.prefixes = pairs, splitter(SPACED_WORDS), PrefixEncoder(pairs)
-        self._reset()
-
-    def _reset(self) -> None:
         special = self.pairs.special
         self.numbers = _Numbers(zip(special, range(len(special)), strict=True))
         self.ids = np.array(list(special.values()), dtype=np.int32)  # of all numbered words, one after the other
         self.bounds = np.arange(len(special) + 1)
 
+    def _forget(self, keep: int) -> None:
+        self.numbers = _Numbers(islice(self.numbers.items(), keep))
+        self.bounds = self.bounds[: keep + 1].copy()
+        self.ids = self.ids[: self.bounds[-1]].copy()
+
     def _words(self, text: str) -> list[str]:
         parts = self.pairs.split_special(text)
         if len(parts) == 1:
@@ -161,7 +169,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and where each text begins."""
         if len(self.numbers) > CACHED_WORDS:
-            self._reset()
+            self._forget(CACHED_WORDS // 2)
         known = len(self.numbers)
         words, sizes = [], [0]
         for text in texts:
@@ -235,6 +243,7 @@ def decoder(pairs: BytePairs):
 
 def encode_documents(documents: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """Documents with a column ``tokens`` (numbered if taken) of token ids; one output row per input row."""
+    small_batches(documents)
     return documents.withColumn(fresh_name(documents, "tokens"), encoder(BytePairs(vocabulary))(F.col(text_col)))
 
 
@@ -247,6 +256,7 @@ def encoding_round_trip(spark: SparkSession, sf_dir: str, vocabulary: str | None
     """Token count and digests of the ids and of the text decoded from them, for every document."""
     pairs = BytePairs(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    small_batches(documents)
     tokens = documents.select("doc_id", encoder(pairs)("text").alias("tokens"))
     return tokens.select("doc_id", "tokens", decoder(pairs)("tokens").alias("decoded")).select(
         "doc_id",

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from cellflow.llm import textscan
 from cellflow.llm.fm_index import FMIndex
-from cellflow.llm.frames import fresh_name
+from cellflow.llm.frames import fresh_name, small_batches
 
 WINDOW = 13
 #: benchmark text sent to the executors at a time
@@ -168,6 +168,7 @@ def find_passages(
     items = benchmark.select(F.col(item_col).cast("string").alias("id"), F.col("text")).where(F.col("text").isNotNull())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = -(-total // block_bytes) or 1
+    small_batches(documents)
     name = fresh_name(documents, "passages")
     found = []
     for block in range(n_blocks):

@@ -27,3 +27,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(df: DataFrame, rows: int = 2_000, max_bytes: int = 16 << 20) -> None:
+    """Make the session hand long texts to Python in small batches, so that workers need little memory.
+
+    Lower limits that the session already has are kept.
+    """
+    conf = df.sparkSession.conf
+    for key, limit in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", max_bytes)):
+        key = f"spark.sql.execution.arrow.{key}"
+        now = conf.get(key).lower().removesuffix("b")
+        if not now.isdigit() or not 0 < int(now) <= limit:
+            conf.set(key, str(limit))

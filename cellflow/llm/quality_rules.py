@@ -20,7 +20,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cellflow.llm import textscan
-from cellflow.llm.frames import fresh_name
+from cellflow.llm.frames import fresh_name, small_batches
 
 STATISTICS = {
     "n_words": "words: runs of anything but white space",
@@ -257,6 +257,7 @@ def fit_quality_rules(
     and as many labelled documents; only their statistics reach the driver.
     Rows with a NULL id, text or label teach nothing.
     """
+    small_batches(documents)
     chosen = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
         .dropna()
@@ -283,6 +284,7 @@ def judge_quality(documents: DataFrame, rules: DecisionList, text_col: str = "te
 
     Every input row gives one output row. A NULL or empty text has no words and fails the base checks.
     """
+    small_batches(documents)
     name = fresh_name(documents, "quality")
     out = documents.withColumn(name, quality_statistics(F.col(text_col)))
     stats = F.col(name)

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType
 
 from cellflow.llm import textscan
 from cellflow.llm.bpe import BARE_WORDS, BytePairs, splitter
-from cellflow.llm.frames import fresh_name
+from cellflow.llm.frames import fresh_name, small_batches
 
 #: words in the broadcast table, 12 bytes each
 TABLE_WORDS = 65_536
@@ -156,6 +156,7 @@ def token_counter(pairs: BytePairs, table: LengthTable):
 
 def count_tokens(documents: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """Documents with a column ``n_tokens`` (numbered if taken); one output row per input row."""
+    small_batches(documents)
     pairs = BytePairs(vocabulary)
     table = length_table(frequent_words(documents, pairs, text_col), pairs)
     return documents.withColumn(fresh_name(documents, "n_tokens"), token_counter(pairs, table)(F.col(text_col)))
