@@ -104,20 +104,16 @@ class BytePairs:
         parts = list(word)
         if self.word_end and parts:
             parts[-1] += self.word_end
-        while len(parts) > 1:
-            ranks = [self.merges.get(pair, sys.maxsize) for pair in zip(parts, parts[1:], strict=False)]
-            best = min(ranks)
-            if best == sys.maxsize:
-                break
-            merged, i = [], 0
-            while i < len(parts):
-                if i < len(ranks) and ranks[i] == best:
-                    merged.append(parts[i] + parts[i + 1])
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
-            parts = merged
+        none, merges = sys.maxsize, self.merges
+        ranks = [merges.get(pair, none) for pair in zip(parts, parts[1:], strict=False)]
+        while ranks and (best := min(ranks)) != none:
+            i = ranks.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = merges.get((parts[i - 1], parts[i]), none)
+            if i < len(ranks):
+                ranks[i] = merges.get((parts[i], parts[i + 1]), none)
         return parts
 
     def split_special(self, text: str) -> list[str]:

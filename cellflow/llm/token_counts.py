@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -80,17 +81,16 @@ def frequent_words(documents: DataFrame, pairs: BytePairs, text_col: str = "text
     """The most frequent words of all documents, by the counts of the tasks in which they are frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, int] = {}
+        counts: Counter[str] = Counter()
         total = 0
         for batch in batches:
             for texts in _texts(batch.column(0)):
                 words = [w for text in texts for part in pairs.split_special(text)[::2] for w in bare_words(part)]
                 total += len(words)
-                for word in words:
-                    counts[word] = counts.get(word, 0) + 1
+                counts.update(words)
                 if len(counts) > CACHED_WORDS:  # words this rare so far cannot reach the share by much
                     least = REPORTED_SHARE * total
-                    counts = {w: n for w, n in counts.items() if n >= least}
+                    counts = Counter({w: n for w, n in counts.items() if n >= least})
         least = max(2, REPORTED_SHARE * total)
         found = {w: n for w, n in counts.items() if n >= least}
         yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
