@@ -27,8 +27,8 @@ from cellflow.llm.bpe import SPACED_WORDS, BytePairs, byte_characters, splitter
 from cellflow.llm.frames import fresh_name, small_batches
 
 #: distinct words remembered by a worker before it forgets the later half; frequent words tend to come early
-CACHED_WORDS = 250_000
-_SLICE_BYTES = 2 << 20
+CACHED_WORDS = 150_000
+_SLICE_BYTES = 512 << 10
 _NEVER = 1 << 60
 _DEEP = 200
 _CACHED_PAIRS = 300_000

@@ -78,6 +78,7 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
         last = min(max(last, first + 1), len(column))
         yield Texts(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def mix(x: np.ndarray) -> np.ndarray:
