@@ -22,9 +22,20 @@ def decode_event(value: Column | str) -> Column:
 
 
 def is_json_object(value: Column | str) -> Column:
-    """True when the text is one complete JSON object (not cut off, not an array or scalar)."""
+    """True when the text is exactly one JSON object: not cut off, no array or scalar, nothing after it.
+
+    Spark's JSON functions stop reading at the end of the first value. So the
+    text is also read inside a list, which must then have one element, and as
+    a field that another field follows, where strict quoting applies.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(value).isNotNull()
+    framed = F.from_json(
+        F.concat(F.lit('{"record":'), value, F.lit(',"end":1}')),
+        "record string, end int",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.json_object_keys(value).isNotNull() & F.coalesce(alone & (framed["end"] == 1), F.lit(False))
 
 
 def encode(c: Column) -> Column:

@@ -37,10 +37,15 @@ def decode_records(records: DataFrame) -> DataFrame:
         "event_timestamp", parse_event_time(F.col("event.timestamp"))
     )
     value = F.col("value")
+    # the parser takes the texts "NaN" and "Infinity" for numbers
+    numbers = ("customer_id", "from.customer_id", "to.customer_id", "call_duration_seconds", "billing_info.amount")
+    not_finite = F.array_contains(
+        F.array(*[F.coalesce(F.isnan(x - x), F.lit(False)) for x in (F.col(f"event.{n}") for n in numbers)]), True
+    )
     reason = (
         F.when(value.isNull() | (value == ""), F.lit("empty"))
         .when(~is_json_object(value), F.lit("malformed"))
-        .when(F.col("event._corrupt_record").isNotNull(), F.lit("bad_type"))
+        .when(F.col("event._corrupt_record").isNotNull() | not_finite, F.lit("bad_type"))
         .when(
             ~F.coalesce(F.col("event.event_type") == F.try_element_at(expected, F.col("topic")), F.lit(False)),
             F.lit("wrong_event_type"),

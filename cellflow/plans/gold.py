@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow import schemas
+from cellflow import fs, schemas
 from cellflow.operators import dimensions as dims
 from cellflow.operators import fact as fact_ops
 from cellflow.operators import history as hist
@@ -183,8 +183,6 @@ class GoldStore:
         self.quarantine_path = f"{self.base}/quarantine"
 
     def _read_optional(self, path: str) -> DataFrame | None:
-        from cellflow import fs
-
         if not fs.exists(self.spark, f"{path}/_SUCCESS"):
             return None
         return self.spark.read.parquet(path)
@@ -223,8 +221,22 @@ class GoldStore:
             self._rebuild_keyed_dimensions(device_tac_lookup)
 
     def _rebuild_keyed_dimensions(self, device_tac_lookup: DataFrame) -> None:
+        marker = self._dimensions_marker()
         self.dim_user.write(dims.dim_user(self.users.read()))
         self.dim_cell_site.write(dims.dim_cell_site(self.sites.read()))
+        self.append_devices(device_tac_lookup)
+        fs.write_text(self.spark, marker, "")
+
+    def _dimensions_marker(self) -> str:
+        """Written once all keyed dimensions are complete for the present history versions."""
+        versions = f"users-{self.users.table.latest()}-sites-{self.sites.table.latest()}"
+        return f"{self.base}/_dimensions/{versions}"
+
+    def dimensions_are_current(self) -> bool:
+        return fs.exists(self.spark, self._dimensions_marker())
+
+    def append_devices(self, device_tac_lookup: DataFrame) -> None:
+        """Append the handset models not yet in their dimension."""
         tacs = dims.new_tacs(dims.dim_device_tac(device_tac_lookup), self.dim_device_tac())
         tacs.write.mode("append").parquet(self.dim_device_tac_path)
 

@@ -17,7 +17,7 @@ REG_DATE = (
     "(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d') END), "
     "(CASE WHEN regexp_full_match({c}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN try_strptime({c}, '%d-%m-%Y') END))"
 )
-MONEY = "coalesce(CAST(sum(CAST({c} AS DECIMAL(18,4))) AS DOUBLE), 0.0)"
+MONEY = "coalesce(CAST(sum(CAST({c} AS DECIMAL(28,12))) AS DOUBLE), 0.0)"
 
 CONFORM_EVENTS_SQL = f"""
 SELECT md5(event_type || "timestamp" || imei_sender) AS event_id, event_type, sid, sender, receiver,

@@ -123,7 +123,7 @@ v AS (SELECT topic, CAST(kafka_ts AS TIMESTAMP) AS kt, {EVENT_TIME.format(c=_s('
       FROM c WHERE reason IS NULL),
 w AS (SELECT *, date_trunc('minute', et) AS window_start FROM v)
 SELECT window_start, topic, count(*) AS n_events,
-       coalesce(CAST(sum(CAST(amount AS DECIMAL(18,4))) AS DOUBLE), 0.0) AS revenue,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(28,12))) AS DOUBLE), 0.0) AS revenue,
        sum(CASE WHEN topic = 'call_event' THEN minutes END) AS call_minutes
 FROM w WHERE kt <= window_start + INTERVAL 11 MINUTE GROUP BY ALL
 """

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellflow import schemas
 from cellflow.functions import date_key, parse_event_time
 from cellflow.operators import fact as fact_ops
 from cellflow.operators.history import union_all
@@ -20,11 +21,11 @@ from cellflow.plans.gold import _gold
 def money(c: str | Column) -> Column:
     """Sum of an amount, NULLs ignored, 0.0 when every value is NULL.
 
-    Summed as decimal(18,4) so that the result does not depend on the order
+    Summed as a decimal so that the result does not depend on the order
     in which partial sums are combined, then returned as a double.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.sum(c.cast("decimal(18,4)")).cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(c.cast(schemas.MONEY)).cast("double"), F.lit(0.0))
 
 
 def _attribute(df: DataFrame, key: str, dim: DataFrame, dim_key: str, cols: dict[str, str]) -> DataFrame:

@@ -16,7 +16,7 @@ from cellflow.streaming import jobs
 from cellflow.streaming.refresh import StreamRefresh
 from cellflow.streaming.sources import file_records
 
-PATTERN = "topic_messages.parquet"
+PATTERN = "topic_messages*.parquet"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,8 +33,7 @@ def land_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-topic counts of deliveries, distinct records and empty records."""
-    use_utc(spark)
-    return jobs.count_stream(lambda: _records(spark, tables_dir), run_dir(spark, "counts"))
+    return jobs.count_stream(_records(spark, tables_dir), run_dir(spark, "counts"))
 
 
 def stream_revenue_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:

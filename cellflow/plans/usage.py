@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellflow import schemas
 from cellflow.functions import (
     CALL_BILLABLE,
     CALL_RATE_PER_MINUTE,
@@ -344,7 +345,7 @@ def events_by_city_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     rows = originations(t)
     per_second = rows.groupBy("number", "event_type", "event_time").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("decimal(18,4)")).alias("amt")
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast(schemas.MONEY)).alias("amt")
     )
     cond = (
         (per_second["number"] == history["number"])

@@ -57,6 +57,9 @@ DECODE_EVENT = struct(
     ("billing_info", BILLING), ("_corrupt_record", S),
 )
 
+# Amounts are added as decimals, so that a sum does not depend on the order of its rows.
+MONEY = "decimal(28,12)"
+
 # --- silver ------------------------------------------------------------------
 
 SMS_COLUMNS = [

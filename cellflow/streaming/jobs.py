@@ -1,27 +1,26 @@
-"""The streaming jobs: landing, running counts, per-minute revenue and the gold refresh."""
+"""The streaming jobs: landing, running counts and per-minute revenue.
+
+No job has a watermark: a record counts however late it is read and whatever
+other records' clocks say. Copies are recognised by the keys of the records
+taken earlier, and running results are sums over what each micro-batch added.
+"""
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow import schemas
+from cellflow import fs, schemas
 from cellflow.operators import records as rec
 from cellflow.sources import bronze
-from cellflow.storage import VersionedTable
-from cellflow.streaming.sources import deduplicated
-
-log = logging.getLogger(__name__)
+from cellflow.storage import write_compact
+from cellflow.streaming.seen import SeenRecords
 
-# how long copies of a record may trail the first one, in broker time
-DEDUPE_DELAY = "1 hour"
 # a minute's revenue counts records arriving at most this long after the minute ends
 LATENESS = "10 minutes"
-# extra event-time slack before a minute's state is released
-WATERMARK_MARGIN = "5 minutes"
 
 
 def _run(query_builder, checkpoint: str, trigger: dict | None):
@@ -45,18 +44,18 @@ def land_stream(records: DataFrame, bronze_dir: str, checkpoint: str, trigger: d
     Each micro-batch writes its session's files and manifest; a replayed
     batch finds its session complete and lands nothing new.
     """
-    deduped = deduplicated(records, DEDUPE_DELAY)
+    seen = SeenRecords(records.sparkSession, f"{bronze_dir}/_seen")
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        # one write per topic: compute the micro-batch once
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # one write per topic: find the new records once
+        fresh = seen.take(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if not batch.isEmpty():  # no-data batches only advance the watermark
-                bronze.land(batch, bronze_dir, session_name(batch_id))
+            if not fresh.isEmpty():
+                bronze.land(fresh, bronze_dir, session_name(batch_id))
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
-    _run(deduped.writeStream.foreachBatch(land_batch), checkpoint, trigger)
+    _run(records.writeStream.foreachBatch(land_batch), checkpoint, trigger)
 
 
 def landed(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -66,124 +65,99 @@ def landed(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return bronze.read(spark, bronze_dir, good)
 
 
-# --- running counts -------------------------------------------------------------------
+# --- running totals -------------------------------------------------------------------
 
 
-class SnapshotSink:
-    """foreachBatch sink keeping the latest full result of a complete-mode aggregate."""
+class PartialResults:
+    """What each micro-batch adds to a running result, kept as rows with the batch's id.
 
-    def __init__(self, spark: SparkSession, base: str):
-        self.table = VersionedTable(spark, base)
+    A replayed micro-batch appends the same rows again; readers take one row
+    per batch and key, so the sums over all batches do not change.
+    """
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch)
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark = spark
+        self.path = path
+        self.keys = keys
 
-    def read(self) -> DataFrame | None:
-        return self.table.read()
+    def add(self, partial: DataFrame, batch_id: int) -> None:
+        write_compact(partial.withColumn("batch_id", F.lit(batch_id)), self.path, mode="append")
 
+    def read(self, schema: str) -> DataFrame:
+        if not fs.exists(self.spark, f"{self.path}/_SUCCESS"):
+            return self.spark.createDataFrame([], f"{schema}, batch_id int")
+        return self.spark.read.parquet(self.path).dropDuplicates([*self.keys, "batch_id"])
 
-def count_stream(records_factory, out_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Running per-topic counts: deliveries, distinct records and empty records.
 
-    Two checkpointed complete-mode aggregates over the same stream: one over
-    every delivered row, one after dropping redelivered copies. The result
-    joins their latest snapshots.
-    """
-    raw = records_factory()
-    spark = raw.sparkSession
-    deliveries = SnapshotSink(spark, f"{out_dir}/deliveries")
-    distinct = SnapshotSink(spark, f"{out_dir}/records")
-    q1 = raw.groupBy("topic").agg(F.count(F.lit(1)).alias("n_deliveries"))
-    _run(q1.writeStream.outputMode("complete").foreachBatch(deliveries), f"{out_dir}/_checkpoint/deliveries", trigger)
-    empty = F.col("value").isNull() | (F.col("value") == "")
-    q2 = deduplicated(records_factory(), DEDUPE_DELAY).groupBy("topic").agg(
-        F.count(F.lit(1)).alias("n_records"), F.count_if(empty).alias("n_empty")
-    )
-    _run(q2.writeStream.outputMode("complete").foreachBatch(distinct), f"{out_dir}/_checkpoint/records", trigger)
-    a, b = deliveries.read(), distinct.read()
-    if a is None or b is None:
-        return spark.createDataFrame([], "topic string, n_deliveries bigint, n_records bigint, n_empty bigint")
-    return a.join(b, "topic", "full").select(
-        "topic",
-        F.coalesce("n_deliveries", F.lit(0)).cast("long").alias("n_deliveries"),
-        F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"),
-        F.coalesce("n_empty", F.lit(0)).cast("long").alias("n_empty"),
-    )
+def run_totals(records: DataFrame, out_dir: str, partial: Callable[[DataFrame, DataFrame], DataFrame],
+               keys: list[str], trigger: dict | None = None) -> PartialResults:
+    """Run ``partial(delivered rows, new records)`` on every micro-batch and keep its results."""
+    spark = records.sparkSession
+    seen = SeenRecords(spark, f"{out_dir}/seen")
+    results = PartialResults(spark, f"{out_dir}/partial", keys)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            results.add(partial(batch, seen.take(batch, batch_id)), batch_id)
+        finally:
+            batch.unpersist()
 
+    _run(records.writeStream.foreachBatch(add_batch), f"{out_dir}/_checkpoint", trigger)
+    return results
 
-# --- per-minute revenue ----------------------------------------------------------------
 
+def batch_counts(delivered: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Deliveries, new records and new empty records of one micro-batch by topic."""
+    empty = F.col("value").isNull() | (F.col("value") == "")
+    rows = delivered.groupBy("topic").agg(F.count(F.lit(1)).alias("n_deliveries"))
+    new = fresh.groupBy("topic").agg(F.count(F.lit(1)).alias("n_records"), F.count_if(empty).alias("n_empty"))
+    return rows.withColumns({"n_records": F.lit(0).cast("long"), "n_empty": F.lit(0).cast("long")}).unionByName(
+        new.withColumn("n_deliveries", F.lit(0).cast("long"))
+    ).groupBy("topic").agg(*[F.sum(c).alias(c) for c in COUNTS])
 
-class UpsertSink:
-    """foreachBatch sink for update-mode aggregates: replaces the rows of updated keys.
 
-    Each micro-batch writes a new version (previous rows without the updated
-    keys, plus the updated rows), so a replayed batch yields the same table.
-    """
+COUNTS = ("n_deliveries", "n_records", "n_empty")
 
-    def __init__(self, spark: SparkSession, base: str, keys: list[str]):
-        self.table = VersionedTable(spark, base)
-        self.keys = keys
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():  # nothing was updated in this micro-batch
-            return
-        current = self.table.read()
-        if current is not None:
-            kept = current.join(batch.select(*self.keys), self.keys, "left_anti")
-            batch = kept.unionByName(batch)
-        self.table.write(batch)
+def count_stream(records: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Running per-topic counts: deliveries, distinct records and empty records."""
+    results = run_totals(records, out_dir, batch_counts, ["topic"], trigger)
+    partial = results.read("topic string, n_deliveries bigint, n_records bigint, n_empty bigint")
+    return partial.groupBy("topic").agg(*[F.sum(c).alias(c) for c in COUNTS])
+
 
-    def read(self) -> DataFrame | None:
-        return self.table.read()
+# --- per-minute revenue ----------------------------------------------------------------
 
 
 def minute_revenue(records: DataFrame) -> DataFrame:
-    """The per-minute aggregate of valid records that arrived within the lateness limit.
+    """Events, revenue and call minutes per event minute and topic, over distinct records.
 
-    The lateness rule is applied per record (broker time at most LATENESS
-    after the end of the record's minute), so the result does not depend
-    on how records are split into micro-batches. Copies of a record share
-    its broker time, so they pass or fail the rule together; one event-time
-    watermark then bounds both the dedupe state and the per-minute state.
+    Only valid records that reached the broker at most LATENESS after the end
+    of their minute count. The rule looks at each record alone, so the result
+    does not depend on the order of arrival.
     """
     decoded = rec.decode_records(records)
     minute = F.date_trunc("minute", F.col("event_timestamp"))
     deadline = minute + F.expr("INTERVAL 1 MINUTE") + F.expr(f"INTERVAL {LATENESS}")
-    valid = decoded.where(F.col("reason").isNull() & (F.col("kafka_ts") <= deadline)).select(
-        *schemas.RECORD_KEY,
-        "event_timestamp",
-        F.col("event.billing_info.amount").alias("amount"),
-        F.when(F.col("topic") == schemas.CALL_TOPIC, F.col("event.call_duration_seconds")).alias("minutes"),
-    )
-    delay = f"{_minutes(LATENESS) + _minutes(WATERMARK_MARGIN)} minutes"
-    return (
-        valid.withWatermark("event_timestamp", delay)
-        .dropDuplicatesWithinWatermark(schemas.RECORD_KEY)
-        .groupBy(F.window("event_timestamp", "1 minute").alias("w"), "topic")
-        .agg(
-            F.count(F.lit(1)).alias("n_events"),
-            F.coalesce(F.sum(F.col("amount").cast("decimal(18,4)")).cast("double"), F.lit(0.0)).alias("revenue"),
-            F.sum("minutes").alias("call_minutes"),
-        )
-        .select(F.col("w.start").alias("window_start"), "topic", "n_events", "revenue", "call_minutes")
+    in_time = decoded.where(F.col("reason").isNull() & (F.col("kafka_ts") <= deadline))
+    minutes = F.when(F.col("topic") == schemas.CALL_TOPIC, F.col("event.call_duration_seconds"))
+    return in_time.groupBy(minute.alias("window_start"), "topic").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.sum(F.col("event.billing_info.amount").cast(schemas.MONEY)).alias("revenue"),
+        F.sum(minutes).alias("call_minutes"),
     )
 
 
-def _minutes(text: str) -> int:
-    n, unit = text.split()
-    return int(n) * (60 if unit.startswith("hour") else 1)
-
-
 def revenue_stream(records: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Run the per-minute aggregate to its end and return the final rows."""
-    spark = records.sparkSession
-    sink = UpsertSink(spark, f"{out_dir}/minutes", ["window_start", "topic"])
-    query = minute_revenue(records).writeStream.outputMode("update").foreachBatch(sink)
-    _run(query, f"{out_dir}/_checkpoint", trigger)
-    out = sink.read()
-    if out is None:
-        return spark.createDataFrame(
-            [], "window_start timestamp, topic string, n_events bigint, revenue double, call_minutes double"
-        )
-    return out
+    """Run the per-minute aggregate over the stream and return the totals of all micro-batches."""
+    keys = ["window_start", "topic"]
+    results = run_totals(records, out_dir, lambda _, fresh: minute_revenue(fresh), keys, trigger)
+    partial = results.read(
+        "window_start timestamp, topic string, n_events bigint, revenue decimal(38,12), call_minutes double"
+    )
+    return partial.groupBy(*keys).agg(
+        F.sum("n_events").alias("n_events"),
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+        F.sum("call_minutes").alias("call_minutes"),
+    )

@@ -6,8 +6,9 @@ Each micro-batch, in order:
 2. writes its silver SMS and call rows and its quarantine as silver batch
    ``batch_id`` (dynamic partition overwrite: a replay replaces them);
 3. keeps the dimensions current: histories are advanced with extracts not
-   yet applied and the keyed dimensions rebuilt when they changed; the
-   batch's new event seconds are appended to the time dimension;
+   yet applied, and the keyed dimensions are rebuilt unless they were
+   completed from the present histories; new handset models and the batch's
+   new event seconds are appended;
 4. appends the batch's unseen event ids to the fact (ids already loaded
    are skipped, so a replay adds nothing).
 
@@ -28,8 +29,8 @@ from cellflow.plans.ingest import SilverStore
 from cellflow.session import step
 from cellflow.sources import bronze
 from cellflow.sources.tables import Tables
-from cellflow.streaming.jobs import DEDUPE_DELAY, _run, session_name
-from cellflow.streaming.sources import deduplicated
+from cellflow.streaming.jobs import _run, session_name
+from cellflow.streaming.seen import SeenRecords
 
 
 class StreamRefresh:
@@ -40,20 +41,21 @@ class StreamRefresh:
         self.silver = SilverStore(spark, f"{self.root}/silver")
         self.gold = GoldStore(spark, f"{self.root}/gold")
         self.lookups = lookups
+        self.seen = SeenRecords(spark, f"{self.root}/seen")
 
     def refresh_dimensions(self) -> None:
-        advanced_users = self.gold.users.apply(self.lookups.users_extracts)
-        advanced_sites = self.gold.sites.apply(self.lookups.cell_site_extracts)
-        if advanced_users or advanced_sites or self.gold.dim_user.read() is None:
+        self.gold.update_histories(self.lookups.users_extracts, self.lookups.cell_site_extracts)
+        if self.gold.dimensions_are_current():
+            self.gold.append_devices(self.lookups.device_tac_lookup)
+        else:
             self.gold.rebuild_keyed_dimensions(self.lookups.device_tac_lookup)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # the micro-batch feeds several writes: compute it (and its dedupe state) once
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        if batch.isEmpty():  # a no-data batch that only advances the watermark
+        # the micro-batch's new records feed several writes: find them once
+        batch = self.seen.take(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        if batch.isEmpty():  # nothing but copies of records taken earlier
             batch.unpersist()
             return
-        # copies were already dropped by the stream's dedupe: decode the rows as they are
         decoded = rec.decode_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             with step(self.spark, f"stream {batch_id}: bronze"):
@@ -70,6 +72,5 @@ class StreamRefresh:
             batch.unpersist()
 
     def run(self, records: DataFrame, trigger: dict | None = None) -> DataFrame:
-        query = deduplicated(records, DEDUPE_DELAY).writeStream.foreachBatch(self)
-        _run(query, f"{self.root}/_checkpoint", trigger)
+        _run(records.writeStream.foreachBatch(self), f"{self.root}/_checkpoint", trigger)
         return self.gold.fact()

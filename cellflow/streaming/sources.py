@@ -30,18 +30,12 @@ def kafka_records(spark: SparkSession, servers: str, topics=TOPICS, starting: st
 
 def file_records(spark: SparkSession, folder: str, pattern: str = "topic_messages*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records arriving as Parquet files in ``folder`` (files matching ``pattern``)."""
-    reader = spark.readStream.schema(schemas.TOPIC_MESSAGE).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
+    """Topic records arriving as Parquet under ``folder``.
 
-def deduplicated(records: DataFrame, delay: str) -> DataFrame:
-    """Records with redelivered copies removed.
-
-    A (topic, partition, offset) always carries the same record; copies
-    arrive close together in broker time, so the state of seen keys is
-    kept only for ``delay`` of broker time.
+    Every entry matching ``pattern`` is read, whether it is one file or a
+    folder of part files.
     """
-    return records.withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(schemas.RECORD_KEY)
+    reader = spark.readStream.schema(schemas.TOPIC_MESSAGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")

@@ -87,6 +87,29 @@ def test_flatten_keeps_text_exactly_and_missing_objects_as_null(spark):
     assert list(rows[0].asDict()) == [*schemas.SMS_COLUMNS, "event_timestamp"]
 
 
+def test_only_one_whole_object_with_finite_numbers_is_valid(spark):
+    """Deliberately damaged values, made up for this test."""
+    v = sms_value()
+    event = json.loads(v)
+    event["billing_info"]["amount"] = "NaN"
+    cases = {
+        v: None,
+        f" {v} ": None,
+        v + " trailing": "malformed",
+        v + v: "malformed",
+        f"{v},{v}": "malformed",
+        v + ',"x":{}': "malformed",
+        v.replace('"', "'"): "malformed",
+        f"[{v}]": "malformed",
+        v[:-1]: "malformed",
+        json.dumps(event): "bad_type",
+        json.dumps(event).replace("NaN", "Infinity"): "bad_type",
+    }
+    rows = [("sms_event", 0, i, TS, text) for i, text in enumerate(cases)]
+    decoded = rec.decode_records(spark.createDataFrame(rows, schemas.TOPIC_MESSAGE))
+    assert {r.value: r.reason for r in decoded.select("value", "reason").collect()} == cases
+
+
 def test_landed_messages_count_offsets_not_copies(spark):
     v = sms_value()
     rows = [

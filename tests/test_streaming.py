@@ -77,9 +77,9 @@ def test_counts_survive_restart(spark, arrivals, scratch, sf001):
     use_utc(spark)
     out = os.path.join(scratch, "counts")
     inbox = _stage(arrivals, scratch, 2)
-    jobs.count_stream(lambda: _records(spark, inbox), out)
+    jobs.count_stream(_records(spark, inbox), out)
     _stage(arrivals, scratch, N_PARTS)
-    got = jobs.count_stream(lambda: _records(spark, inbox), out).collect()
+    got = jobs.count_stream(_records(spark, inbox), out).collect()
     assert_same(got, run_sql(sf001, ingest_sql.STREAM_EVENT_COUNTS_SQL), label="counts")
 
 
@@ -139,3 +139,49 @@ def test_refresh_gold_resumes_after_failure_between_writes(spark, arrivals, scra
     assert FailingOnce.failed
     fact = StreamRefresh(spark, root, Tables(spark, sf001)).run(_records(spark, inbox))
     assert_same(fact.collect(), fact_over_clean_silver_sql(sf001), label="stream gold")
+
+
+def test_order_of_arrival_does_not_matter(spark, scratch, sf001):
+    """One broker partition after the other, newest first, as a folder of part files."""
+    use_utc(spark)
+    inbox = os.path.join(scratch, "by_partition")
+    folder = os.path.join(inbox, "topic_messages.parquet")
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(sf001, "topic_messages.parquet"))
+    partitions = sorted(p for p in pc.unique(table["kafka_partition"]).to_pylist() if p is not None)
+    for i, p in enumerate(partitions):
+        part = table.filter(pc.equal(table["kafka_partition"], p))
+        part = part.take(pc.sort_indices(part, [("kafka_ts", "descending")]))
+        for half in range(2):
+            size = -(-part.num_rows // 2)
+            name = os.path.join(folder, f"part-{i:02d}-{half}.parquet")
+            pq.write_table(part.slice(half * size, size), name)
+            os.utime(name, (1_700_000_000 + 2 * i + half,) * 2)
+
+    def records():
+        return file_records(spark, inbox, max_files_per_trigger=1)
+
+    jobs.land_stream(records(), f"{scratch}/bronze", f"{scratch}/ckpt")
+    landed = [tuple(r)[:5] for r in jobs.landed(spark, f"{scratch}/bronze").collect()]
+    assert_same(landed, run_sql(sf001, ingest_sql.LAND_TOPIC_MESSAGES_SQL), label="landing")
+    counts = jobs.count_stream(records(), f"{scratch}/counts").collect()
+    assert_same(counts, run_sql(sf001, ingest_sql.STREAM_EVENT_COUNTS_SQL), label="counts")
+    minutes = jobs.revenue_stream(records(), f"{scratch}/minutes").collect()
+    assert_same(minutes, run_sql(sf001, ingest_sql.STREAM_REVENUE_PER_MINUTE_SQL), label="minutes")
+
+
+def test_dimensions_complete_after_failure_between_them(spark, scratch, sf001):
+    use_utc(spark)
+    refresh = StreamRefresh(spark, f"{scratch}/gold", Tables(spark, sf001))
+    write = refresh.gold.dim_cell_site.write
+
+    def boom(rows):
+        raise RuntimeError("injected failure between dimensions")
+
+    refresh.gold.dim_cell_site.write = boom
+    with pytest.raises(RuntimeError):
+        refresh.refresh_dimensions()
+    refresh.gold.dim_cell_site.write = write
+    refresh.refresh_dimensions()
+    assert refresh.gold.dim_cell_site.read().count() > 0
+    assert refresh.gold.dimensions_are_current()
