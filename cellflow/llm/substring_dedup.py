@@ -30,10 +30,13 @@ GRAM = 32
 #: an anchor's distinct contexts up to this size are sorted as one text; the strings of larger groups are hashed
 SORTED_BYTES = 256 << 10
 _PLACE_BITS = 28
+#: strings that follow each other and share an anchor are fewer than 2**8, so their number is packed with the first start
+_RUN_BITS = 8
 _SLICE_BYTES = 1 << 20
 #: UTF-8 has no bytes from 0xF5 on, so all move up by one and 0 can part the contexts
 _UP = bytes([*range(1, 256), 255])
 
+_PLACE = StructType([StructField("anchor", LongType()), StructField("place", LongType())])
 _CUT = StructType(
     [StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType())]
 )
@@ -72,38 +75,40 @@ def find_anchors(texts: textscan.Texts) -> tuple[np.ndarray, np.ndarray, np.ndar
     return document[first], hashes[owner[first]].view(np.int64), starts[first] - shift, starts[last] - shift
 
 
-@arrow_udf(ArrayType(LongType()))
+@arrow_udf(ArrayType(_PLACE))
 def _anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        sizes, found = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+        sizes, anchors, places = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for texts in textscan.slices(batch, _SLICE_BYTES):
-            document, anchor, _, _ = find_anchors(texts)
+            document, anchor, first, last = find_anchors(texts)
             sizes.append(np.bincount(document, minlength=len(texts)))
-            found.append(anchor)
-        yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
+            anchors.append(anchor)
+            places.append(first << _RUN_BITS | last - first)
+        found = pa.StructArray.from_arrays(
+            [pa.array(np.concatenate(anchors)), pa.array(np.concatenate(places))], names=["anchor", "place"]
+        )
+        yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), found)
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (anchor, row, start, context) of the anchors whose numbers are given."""
+    """Rows (anchor, row, start, context) of the anchors given for each text."""
     for batch in batches:
-        rows, numbers, done = batch.column(0), batch.column(2), 0
-        for texts in textscan.slices(batch.column(1), _SLICE_BYTES):
-            document, anchor, first, last = find_anchors(texts)
-            begin = np.searchsorted(document, np.arange(len(texts)))
-            wanted = [np.sort(np.asarray(numbers[done + i].values)) + begin[i] for i in range(len(texts))]
-            wanted = np.concatenate(wanted).astype(np.int64)
-            base, data = texts.offsets[document[wanted]], texts.data.tobytes()
-            low, high = base + first[wanted], base + last[wanted] + LENGTH
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(anchor[wanted]),
-                    rows.take(pa.array(document[wanted] + done)),
-                    pa.array(first[wanted]),
-                    pa.array([data[a:b] for a, b in zip(low.tolist(), high.tolist(), strict=True)], pa.binary()),
-                ],
-                names=["anchor", "row", "start", "context"],
-            )
-            done += len(texts)
+        found = batch.column(2)
+        which = found.value_parent_indices()
+        anchors, places = found.flatten().flatten()
+        places = places.to_numpy()
+        first = places >> _RUN_BITS
+        end = first + (places & (1 << _RUN_BITS) - 1) + LENGTH
+        texts = batch.column(1).cast(pa.binary())
+        contexts, at, text = [], -1, b""
+        for i, a, b in zip(which.to_pylist(), first.tolist(), end.tolist(), strict=True):
+            if i != at:
+                at, text = i, texts[i].as_py()
+            contexts.append(text[a:b])
+        yield pa.RecordBatch.from_arrays(
+            [anchors, batch.column(0).take(which), pa.array(first), pa.array(contexts, pa.binary())],
+            names=["anchor", "row", "start", "context"],
+        )
 
 
 def repeated_strings(contexts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -194,10 +199,10 @@ def remove_repeated_strings(documents: DataFrame, id_col: str = "doc_id", text_c
     keyed = documents.withColumn(row, F.xxhash64(F.col(id_col), F.col(text_col)))
     texts = keyed.select(F.col(row).alias("row"), F.col(text_col).alias("text"))
 
-    places = texts.select("row", F.posexplode_outer(_anchors("text")).alias("number", "anchor")).where("anchor is not null")
+    places = texts.select("row", F.inline_outer(_anchors("text"))).where("anchor is not null")
     repeated = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    numbers = places.join(repeated, "anchor").groupBy("row").agg(F.collect_set("number").alias("numbers"))
-    contexts = texts.join(numbers, "row").mapInArrow(_contexts, "anchor bigint, row bigint, start bigint, context binary")
+    followed = places.join(repeated, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "place")).alias("places"))
+    contexts = texts.join(followed, "row").mapInArrow(_contexts, "anchor bigint, row bigint, start bigint, context binary")
     together = contexts.repartition("anchor").sortWithinPartitions("anchor", "context")
     ranges = stored(together.mapInArrow(_repeats, "row bigint, start bigint, end bigint"), "repeated-ranges")
     removed = ranges.distinct().groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("start", "end")).alias(spans))
