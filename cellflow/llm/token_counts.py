@@ -6,6 +6,9 @@ them, so that a small summary is merged and no word is shuffled. The token
 counts of the most frequent words are broadcast as a compact sorted table of
 word hashes. All other words are encoded by the worker that meets them, which
 remembers their lengths.
+
+No word contains a space or a line break, so texts are first cut there. Only
+the distinct pieces are then brought into normal form and split into words.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
+from tokenizers.models import BPE
 
 from cellflow.llm import textscan
 from cellflow.llm.bpe import BARE_WORDS, BytePairs, splitter
@@ -31,8 +35,12 @@ from cellflow.llm.frames import fresh_name, small_batches
 TABLE_WORDS = 65_536
 #: a task reports the words that make up at least this share of its own
 REPORTED_SHARE = 1e-5
-#: lengths remembered by a worker before it starts afresh
-CACHED_WORDS = 500_000
+#: lengths remembered by a worker before it starts afresh, of words and of pieces
+CACHED_WORDS = 300_000
+#: longer pieces, as in languages without spaces, hardly repeat and are not remembered
+_LONG_PIECE = 64
+#: pieces and their characters that a task counts before it splits them into words
+_COUNTED_PIECES, _COUNTED_CHARACTERS = 200_000, 64 << 20
 _SLICE_BYTES = 1 << 20
 
 
@@ -48,6 +56,11 @@ def bare_words(text: str) -> list[str]:
     return splitter(BARE_WORDS)(lower_case(text))
 
 
+def pieces(text: str) -> list[str]:
+    """A text cut at spaces and line breaks; runs of them give empty pieces."""
+    return text.replace("\n", " ").split(" ")
+
+
 def _texts(batch: pa.Array) -> Iterator[list[str]]:
     for part in textscan.slices(batch, _SLICE_BYTES):
         data, ends = part.data.tobytes(), part.offsets.tolist()
@@ -82,15 +95,31 @@ def frequent_words(documents: DataFrame, pairs: BytePairs, text_col: str = "text
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
+        cut: Counter[str] = Counter()
+        characters = 0
+
+        def split_pieces() -> None:
+            for piece, n in cut.items():
+                for word in bare_words(piece):
+                    counts[word] += n
+            cut.clear()
+
         total = 0
         for batch in batches:
             for texts in _texts(batch.column(0)):
-                words = [w for text in texts for part in pairs.split_special(text)[::2] for w in bare_words(part)]
-                total += len(words)
-                counts.update(words)
+                for text in texts:
+                    for part in pairs.split_special(text)[::2]:
+                        cut.update(pieces(part))
+                    characters += len(text)
+                if len(cut) > _COUNTED_PIECES or characters > _COUNTED_CHARACTERS:
+                    split_pieces()
+                    characters = 0
                 if len(counts) > CACHED_WORDS:  # words this rare so far cannot reach the share by much
+                    total = max(total, counts.total())
                     least = REPORTED_SHARE * total
                     counts = Counter({w: n for w, n in counts.items() if n >= least})
+        split_pieces()
+        total = max(total, counts.total())
         least = max(2, REPORTED_SHARE * total)
         found = {w: n for w, n in counts.items() if n >= least}
         yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
@@ -100,39 +129,62 @@ def frequent_words(documents: DataFrame, pairs: BytePairs, text_col: str = "text
     return [row.word for row in top.where(F.length("word") <= 64).collect()]
 
 
+class WordEncoder:
+    """Counts the tokens of single words by the vocabulary's merges."""
+
+    def __init__(self, pairs: BytePairs):
+        self.spell = pairs.spell
+        self.model = BPE(
+            vocab=pairs.ids, merges=list(pairs.merges), end_of_word_suffix=pairs.word_end or None, cache_capacity=0
+        )
+
+    def length(self, word: str) -> int:
+        return len(self.model.tokenize(self.spell(word)))
+
+
 def length_table(words: list[str], pairs: BytePairs) -> LengthTable:
     """Encode frequent words once, for all workers. Words whose hashes collide are left out."""
     if not words:
         return LengthTable(np.zeros(0, np.uint64), np.zeros(0, np.int32))
     keys, first, copies = np.unique(word_keys(words), return_index=True, return_counts=True)
-    lengths = np.array([len(pairs.merge(pairs.spell(w))) for w in words], dtype=np.int32)[first]
+    encoder = WordEncoder(pairs)
+    lengths = np.array([encoder.length(w) for w in words], dtype=np.int32)[first]
     return LengthTable(keys[copies == 1], lengths[copies == 1])
 
 
-class _Lengths(dict):
-    """Token counts of words; the unknown ones are looked up in the table, then encoded."""
+class _Lengths:
+    """Token counts of words and of pieces; unknown words are looked up in the table, then encoded."""
 
     def __init__(self, pairs: BytePairs, table: LengthTable):
-        super().__init__()
-        self.pairs, self.table = pairs, table
-
-    def learn(self, words: list[str]) -> None:
-        lengths = self.table.find(words).tolist()
-        for word, length in zip(words, lengths, strict=True):
-            self[word] = length or len(self.pairs.merge(self.pairs.spell(word)))
-
-    def count(self, text: str) -> int:
-        parts = self.pairs.split_special(text)
-        total = len(parts) // 2  # one token for each special string
-        for part in parts[::2]:
-            words = bare_words(part)
-            new = [w for w in set(words) if w not in self]
-            if new:
-                self.learn(new)
-            total += sum(map(self.__getitem__, words))
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        return total
+        self.pairs, self.table, self.encoder = pairs, table, WordEncoder(pairs)
+        self.words: dict[str, int] = {}
+        self.pieces: dict[str, int] = {}
+
+    def _learn(self, new: list[str]) -> dict[str, int]:
+        """Token counts of new pieces."""
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        split = [bare_words(piece) for piece in new]
+        words = self.words
+        unknown = list({w for ws in split for w in ws if w not in words})
+        for word, length in zip(unknown, self.table.find(unknown).tolist(), strict=True):
+            words[word] = length or self.encoder.length(word)
+        return {piece: sum(map(words.__getitem__, ws)) for piece, ws in zip(new, split, strict=True)}
+
+    def count(self, texts: list[str]) -> list[int]:
+        """Tokens of each text; a special string is one token."""
+        parts = [self.pairs.split_special(text) for text in texts]
+        cut = [[piece for part in ps[::2] for piece in pieces(part)] for ps in parts]
+        if len(self.pieces) > CACHED_WORDS:
+            self.pieces.clear()
+        known = self.pieces
+        new = self._learn(list(set().union(*cut).difference(known)))
+        known.update(new)
+        totals = [len(ps) // 2 + sum(map(known.__getitem__, c)) for ps, c in zip(parts, cut, strict=True)]
+        for piece in new:
+            if len(piece) > _LONG_PIECE:
+                del known[piece]
+        return totals
 
 
 _WORKERS: dict[tuple[str, int], _Lengths] = {}
@@ -149,7 +201,7 @@ def token_counter(pairs: BytePairs, table: LengthTable):
             _WORKERS[key] = _Lengths(pairs, table)
         lengths = _WORKERS[key]
         for batch in batches:
-            yield pa.array([lengths.count(text) for texts in _texts(batch) for text in texts], pa.int64())
+            yield pa.array([n for texts in _texts(batch) for n in lengths.count(texts)], pa.int64())
 
     return count
 
