@@ -7,6 +7,8 @@ than the local ``os`` module.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -55,3 +57,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that other readers see whole or not at all; it must not exist yet."""
+    fs, jpath = _fs(spark, path)
+    folder, _, name = path.rpartition("/")
+    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_text(spark, unfinished, text)
+    if fs.exists(jpath) or not fs.rename(_fs(spark, unfinished)[1], jpath):
+        raise FileExistsError(f"{path} was published by another writer")

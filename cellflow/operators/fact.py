@@ -12,13 +12,13 @@ Steps:
    each dimension is first reduced to one row per natural key so that a
    repeated key can never multiply fact rows.
 
-Joins: the four subscriber and site roles are resolved together as one
-narrow join (``role_keys``): only (event id, role, key) rows are shuffled,
-and the result, grouped by event id, lines up with the events, which the
-dedupe window has already partitioned by event id. So the wide fact rows
-are shuffled once, whatever the size of the subscriber base. The TAC lookup
-has a fixed size and is broadcast after a row-count check. Adaptive skew
-handling splits the hot keys of bulk senders.
+Joins: cell sites and handset models are small registers, joined directly for
+each role, so that Spark can broadcast them. The subscriber base can be large:
+its two roles are resolved as one narrow join (``subscriber_keys``), in which
+only (event id, role, number) rows are shuffled; the result, grouped by event
+id, lines up with the events, which the dedupe window has already partitioned
+by event id. Every lookup has one row per key, so Spark drops those that a
+report does not use. Adaptive skew handling splits the hot keys of bulk senders.
 """
 
 from __future__ import annotations
@@ -29,9 +29,6 @@ from pyspark.sql import functions as F
 from cellflow import schemas
 from cellflow.functions import date_key
 
-# a dimension with at most this many rows may be broadcast explicitly
-BROADCAST_MAX_ROWS = 1_000_000
-
 _ORDER = [c for c in schemas.EVENT_COLUMNS if c not in ("event_id", "sid")]
 # the ordering that picks the kept row of an event id: smallest wins, NULLs first
 RANK_COLUMNS = ["sid", *_ORDER]
@@ -88,54 +85,39 @@ def one_row_per_event(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     return kept_events(rank_event_rows(events), carry)
 
 
-def _bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if a row count proves it small; else leave it to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-# (fact column, dimension, event column holding the natural key) for each role
-ROLES = [
-    ("sender_id", "user", "sender"),
-    ("receiver_id", "user", "receiver"),
-    ("sender_site_id", "site", "sender_cell_site"),
-    ("receiver_site_id", "site", "receiver_cell_site"),
-]
+# the subscriber of each role, and the event column that holds their number
+SUBSCRIBER_ROLES = {"sender_id": "sender", "receiver_id": "receiver"}
 
 
-def role_keys(events: DataFrame, dim_user: DataFrame, dim_cell_site: DataFrame) -> DataFrame:
-    """``event_id`` with the four subscriber and site keys of its roles (NULL when unmatched).
+def subscriber_keys(events: DataFrame, dim_user: DataFrame, attributes: tuple[str, ...] = ()) -> DataFrame:
+    """``event_id`` with the subscriber keys of both roles (NULL when unmatched).
 
-    The role-playing lookups are done as one narrow join: each event's
-    natural keys are unpivoted into (event_id, role, key) rows, joined once
-    with the combined key table (one row per natural key), and pivoted back
-    by event id. Only narrow rows are shuffled, whatever the size of the
-    dimensions; a hot sender (bulk gateway) is a skewed join key that
-    adaptive execution splits.
+    Each event's numbers are unpivoted into (event_id, role, number) rows,
+    joined once with one row per number, and pivoted back by event id. A hot
+    sender (bulk gateway) is a skewed join key that adaptive execution splits.
+    ``attributes`` of the sender's subscriber row come along as columns.
     """
-    roles = events.select(
-        "event_id",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(role).alias("role"), F.lit(kind).alias("kind"), F.col(col).alias("natural"))
-                    for role, kind, col in ROLES
-                ]
-            )
-        ).alias("r"),
-    ).select("event_id", "r.role", "r.kind", "r.natural").where(F.col("natural").isNotNull())
-    keys = (
-        dim_user.select(F.lit("user").alias("kind"), F.col("phone_number").alias("natural"), F.col("user_id").alias("key"))
-        .unionByName(
-            dim_cell_site.select(F.lit("site").alias("kind"), F.col("cell_id").alias("natural"), F.col("site_id").alias("key"))
-        )
-        .where(F.col("natural").isNotNull())
-        .groupBy("kind", "natural")
-        .agg(F.min("key").alias("key"))
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(c).alias("phone_number")) for role, c in SUBSCRIBER_ROLES.items()])
+    numbers = events.select("event_id", F.explode(roles).alias("r")).select("event_id", "r.*").where(F.col("phone_number").isNotNull())
+    users = dim_user.where(F.col("phone_number").isNotNull()).groupBy("phone_number").agg(
+        F.min(F.struct("user_id", *attributes)).alias("user")
     )
-    matched = roles.join(keys, ["kind", "natural"])
-    return matched.groupBy("event_id").agg(
-        *[F.max(F.when(F.col("role") == role, F.col("key"))).alias(role) for role, _, _ in ROLES]
+    found = numbers.join(users, "phone_number").groupBy("event_id").agg(
+        *[F.max(F.when(F.col("role") == role, F.col("user"))).alias(role) for role in SUBSCRIBER_ROLES]
     )
+    return found.select(
+        "event_id",
+        *[F.col(f"{role}.user_id").alias(role) for role in SUBSCRIBER_ROLES],
+        *[F.col(f"sender_id.{a}").alias(a) for a in attributes],
+    )
+
+
+def _lookup(events: DataFrame, dim: DataFrame, natural: str, key: str, roles: dict[str, str]) -> DataFrame:
+    """Left-join the ``key`` of ``dim`` for each role ``{event column: name of its key}``."""
+    keys = dim.where(F.col(natural).isNotNull()).groupBy(natural).agg(F.min(key).alias(key))
+    for column, name in roles.items():
+        events = events.join(keys.select(F.col(natural).alias(column), F.col(key).alias(name)), column, "left")
+    return events
 
 
 def resolve_keys(
@@ -144,38 +126,41 @@ def resolve_keys(
     dim_cell_site: DataFrame,
     dim_device_tac: DataFrame,
     carry: tuple[str, ...] = (),
+    sender_attributes: tuple[str, ...] = (),
 ) -> DataFrame:
     """Attach the seven dimension keys to one-row-per-id events and project the fact
-    (plus the ``carry`` columns)."""
-    tacs = _bounded_broadcast(
-        dim_device_tac.where(F.col("tac_code").isNotNull()).groupBy("tac_code").agg(F.min("tac_id").alias("tac_id"))
-    )
-    sender_tac = tacs.select(F.col("tac_code").alias("sender_tac"), F.col("tac_id").alias("sender_device_id"))
-    receiver_tac = tacs.select(F.col("tac_code").alias("receiver_tac"), F.col("tac_id").alias("receiver_device_id"))
-    joined = (
-        events.join(role_keys(events, dim_user, dim_cell_site), "event_id", "left")
-        .join(sender_tac, "sender_tac", "left")
-        .join(receiver_tac, "receiver_tac", "left")
-    )
-    return joined.withColumn("date_key", date_key("event_timestamp")).select(*schemas.FACT_COLUMNS, *carry)
+    (plus the ``carry`` columns and attributes of the sending subscriber)."""
+    joined = events.join(subscriber_keys(events, dim_user, sender_attributes), "event_id", "left")
+    joined = _lookup(joined, dim_cell_site, "cell_id", "site_id",
+                     {"sender_cell_site": "sender_site_id", "receiver_cell_site": "receiver_site_id"})
+    joined = _lookup(joined, dim_device_tac, "tac_code", "tac_id",
+                     {"sender_tac": "sender_device_id", "receiver_tac": "receiver_device_id"})
+    return joined.withColumn("date_key", date_key("event_timestamp")).select(*schemas.FACT_COLUMNS, *carry, *sender_attributes)
 
 
 def build_fact(
-    events: DataFrame, dim_user: DataFrame, dim_cell_site: DataFrame, dim_device_tac: DataFrame
+    events: DataFrame,
+    dim_user: DataFrame,
+    dim_cell_site: DataFrame,
+    dim_device_tac: DataFrame,
+    sender_attributes: tuple[str, ...] = (),
 ) -> DataFrame:
     """The full fact from conformed events and the three keyed dimensions."""
-    return resolve_keys(one_row_per_event(events), dim_user, dim_cell_site, dim_device_tac)
+    return resolve_keys(
+        one_row_per_event(events), dim_user, dim_cell_site, dim_device_tac, sender_attributes=sender_attributes
+    )
 
 
-def day_filter(kept: DataFrame) -> Column:
-    """A filter on ``date_key`` matching the days of ``kept`` (a handful per batch).
+def event_days(events: DataFrame) -> list[int | None]:
+    """The ``date_key`` values of the events: a handful per batch.
 
     An event's id embeds its time, so its ``date_key`` never changes: a load
     only ever needs the fact partitions of its own days.
     """
-    days = [r[0] for r in kept.select(date_key("event_timestamp")).distinct().collect()]
-    wanted = [d for d in days if d is not None]
-    cond = F.col("date_key").isin(wanted) if wanted else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col("date_key").isNull()
-    return cond
+    return [r[0] for r in events.select(date_key("event_timestamp")).distinct().collect()]
+
+
+def on_days(days: list[int | None]) -> Column:
+    """A filter on ``date_key``; None stands for events without a time."""
+    on = F.col("date_key").isin([d for d in days if d is not None])
+    return on | F.col("date_key").isNull() if None in days else on

@@ -27,8 +27,7 @@ def positions(
     sizes = numbered.groupBy("_slice", *group_cols).agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
-    # one row per (slice, group): bounded by the number of tasks times groups
-    joined = numbered.join(F.broadcast(offsets), ["_slice", *group_cols])
+    joined = numbered.join(offsets, ["_slice", *group_cols])
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_slice", "_local", "_offset"
     )

@@ -15,7 +15,7 @@ Records passing all checks become silver rows of their topic's table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellflow import schemas
@@ -55,9 +55,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", reason)
 
 
-def quarantine(decoded: DataFrame) -> DataFrame:
-    """Rejected records with their raw text and the first failing reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(*schemas.RECORD_KEY, "value", "reason")
+def quarantine(decoded: DataFrame, *more: Column) -> DataFrame:
+    """Rejected records with their raw text and the first failing reason, then the columns ``more``."""
+    return decoded.where(F.col("reason").isNotNull()).select(*schemas.RECORD_KEY, "value", "reason", *more)
 
 
 def sms_rows(decoded: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

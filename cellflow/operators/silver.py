@@ -1,66 +1,60 @@
 """Silver datasets: partitioned Parquet with a batch partition below the day.
 
-Layout: ``year=/month=/day=/batch_id=``. Writing a batch uses dynamic
-partition overwrite, so rerunning a batch replaces exactly that batch's
-partitions and leaves every other batch untouched. Readers filtering on
-the day read only that day's folders.
+Partitions: ``year``, ``month``, ``day`` and ``batch_id``. Rerunning a batch
+replaces all that the batch wrote before, also days that it no longer has, and
+leaves every other batch untouched. Readers see the old rows or the new ones,
+never a mixture. Readers filtering on the day read only that day's folders.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellflow.storage import LoadedTable
+
 PARTITIONS = ("year", "month", "day", "batch_id")
 
 
-def write_batch(df: DataFrame, path: str, batch_id, time_col: str = "event_timestamp") -> None:
-    """Write rows with a parsed event time as batch ``batch_id`` (an int, or a column name).
+def _table(spark: SparkSession, path: str) -> LoadedTable:
+    return LoadedTable(spark, path, PARTITIONS, replace_by="batch_id")
+
 
-    Only the partitions of the batches written are replaced.
+def write_batch(df: DataFrame, path: str, batch_id, time_col: str = "event_timestamp", batches: list[int] | None = None) -> None:
+    """Write rows with a parsed event time as batch ``batch_id``.
+
+    To write several batches at once, ``batch_id`` is the column that holds
+    each row's batch, and ``batches`` lists all of them, also those without rows.
     """
-    batch = F.col(batch_id).cast("int") if isinstance(batch_id, str) else F.lit(int(batch_id))
+    several = isinstance(batch_id, str)
     out = df.select(
-        *[c for c in df.columns if not (isinstance(batch_id, str) and c == batch_id)],
+        *[c for c in df.columns if not (several and c == batch_id)],
         F.year(time_col).alias("year"),
         F.month(time_col).alias("month"),
         F.dayofmonth(time_col).alias("day"),
-        batch.alias("batch_id"),
-    )
-    # rebalance: one shuffle that groups rows by partition folder (adaptive
-    # execution splits a large day and merges small ones), so each task writes
-    # few folders instead of every task writing a file into every day
-    (
-        out.hint("rebalance", *PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
+        (F.col(batch_id).cast("int") if several else F.lit(int(batch_id))).alias("batch_id"),
     )
+    _table(df.sparkSession, path).write(out, replaces=batches if several else [int(batch_id)])
 
 
-def read(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read(spark: SparkSession, path: str) -> DataFrame:
     """A silver dataset with its partition columns and the derived ``event_date``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    return df.withColumn("event_date", F.make_date("year", "month", "day"))
+    return _table(spark, path).read().withColumn("event_date", F.make_date("year", "month", "day"))
 
 
 def read_day(spark: SparkSession, path: str, day) -> DataFrame:
     """The rows of one event day; the filter prunes to that day's partitions."""
-    import datetime as dt
-
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
-    df = spark.read.parquet(path)
+    df = _table(spark, path).read()
     return df.where((F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day))
 
 
 def read_from_day(spark: SparkSession, path: str, day) -> DataFrame:
     """Rows of every day partition from ``day`` on (pruned on the partition columns)."""
-    df = spark.read.parquet(path)
+    df = _table(spark, path).read()
     if day is None:
         return df
     y, m, d = F.col("year"), F.col("month"), F.col("day")

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow import fs, schemas
+from cellflow.functions import date_key
 from cellflow.operators import dimensions as dims
 from cellflow.operators import fact as fact_ops
 from cellflow.operators import history as hist
 from cellflow.operators.events import conform_events as conform
 from cellflow.operators.events import union_event_times as event_times
-from cellflow.session import run_dir, shared_dir, step, use_utc
+from cellflow.session import run_dir, step, use_utc
 from cellflow.sources.tables import Tables
-from cellflow.storage import VersionedTable
+from cellflow.storage import LoadedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,13 @@ class Gold:
         return conform(self.tables.sms, self.tables.call_data)
 
     def fact(self) -> DataFrame:
-        return fact_ops.build_fact(self.events(), self.dim_user(), self.dim_cell_site(), self.dim_device_tac())
+        return self.fact_with_sender(())
+
+    def fact_with_sender(self, attributes: tuple[str, ...]) -> DataFrame:
+        """The fact with columns of the sender's subscriber row, found in the same lookup as its key."""
+        return fact_ops.build_fact(
+            self.events(), self.dim_user(), self.dim_cell_site(), self.dim_device_tac(), sender_attributes=attributes
+        )
 
 
 def _gold(spark: SparkSession, tables_dir: str) -> Gold:
@@ -60,6 +67,11 @@ def _gold(spark: SparkSession, tables_dir: str) -> Gold:
     return Gold(Tables(spark, tables_dir))
 
 
+def _new_store(spark: SparkSession, tables_dir: str) -> tuple[Gold, GoldStore]:
+    """The source tables, and a new, empty gold layer to write to."""
+    return _gold(spark, tables_dir), GoldStore(spark, run_dir(spark, "gold"))
+
+
 def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SMS and call rows in one event shape with event id, TACs and parsed times."""
     return _gold(spark, tables_dir).events()
@@ -72,8 +84,10 @@ def union_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Time dimension: one row per distinct event second with calendar attributes."""
-    return _gold(spark, tables_dir).dim_date()
+    """Time dimension: one row per distinct event second with calendar attributes, written and read back."""
+    g, store = _new_store(spark, tables_dir)
+    store.append_dates(g.tables.sms, g.tables.call_data)
+    return store.dim_date()
 
 
 def dim_date_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +97,10 @@ def dim_date_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_device_tac(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Handset-model dimension: the TAC lookup with a hashed key."""
-    return _gold(spark, tables_dir).dim_device_tac()
+    """Handset-model dimension: the TAC lookup with a hashed key, written and read back."""
+    g, store = _new_store(spark, tables_dir)
+    store.append_devices(g.tables.device_tac_lookup)
+    return store.dim_device_tac()
 
 
 def _stored_history(spark: SparkSession, spec: hist.HistorySpec, extracts: DataFrame) -> DataFrame:
@@ -106,13 +122,17 @@ def cell_site_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Subscriber dimension from the open history versions."""
-    return _gold(spark, tables_dir).dim_user()
+    """Subscriber dimension from the open history versions, written and read back."""
+    g, store = _new_store(spark, tables_dir)
+    store.dim_user.write(g.dim_user())
+    return store.dim_user.read()
 
 
 def dim_cell_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cell-site dimension from the open history versions."""
-    return _gold(spark, tables_dir).dim_cell_site()
+    """Cell-site dimension from the open history versions, written and read back."""
+    g, store = _new_store(spark, tables_dir)
+    store.dim_cell_site.write(g.dim_cell_site())
+    return store.dim_cell_site.read()
 
 
 def users_as_of(spark: SparkSession, tables_dir: str, t: str = USERS_AS_OF) -> DataFrame:
@@ -153,8 +173,17 @@ def history_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The event fact: one row per event id with seven dimension keys."""
-    return _gold(spark, tables_dir).fact()
+    """The event fact: one row per event id with seven dimension keys.
+
+    The fact is written by day and read back; events that it cannot take are
+    written to the quarantine beside it.
+    """
+    g, store = _new_store(spark, tables_dir)
+    store.dim_user.write(g.dim_user())
+    store.dim_cell_site.write(g.dim_cell_site())
+    store.append_devices(g.tables.device_tac_lookup)
+    store.load_fact(g.events())
+    return store.fact()
 
 
 # --- the scheduled refresh -------------------------------------------------------
@@ -163,46 +192,38 @@ def fact_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 class GoldStore:
     """The gold layer on storage, under one base folder.
 
-    Histories and the replaced dimensions are versioned tables; the time and
-    TAC dimensions are append-only; the fact is append-only and partitioned
-    by ``date_key``. Rows the fact cannot take (no event id, or an id
-    shared with a different kept row) go to ``quarantine``.
+    Every change to a table makes a new version of it, and readers see only
+    complete ones. Histories and the dimensions built from them are written
+    anew; the time and handset dimensions, the fact and its quarantine grow by
+    loads, the last two by day (``date_key``). Rows the fact cannot take (no
+    event id, or an id shared with a different kept row) go to ``quarantine``.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
-        shared_dir(spark)  # fact rewrites checkpoint into the shared folder
         self.users = hist.VersionedHistory(spark, f"{self.base}/users_history", hist.USERS)
         self.sites = hist.VersionedHistory(spark, f"{self.base}/cell_site_history", hist.CELL_SITES)
         self.dim_user = VersionedTable(spark, f"{self.base}/dim_user")
         self.dim_cell_site = VersionedTable(spark, f"{self.base}/dim_cell_site")
-        self.dim_device_tac_path = f"{self.base}/dim_device_tac"
-        self.dim_date_path = f"{self.base}/dim_date"
-        self.fact_path = f"{self.base}/fact_events"
-        self.quarantine_path = f"{self.base}/quarantine"
-
-    def _read_optional(self, path: str) -> DataFrame | None:
-        if not fs.exists(self.spark, f"{path}/_SUCCESS"):
-            return None
-        return self.spark.read.parquet(path)
+        self.devices = LoadedTable(spark, f"{self.base}/dim_device_tac")
+        self.dates = LoadedTable(spark, f"{self.base}/dim_date")
+        self.fact_rows = LoadedTable(spark, f"{self.base}/fact_events", ("date_key",), replace_by="date_key")
+        self.rejected = LoadedTable(spark, f"{self.base}/quarantine", ("date_key",))
 
     def fact(self) -> DataFrame | None:
-        df = self._stored_fact()
+        df = self.fact_rows.read()  # also holds each row's ranking key
         return None if df is None else df.select(*schemas.FACT_COLUMNS)
 
-    def _stored_fact(self) -> DataFrame | None:
-        """The fact as stored: its columns plus each row's ranking key."""
-        return self._read_optional(self.fact_path)
-
     def dim_date(self) -> DataFrame | None:
-        return self._read_optional(self.dim_date_path)
+        return self.dates.read()
 
     def dim_device_tac(self) -> DataFrame | None:
-        return self._read_optional(self.dim_device_tac_path)
+        return self.devices.read()
 
     def quarantine(self) -> DataFrame | None:
-        return self._read_optional(self.quarantine_path)
+        df = self.rejected.read()
+        return None if df is None else df.drop("date_key")
 
     # steps, in the order a refresh runs them
 
@@ -237,110 +258,80 @@ class GoldStore:
 
     def append_devices(self, device_tac_lookup: DataFrame) -> None:
         """Append the handset models not yet in their dimension."""
-        tacs = dims.new_tacs(dims.dim_device_tac(device_tac_lookup), self.dim_device_tac())
-        tacs.write.mode("append").parquet(self.dim_device_tac_path)
+        self.devices.add_missing(dims.new_tacs(dims.dim_device_tac(device_tac_lookup), self.dim_device_tac()))
 
     def append_dates(self, sms: DataFrame, calls: DataFrame) -> None:
         """Append the event seconds not yet in the time dimension."""
         with step(self.spark, "gold: time dimension"):
-            dates = dims.new_dates(dims.dim_date(sms, calls), self.dim_date())
-            dates.write.mode("append").parquet(self.dim_date_path)
+            self.dates.add_missing(dims.new_dates(dims.dim_date(sms, calls), self.dim_date()))
 
     def _dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.dim_user.read(), self.dim_cell_site.read(), self.dim_device_tac()
 
-    def _quarantine(self, rejected: DataFrame) -> None:
-        """Append rejected event rows not quarantined before (NULL-safe on every column)."""
-        known_q = self.quarantine()
-        if known_q is not None:
+    def _quarantine(self, rejected: DataFrame, days: list[int | None]) -> None:
+        """Add rejected event rows of these days, unless quarantined before (NULL-safe on every column)."""
+        rejected = rejected.withColumn("date_key", date_key("event_timestamp"))
+        held = self.rejected.read()
+        if held is not None:
             cols = [*schemas.EVENT_COLUMNS, "reason"]
-            known = known_q.select(*[F.col(c).alias(f"_q_{c}") for c in cols]).distinct()
+            known = held.where(fact_ops.on_days(days)).select(*[F.col(c).alias(f"_q_{c}") for c in cols]).distinct()
             cond = [rejected[c].eqNullSafe(known[f"_q_{c}"]) for c in cols]
             rejected = rejected.join(known, cond, "left_anti")
-        rejected.write.mode("append").parquet(self.quarantine_path)
+        self.rejected.add_missing(rejected)
 
     def load_fact(self, events: DataFrame) -> int:
-        """Load a batch of conformed events into the fact; returns the rows appended.
+        """Load a batch of conformed events into the fact; returns the number of new ids.
 
-        Ids new to the fact are appended. An id already in the fact keeps
+        Ids new to the fact are added. An id already in the fact keeps
         whichever row ranks first (smallest sid, then the other columns): if
         the batch's row ranks first, the days holding the id are rewritten
         with it and the displaced row is quarantined; if it ranks later, the
         batch's row is quarantined. So the fact does not depend on how events
         are split into batches, and replaying a batch changes nothing.
-        Rows without an id are quarantined.
+        Rows without an id are quarantined. New rows and rewritten days make
+        one load: an interrupted one leaves the fact as it was.
         """
-        collision = F.lit("event_id_collision").alias("reason")
+        reason = F.lit("event_id_collision").alias("reason")
+        source, old = F.col(fact_ops.SOURCE), F.col("_old")
         ranked = fact_ops.rank_event_rows(events).persist()
-        both = None
+        batch = None
         try:
             kept = fact_ops.kept_events(ranked).withColumn(fact_ops.SOURCE, fact_ops.rank_key())
+            days = fact_ops.event_days(events)
+            stored = self.fact_rows.read()
             rejected = [fact_ops.missing_ids(events), fact_ops.collisions(ranked)]
-            stored = self._stored_fact()
+            rewritten = []
             if stored is None:
-                with step(self.spark, "fact: quarantine"):
-                    self._quarantine(hist.union_all(rejected))
-                fresh = kept
+                new = kept.withColumn("_new", F.lit(True))
             else:
-                days = fact_ops.day_filter(kept)
-                existing = stored.where(days).select("event_id", F.col(fact_ops.SOURCE).alias("_old"))
-                # ids on both sides; every use of it below happens before any rewrite
-                both = kept.join(existing, "event_id").persist()
-                if both.isEmpty():  # the usual case: every id of the batch is new
-                    with step(self.spark, "fact: quarantine"):
-                        self._quarantine(hist.union_all(rejected))
-                    fresh = kept
-                else:
-                    worse = both.where(F.col(fact_ops.SOURCE) > F.col("_old"))
-                    rejected.append(worse.select(*schemas.EVENT_COLUMNS, collision))
-                    with step(self.spark, "fact: quarantine"):
-                        self._quarantine(hist.union_all(rejected))
-                    better = both.where(F.col(fact_ops.SOURCE) < F.col("_old")).drop("_old")
-                    if not better.isEmpty():
-                        with step(self.spark, "fact: replace better-ranked rows"):
-                            self._replace_rows(stored, better, collision)
-                        stored = self._stored_fact()
-                    known_ids = stored.where(days).select("event_id")
-                    fresh = kept.join(known_ids, "event_id", "left_anti")
+                held = stored.where(fact_ops.on_days(days)).select("event_id", source.alias("_old"))
+                batch = kept.join(held, "event_id", "left").persist()
+                better = batch.where(source < old)
+                displaced = fact_ops.events_from_source(better.select("event_id", old.alias(fact_ops.SOURCE)))
+                rejected += [batch.where(source > old).select(*schemas.EVENT_COLUMNS, reason), displaced.select("*", reason)]
+                rewritten = fact_ops.event_days(better)
+                new = batch.where(old.isNull() | (source < old)).withColumn("_new", old.isNull()).drop("_old")
+            with step(self.spark, "fact: quarantine"):
+                self._quarantine(hist.union_all(rejected), days)
             with step(self.spark, "fact: check new rows"):
-                if fresh.isEmpty():
-                    log.info("fact_events: appended 0 rows")
+                if new.isEmpty() and stored is not None:
+                    log.info("fact_events: no new rows")
                     return 0
-            with step(self.spark, "fact: resolve keys and append"):
-                rows = fact_ops.resolve_keys(fresh, *self._dims(), carry=(fact_ops.SOURCE,))
-                appended = Observation("fact_append")
-                counted = rows.observe(appended, F.count(F.lit(1)).alias("n"))
-                counted.hint("rebalance", "date_key").write.mode("append").partitionBy("date_key").parquet(
-                    self.fact_path
-                )
-            n = int(appended.get["n"])
-            log.info("fact_events: appended %d rows", n)
+            with step(self.spark, "fact: resolve keys and write"):
+                added = Observation("fact_rows")
+                rows = fact_ops.resolve_keys(new, *self._dims(), carry=(fact_ops.SOURCE, "_new"))
+                rows = rows.observe(added, F.count_if("_new").alias("n")).drop("_new")
+                if rewritten:
+                    rest = stored.where(fact_ops.on_days(rewritten)).join(better.select("event_id"), "event_id", "left_anti")
+                    rows = rows.unionByName(rest)
+                self.fact_rows.write(rows, replaces=rewritten)
+            n = int(added.get["n"])
+            log.info("fact_events: added %d ids, rewrote %d days", n, len(rewritten))
             return n
         finally:
             ranked.unpersist()
-            if both is not None:
-                both.unpersist()
-
-    def _replace_rows(self, stored: DataFrame, better: DataFrame, collision) -> None:
-        """Rewrite the fact days holding ids for which ``better`` has a first-ranked row."""
-        days = fact_ops.day_filter(better)
-        day_rows = stored.where(days)
-        displaced = day_rows.join(better.select("event_id"), "event_id", "left_semi")
-        self._quarantine(fact_ops.events_from_source(displaced).select(*schemas.EVENT_COLUMNS, collision))
-        kept_old = day_rows.join(better.select("event_id"), "event_id", "left_anti")
-        new_rows = fact_ops.resolve_keys(better, *self._dims(), carry=(fact_ops.SOURCE,))
-        n_better = better.count()
-        # materialize before overwriting the partitions the plan reads
-        merged = kept_old.select(*stored.columns).unionByName(new_rows.select(*stored.columns)).checkpoint()
-        n_days = merged.select("date_key").distinct().count()
-        (
-            merged.hint("rebalance", "date_key")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date_key")
-            .parquet(self.fact_path)
-        )
-        log.info("fact_events: replaced %d kept rows across %d days", n_better, n_days)
+            if batch is not None:
+                batch.unpersist()
 
     def sizes(self) -> DataFrame:
         names = [
@@ -368,6 +359,10 @@ class StoredGold:
     def fact(self) -> DataFrame:
         return self.store.fact()
 
+    def fact_with_sender(self, attributes: tuple[str, ...]) -> DataFrame:
+        users = self.dim_user().select(F.col("user_id").alias("sender_id"), *attributes)
+        return self.fact().join(users, "sender_id", "left")
+
     def dim_user(self) -> DataFrame:
         return self.store.dim_user.read()
 
@@ -397,8 +392,7 @@ def refresh(store: GoldStore, tables: Tables) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A scheduled gold refresh into a new gold folder, reporting each table's size."""
-    g = _gold(spark, tables_dir)
-    store = GoldStore(spark, run_dir(spark, "gold"))
+    g, store = _new_store(spark, tables_dir)
     return refresh(store, g.tables)
 
 

@@ -20,6 +20,7 @@ from cellflow.operators import silver
 from cellflow.session import run_dir, use_utc
 from cellflow.sources import bronze
 from cellflow.sources.tables import Tables
+from cellflow.storage import LoadedTable
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +39,11 @@ def dedupe_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic records that cannot become silver events, each with its first failing reason."""
+    """Topic records that cannot become silver events, each with its first failing reason, written and read back."""
+    store = SilverStore(spark, run_dir(spark, "silver"))
     messages = _tables(spark, tables_dir).topic_messages
-    return rec.quarantine(rec.decode_records(rec.distinct_records(messages)))
+    store.write_rejected(rec.decode_records(rec.distinct_records(messages)), batch_id=1)
+    return store.quarantine().drop("batch_id")
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,24 +64,24 @@ class SilverStore:
         self.root = root.rstrip("/")
         self.sms_path = f"{self.root}/sms"
         self.calls_path = f"{self.root}/call_data"
-        self.quarantine_path = f"{self.root}/quarantine"
+        self.rejected = LoadedTable(spark, f"{self.root}/quarantine", ("batch_id",), replace_by="batch_id")
+
+    def write(self, decoded: DataFrame, batch_id, batches: list[int] | None = None) -> None:
+        """Write the batch's silver rows and rejected records.
 
-    def write(self, decoded: DataFrame, batch_id) -> None:
-        """Write the batch's silver rows and rejected records (``batch_id``: int or column name)."""
+        ``batch_id`` is the batch, or the column of each record's batch among ``batches``.
+        """
         carry = (batch_id,) if isinstance(batch_id, str) else ()
-        silver.write_batch(rec.sms_rows(decoded, carry), self.sms_path, batch_id)
-        silver.write_batch(rec.call_rows(decoded, carry), self.calls_path, batch_id)
-        batch = F.col(batch_id).cast("int") if carry else F.lit(int(batch_id))
-        rejected = decoded.where(F.col("reason").isNotNull()).select(
-            *schemas.RECORD_KEY, "value", "reason", batch.alias("batch_id")
-        )
-        (
-            rejected.hint("rebalance", "batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.quarantine_path)
-        )
+        silver.write_batch(rec.sms_rows(decoded, carry), self.sms_path, batch_id, batches=batches)
+        silver.write_batch(rec.call_rows(decoded, carry), self.calls_path, batch_id, batches=batches)
+        self.write_rejected(decoded, batch_id, batches)
+
+    def write_rejected(self, decoded: DataFrame, batch_id, batches: list[int] | None = None) -> None:
+        """Write only the batch's rejected records; arguments as for ``write``."""
+        several = isinstance(batch_id, str)
+        batch = F.col(batch_id).cast("int") if several else F.lit(int(batch_id))
+        rejected = rec.quarantine(decoded, batch.alias("batch_id"))
+        self.rejected.write(rejected, replaces=batches if several else [int(batch_id)])
 
     def sms(self) -> DataFrame:
         return silver.read(self.spark, self.sms_path)
@@ -87,7 +90,7 @@ class SilverStore:
         return silver.read(self.spark, self.calls_path)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
+        return self.rejected.read()
 
 
 def clean_records(records: DataFrame, store: SilverStore, batch_id: int) -> DataFrame:
@@ -175,13 +178,13 @@ class BronzeCleaner:
         mapping = self.spark.createDataFrame(
             [(n, int(session_of[n])) for n in good], "file_name string, session_batch int"
         )
-        tagged = records.join(F.broadcast(mapping), "file_name").drop("file_name")
+        tagged = records.join(mapping, "file_name").drop("file_name")
         keyed = tagged.groupBy(*schemas.TOPIC_MESSAGE.fieldNames(), "session_batch").agg(
             F.count(F.lit(1)).alias("copies")
         )
         decoded = rec.decode_records(keyed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.store.write(decoded, "session_batch")
+            self.store.write(decoded, "session_batch", [int(s) for s in todo])
             summary = summarize(decoded)
         finally:
             decoded.unpersist()

@@ -21,7 +21,9 @@ from cellflow.functions import parse_event_time
 from cellflow.operators import silver
 from cellflow.operators.history import union_all
 from cellflow.session import use_utc
+from cellflow.sources import warehouse
 from cellflow.sources.tables import Tables
+from cellflow.storage import LoadedTable
 
 log = logging.getLogger(__name__)
 
@@ -87,8 +89,9 @@ class IncrementalLoader:
     """Appends silver rows newer than the target's mark to a target table.
 
     ``target`` is any table handle with ``mark()`` (latest event time held,
-    or None when empty) and ``append(df)``; silver is read from its
-    partitioned dataset from the mark's day on.
+    or None when empty) and ``append(df)``: ``ParquetTarget`` or
+    ``WarehouseTarget``. Silver is read from its partitioned dataset from the
+    mark's day on.
     """
 
     def __init__(self, spark: SparkSession, silver_path: str, columns: list[str], target):
@@ -121,34 +124,49 @@ class IncrementalLoader:
 
 
 class ParquetTarget:
-    """A warehouse table kept as Parquet files, holding the stored columns plus the parsed time."""
+    """A warehouse table kept as Parquet files. Each append notes the table's new mark, so none is searched for."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.table = LoadedTable(spark, path)
 
     def read(self) -> DataFrame | None:
-        from cellflow import fs
+        return self.table.read()
 
-        if not fs.exists(self.spark, f"{self.path}/_SUCCESS"):
-            return None
-        return self.spark.read.parquet(self.path)
-
-    def mark(self):
-        df = self.read()
-        if df is None:
-            return None
-        return high_water_mark(df).first()["max_event_timestamp"]
+    def mark(self) -> str | None:
+        return self.table.note()
 
     def append(self, df: DataFrame) -> int:
-        """Append rows (stored columns; the time is re-derived); empty input appends nothing."""
-        from pyspark.sql import Observation
-
+        """Append rows (stored columns; the time is parsed from them); empty input appends nothing."""
         if df.isEmpty():
             return 0
-        obs = Observation("append")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(self.path)
-        return int(obs.get["n"])
+        latest = F.max(parse_event_time("timestamp")).cast("string")
+        found = df.agg(F.count(F.lit(1)), latest).first()
+        marks = [m for m in (self.mark(), found[1]) if m is not None]
+        self.table.write(df, note=max(marks, default=None))
+        return found[0]
+
+
+class WarehouseTarget:
+    """A table of a relational warehouse, which must exist and hold the parsed event time as a column."""
+
+    def __init__(
+        self, spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+        time_col: str = "event_timestamp",
+    ):
+        self.spark = spark
+        self.url = url
+        self.table = table
+        self.properties = properties
+        self.time_col = time_col
+
+    def mark(self):
+        return warehouse.latest(self.spark, self.url, self.table, self.time_col, self.properties)
+
+    def append(self, df: DataFrame) -> int:
+        if self.time_col not in df.columns:
+            raise ValueError(f"rows for {self.table} need the column {self.time_col}, which its mark is read from")
+        return warehouse.append(df, self.url, self.table, self.properties)
 
 
 def read_day_partition(spark: SparkSession, silver_path: str, run_date=RUN_DATE, days: int = DAY_BACK) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellflow import schemas
 from cellflow.functions.codec import encode
 from cellflow.operators.ordinal import positions
-from cellflow.session import use_utc
+from cellflow.session import run_dir, use_utc
 from cellflow.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -99,14 +99,16 @@ def publish(records: DataFrame, options: dict[str, str] | None = None, path: str
 
 
 def publish_events_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flat SMS and call rows as nested JSON records routed to their topics."""
+    """Flat SMS and call rows as nested JSON records, written to a folder for each topic and read back."""
     use_utc(spark)
     t = Tables(spark, tables_dir)
     records, dropped = topic_records(t.sms, t.call_data)
     n_dropped = dropped.count()
     if n_dropped:
         log.warning("publish: dropped %d rows with an unknown event type", n_dropped)
-    return records
+    path = run_dir(spark, "published")
+    publish(records, path=path)
+    return spark.read.schema("value string, topic string").json(path).select("topic", "value")
 
 
 def fill_defaults(

@@ -71,7 +71,7 @@ def report_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def users_report(g) -> DataFrame:
-    rows = _attribute(g.fact(), "sender_id", g.dim_user(), "user_id", {"city": "city", "sex": "sex"})
+    rows = g.fact_with_sender(("city", "sex"))
     return rows.groupBy("city", "sex", "plan_sender").agg(
         F.count_distinct("sender_id").alias("n_active_senders"),
         F.count(F.lit(1)).alias("n_events"),
@@ -139,8 +139,7 @@ def revenue_by_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
         conform_calls(g.tables.call_data, (F.col("device_caller").alias("sender_imei"),))
     )
     kept = fact_ops.one_row_per_event(events, carry=("sender_imei",))
-    # the lookup has a fixed, small size
-    names = F.broadcast(manufacturer_names(g.tables.device_tac_lookup))
+    names = manufacturer_names(g.tables.device_tac_lookup)
     rows = kept.join(names.withColumnRenamed("tac_code", "sender_tac"), "sender_tac", "left")
     return rows.groupBy(F.coalesce("manufacturer", F.lit("UNKNOWN")).alias("manufacturer"), "event_type").agg(
         F.count(F.lit(1)).alias("n_events"),

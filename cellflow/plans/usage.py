@@ -122,7 +122,7 @@ def approx_distinct_handsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     imeis = t.sms.select(F.col("imei_sender").alias("imei")).unionByName(
         t.call_data.select(F.col("device_caller").alias("imei"))
     ).where(F.col("imei").isNotNull())
-    names = F.broadcast(manufacturer_names(t.device_tac_lookup))
+    names = manufacturer_names(t.device_tac_lookup)
     rows = imeis.withColumn("tac_code", F.substring("imei", 1, 8)).join(names, "tac_code", "left")
     return rows.groupBy(F.coalesce("manufacturer", F.lit("UNKNOWN")).alias("manufacturer")).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -388,7 +388,7 @@ def plan_mismatch_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.users_extracts.where(F.col("phone_number").isNotNull())
         .groupBy("phone_number", "extracted_at")
         .agg(F.min("plan_type").alias("subscriber_plan"))
-        .join(F.broadcast(dump_validity(t.users_extracts)), "extracted_at")
+        .join(dump_validity(t.users_extracts), "extracted_at")
     )
     sms = t.sms.distinct().select(F.col("sender").alias("number"), "event_type",
                                   F.col("sender_plan_type").alias("event_plan"), "timestamp")

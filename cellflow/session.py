@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,13 +22,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
     It is taken from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only when neither is set, as in a local test session, a
-    fresh folder is made and registered as the checkpoint directory.
+    directory). When neither is set, a folder in the warehouse directory is
+    used, which the executors share as well.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="cellflow-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_cellflow"
         spark.conf.set(CHECKPOINT_DIR_KEY, path)
     if not sc.getCheckpointDir():
         # DataFrame.checkpoint() writes under the context's directory

@@ -70,8 +70,7 @@ def _session_target(spark: SparkSession, bronze_dir: str, folder: str) -> str:
 
 def write_manifest(spark: SparkSession, bronze_dir: str, session: str, names: list[str]) -> None:
     """The session's manifest: a CSV with header and one column, ``file_name``."""
-    existing = [n for n in names if fs.exists(spark, f"{bronze_dir}/{n}")]
-    df = spark.createDataFrame([(n,) for n in existing], "file_name string")
+    df = spark.createDataFrame([(n,) for n in names], "file_name string")
     name = _session_target(spark, f"{bronze_dir}/{MANIFEST}", f"session={session}")
     path = f"{bronze_dir}/{MANIFEST}/{name}"
     if not fs.exists(spark, f"{path}/_SUCCESS"):
@@ -111,10 +110,17 @@ def resolve(spark: SparkSession, bronze_dir: str, names: list[str]) -> tuple[lis
     """
     good, skipped = [], []
     prefixes = tuple(schemas.TOPIC_FILE_PREFIX.values())
+    # one listing for each session folder, not one call for each file
+    known = [n for n in names if n.startswith(prefixes)]
+    present = {
+        f"{folder}/{name}"
+        for folder in {n.rpartition("/")[0] for n in known}
+        for name in fs.list_files(spark, f"{bronze_dir}/{folder}")
+    }
     for name in names:
         if not name.startswith(prefixes):
             skipped.append((name, "unknown_prefix"))
-        elif not fs.exists(spark, f"{bronze_dir}/{name}"):
+        elif name not in present:
             skipped.append((name, "missing"))
         else:
             good.append(name)

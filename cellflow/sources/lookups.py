@@ -35,5 +35,5 @@ def read_json_array(spark: SparkSession, paths: str | list[str], schema: T.Struc
     )
     bad_files = raw.where(F.col(CORRUPT).isNotNull()).select("file_name").distinct()
     quarantine = bad_files.select("file_name", F.lit("unreadable_json").alias("reason"))
-    rows = raw.join(F.broadcast(bad_files), "file_name", "left_anti").select(*schema.fieldNames())
+    rows = raw.join(bad_files, "file_name", "left_anti").select(*schema.fieldNames())
     return rows, quarantine

@@ -7,11 +7,19 @@ part ``data``; a history also stores the extract times it has applied). A
 version is complete once Spark's commit wrote the ``_SUCCESS`` marker of
 every part; an interrupted write leaves an incomplete version that readers
 skip and the next write never reuses. One writer per table is assumed.
+
+Tables too large to rewrite at every change grow by loads instead
+(``LoadedTable``), with the same promise to readers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellflow import fs
 
@@ -73,6 +81,82 @@ class VersionedTable:
         return nxt
 
 
+class LoadedTable:
+    """A Parquet table that grows by loads, each of which may also replace some groups of rows.
+
+    The rows of a load go to ``rows/load=<n>/``, with the partition columns
+    below. The load takes effect when ``versions/<n>.json`` appears, which
+    holds all that a reader must know: the schema, the loads that failed, and
+    for each replaced group the load from which its rows count. So readers see
+    a load whole or not at all, earlier versions stay readable, and no file is
+    ever changed. Groups are the values of ``replace_by``, a partition column:
+    readers skip the folders of replaced rows without opening them. One writer
+    per table is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, partition_by: tuple[str, ...] = (), replace_by: str | None = None):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.partition_by = tuple(partition_by)
+        self.replace_by = replace_by
+
+    def latest(self) -> int | None:
+        names = fs.list_files(self.spark, f"{self.base}/versions")
+        return max((int(n.removesuffix(".json")) for n in names), default=None)
+
+    def _state(self, version: int) -> dict:
+        return json.loads(fs.read_text(self.spark, f"{self.base}/versions/{version}.json"))
+
+    def note(self) -> str | None:
+        """What the writer of the latest load noted about the table."""
+        version = self.latest()
+        return None if version is None else self._state(version)["note"]
+
+    def _group(self) -> Column:
+        return F.coalesce(F.col(self.replace_by).cast("string"), F.lit(""))
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table after its latest load, or after load ``version``; None before the first."""
+        version = version or self.latest()
+        if version is None:
+            return None
+        state = self._state(version)
+        schema = T.StructType.fromJson(state["schema"])
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.LongType())])).parquet(
+            f"{self.base}/rows"
+        )
+        rows = rows.where(F.col("load") <= version)
+        if state["failed"]:
+            rows = rows.where(~F.col("load").isin(state["failed"]))
+        if state["since"]:
+            since = F.from_json(F.lit(json.dumps(state["since"])), "map<string,bigint>")
+            rows = rows.where(F.col("load") >= F.coalesce(F.try_element_at(since, self._group()), F.lit(0)))
+        return rows.select(*schema.fieldNames())
+
+    def write(self, df: DataFrame, replaces: Iterable = (), note: str | None = None) -> int:
+        """Add the rows of ``df`` as one load, in place of all earlier rows of the groups ``replaces``."""
+        before = self.latest()
+        state = {"failed": [], "since": {}} if before is None else self._state(before)
+        begun = [int(n.removeprefix("load=")) for n in fs.list_children(self.spark, f"{self.base}/rows") if n.startswith("load=")]
+        load = max([*begun, before or 0]) + 1
+        groups = ["" if g is None else str(g) for g in replaces]
+        if before is not None and groups:  # only groups that have rows need an entry
+            held = self.read(before).select(self._group().alias("g")).where(F.col("g").isin(groups)).distinct()
+            state["since"].update({r.g: load for r in held.collect()})
+        # one shuffle that groups rows by folder, so that each task writes few files
+        out = df.hint("rebalance", *self.partition_by) if self.partition_by else df
+        out.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.base}/rows/load={load}")
+        state["failed"] += range((before or 0) + 1, load)
+        state |= {"schema": json.loads(df.schema.json()), "note": note}
+        fs.publish_text(self.spark, f"{self.base}/versions/{load}.json", json.dumps(state))
+        return load
+
+    def add_missing(self, df: DataFrame) -> None:
+        """Add rows found to be missing; without any, an existing table stays at its version."""
+        if self.latest() is None or not df.isEmpty():
+            self.write(df)
+
+
 def write_compact(
     df: DataFrame,
     path: str,

@@ -59,7 +59,7 @@ def test_appends_are_idempotent_and_null_ids_never_block(spark, scratch):
     users, sites, tacs = dims(spark)
     store.dim_user.write(users)
     store.dim_cell_site.write(sites)
-    tacs.write.parquet(store.dim_device_tac_path)
+    store.devices.write(tacs)
     day2 = dt.datetime(2024, 3, 2, 9)
     batch1 = frame(spark, [event("a", "SM1"), event(None, "SM9")])
     batch2 = frame(spark, [event("a", "SM0"), event("c", "SM5", ts=day2), event(None, "SM8")])
@@ -77,7 +77,7 @@ def test_split_batches_give_the_one_batch_fact(spark, scratch):
     users, sites, tacs = dims(spark)
     store.dim_user.write(users)
     store.dim_cell_site.write(sites)
-    tacs.write.parquet(store.dim_device_tac_path)
+    store.devices.write(tacs)
     day2 = dt.datetime(2024, 3, 2, 9)
     batches = [
         [event("a", "SM5", sender="013"), event("b", "SM2"), event("d", "SM1", sender="014", ts=day2)],

@@ -10,13 +10,15 @@ import json
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellflow import schemas
 from cellflow.operators import silver
 from cellflow.operators.ordinal import positions
 from cellflow.plans import loads
-from cellflow.sources import bronze, lookups
+from cellflow.sources import bronze, lookups, warehouse
+from cellflow.storage import LoadedTable
 
 
 def sms_rows(spark, stamps):
@@ -34,6 +36,35 @@ def test_rerunning_a_batch_replaces_only_its_partitions(spark, scratch):
     assert got == [("SM0", 1, "2024-03-01"), ("SM0", 2, "2024-03-02"), ("SM1", 1, "2024-03-01")]
 
 
+def test_rerunning_a_batch_removes_days_it_no_longer_has(spark, scratch):
+    path = f"{scratch}/silver"
+    for stamps in (["01-03-2024 10:00:00", "02-03-2024 10:00:00"], ["02-03-2024 11:00:00"]):
+        df = sms_rows(spark, stamps)
+        silver.write_batch(df.withColumn("event_timestamp", loads.parse_event_time("timestamp")), path, 1)
+    assert [r.timestamp for r in silver.read(spark, path).collect()] == ["02-03-2024 11:00:00"]
+
+
+def test_failed_load_leaves_the_table_as_it_was(spark, scratch):
+    table = LoadedTable(spark, f"{scratch}/table", ("day",), replace_by="day")
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "day int, v string")
+
+    def values(version=None):
+        return sorted(r.v for r in table.read(version).collect())
+
+    assert table.read() is None
+    first = table.write(rows)
+    broken = rows.withColumn("v", F.when(F.col("day") == 2, F.raise_error(F.lit("made-up failure"))).otherwise("x"))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.write(broken, replaces=[1, 2, None])
+    assert values() == ["a", "b", "c"]
+    table.write(rows.where("day = 1").withColumn("v", F.lit("new")), replaces=[1, None, 7])
+    assert values() == ["b", "new"]
+    assert values(first) == ["a", "b", "c"]  # earlier versions stay readable
+    table.write(rows.where("false"), replaces=[1, 2])
+    assert values() == []
+    assert table.read().columns == ["day", "v"]
+
+
 def test_incremental_loader_is_strict_and_loads_all_without_mark(spark, scratch):
     stamps = ["01-03-2024 10:00:00", "01-03-2024 10:00:01", "01-03-2024 10:00:02", None, "bad", "02-03-2024 00:00:00"]
     df = sms_rows(spark, stamps).withColumn("event_timestamp", loads.parse_event_time("timestamp"))
@@ -42,12 +73,40 @@ def test_incremental_loader_is_strict_and_loads_all_without_mark(spark, scratch)
     first = loads.IncrementalLoader(spark, f"{scratch}/silver", schemas.SMS_COLUMNS, empty).run()
     assert first.n_appended == 4 and first.n_rejected == 0
     target = loads.ParquetTarget(spark, f"{scratch}/target")
-    sms_rows(spark, stamps[:2]).write.parquet(target.path)  # mark is 10:00:01
+    target.append(sms_rows(spark, stamps[:2]))  # mark is 10:00:01
     result = loads.IncrementalLoader(spark, f"{scratch}/silver", schemas.SMS_COLUMNS, target).run()
     assert sorted(r.sid for r in result.appended.collect()) == ["SM2", "SM5"]
     assert result.n_rejected == 2  # the rows at and before the mark
 
 
+def test_incremental_loads_into_a_warehouse(spark, scratch):
+    # a database that lives in this process only
+    url = f"jdbc:derby:memory:loads_{os.path.basename(scratch).replace('-', '_')};create=true"
+    derby = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    columns = [*schemas.SMS_COLUMNS, "event_timestamp"]
+
+    def write(stamps, batch):
+        df = sms_rows(spark, stamps).withColumn("event_timestamp", loads.parse_event_time("timestamp"))
+        silver.write_batch(df, f"{scratch}/silver", batch)
+        return df
+
+    first = write(["01-03-2024 10:00:00", "02-03-2024 10:00:00", None], 1)
+    first.where("false").write.format("jdbc").options(url=url, dbtable="SMS", **derby).save()
+    target = loads.WarehouseTarget(spark, url, "SMS", derby)
+    assert target.mark() is None
+    loader = loads.IncrementalLoader(spark, f"{scratch}/silver", columns, target)
+    assert loader.run().n_appended == 2
+    assert target.mark() == dt.datetime(2024, 3, 2, 10)
+    assert loader.run().n_appended == 0  # nothing is newer than the mark
+    write(["01-03-2024 12:00:00", "03-03-2024 10:00:00"], 2)
+    assert loader.run().n_appended == 1  # the late row stays behind
+    back = warehouse.read_table(spark, url, "SMS", derby, split_by="amount", parts=3)
+    days = sorted(r.event_timestamp.day for r in back.collect())
+    assert days == [1, 2, 3]
+    with pytest.raises(ValueError, match="event_timestamp"):
+        target.append(sms_rows(spark, ["04-03-2024 10:00:00"]))
+
+
 def test_manifest_skips_missing_and_unknown_files(spark, scratch):
     root = f"{scratch}/bronze"
     recs = spark.createDataFrame(
