@@ -4,7 +4,7 @@ Each micro-batch, in order:
 
 1. lands its records as a bronze session (skipped if already complete);
 2. writes its silver SMS and call rows and its quarantine as silver batch
-   ``batch_id`` (dynamic partition overwrite: a replay replaces them);
+   ``batch_id`` (a replay replaces them);
 3. keeps the dimensions current: histories are advanced with extracts not
    yet applied, and the keyed dimensions are rebuilt unless they were
    completed from the present histories; new handset models and the batch's
