@@ -123,7 +123,7 @@ def _shingle_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, frequencies: np.ndarray, threshold: float) -> DataFrame:
-    """Rows (shingle, part, set_id, n, place) of the rarest shingles of each set.
+    """Rows (shingle, part, parts, set_id, n, place) of the rarest shingles of each set.
 
     The shingles that very many documents have are dealt out over several parts.
     """
@@ -150,14 +150,15 @@ def _prefixes(texts: DataFrame, frequencies: np.ndarray, threshold: float) -> Da
                     [
                         pa.array(kept.view(np.int64)),
                         pa.array(part),
+                        pa.array(parts.astype(np.int32)),
                         pa.array(ids),
                         pa.array(n[owner].astype(np.int32)),
                         pa.array((at - bounds[:-1][owner]).astype(np.int32)),
                     ],
-                    names=["shingle", "part", "set_id", "n", "place"],
+                    names=["shingle", "part", "parts", "set_id", "n", "place"],
                 )
 
-    return texts.mapInArrow(emit, "shingle bigint, part int, set_id bigint, n int, place int")
+    return texts.mapInArrow(emit, "shingle bigint, part int, parts int, set_id bigint, n int, place int")
 
 
 def _least_overlap(n: Column, m: Column, threshold: float) -> Column:
@@ -243,8 +244,9 @@ def similar_sets(documents: DataFrame, threshold: float = THRESHOLD) -> tuple[Da
     # three orders give three pivots, the same ones for shingles that the same documents share
     order = F.xxhash64("set_id", F.pmod("shingle", F.lit(3)))
     pivot = F.min(F.struct(order.alias("order"), "set_id", "n", "place")).over(group)
+    # a set alone in its part may still share the shingle with sets in the other parts
     shared = stored(
-        prefixes.withColumns({"pivot": pivot, "size": F.count("*").over(group)}).where("size > 1 or part > 0").drop("size"),
+        prefixes.withColumns({"pivot": pivot, "size": F.count("*").over(group)}).where("size > 1 or parts > 1").drop("size", "parts"),
         "shared-shingles",
     )
     match = _may_match(F.col("n"), F.col("place"), F.col("pivot.n"), F.col("pivot.place"), threshold)

@@ -174,6 +174,14 @@ def test_near_duplicate_groups(rows, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_of_very_frequent_texts_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "GROUP_ROWS", 2)  # a few copies are dealt out like very many
+    texts = [" ".join(f"w{k}x{i}" for i in range(60)) for k in range(12)]
+    copies = [(100 * k + i, text + (" end" if i == 5 else "")) for k, text in enumerate(texts) for i in range(6)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(copies, "doc_id int, text string")).collect()
+    assert {r.id: r.component_id for r in found} == {i: i // 100 * 100 for i, _ in copies}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(links.union(spark.createDataFrame([(100, 101)], "a bigint, b bigint"))).collect()
