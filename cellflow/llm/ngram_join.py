@@ -271,10 +271,11 @@ def similar_sets(documents: DataFrame, threshold: float = THRESHOLD) -> tuple[Da
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """Rows (id, digest, n_shingles, component_id), one for each document.
+    """Rows (id, digest, n_shingles, component_id, component), one for each document.
 
     ``component_id`` is the smallest id that links lead to, the document's own
     included; NULL ids take part but name no component that has another id.
+    Unrelated documents may share an id, so ``component`` tells components apart.
     NULL, empty and blank texts have no shingles and are linked with nothing.
     Repeated rows give repeated results.
     """
@@ -282,24 +283,26 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     groups = members.where("n > 0").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     groups = groups.groupBy("set_id", F.coalesce("root", "set_id").alias("root")).agg(F.min("id").alias("low"))
     lowest = groups.groupBy("root").agg(F.min("low").alias("component_id"))
-    named = groups.join(lowest, "root").select("set_id", "component_id")
+    named = groups.join(lowest, "root").select("set_id", "component_id", F.col("root").alias("component"))
     return members.join(named, "set_id", "left").select(
         "id",
         "digest",
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
+        "component",
     )
 
 
 def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id, with its own columns.
 
-    Of rows with that id, one stays. Documents without shingles all stay.
+    Of a group's rows with that id, one stays; a NULL id counts only if the group has no other.
+    Documents without shingles all stay.
     """
     digest, n = fresh_name(documents, "text_hash"), fresh_name(documents, "row_number")
     found = near_duplicates(documents, id_col, text_col)
     kept = found.where((F.col("n_shingles") > 0) & F.col("id").eqNullSafe(F.col("component_id")))
-    kept = kept.groupBy(F.col("id").alias("kept_id")).agg(F.min("digest").alias("kept_digest"))
+    kept = kept.groupBy("component", F.col("id").alias("kept_id")).agg(F.min("digest").alias("kept_digest"))
     marked = documents.withColumn(digest, F.xxhash64(F.col(id_col), F.col(text_col)))
     full = F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     same = F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.col(digest) == F.col("kept_digest"))

@@ -182,6 +182,13 @@ def test_near_copies_of_very_frequent_texts_are_linked(spark, monkeypatch):
     assert {r.id: r.component_id for r in found} == {i: i // 100 * 100 for i, _ in copies}
 
 
+def test_one_of_each_group_stays_without_unique_ids(spark):
+    texts = [" ".join(f"w{k}x{i}" for i in range(30)) for k in range(5)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[4]), (8, texts[4])]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {*rows[1:5], rows[6]} and len(kept) == 5
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(links.union(spark.createDataFrame([(100, 101)], "a bigint, b bigint"))).collect()
