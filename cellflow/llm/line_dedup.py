@@ -1,10 +1,9 @@
-"""Removal of repeated passages by content-defined chunks of lines.
+"""Removal of repeated passages of whole lines.
 
-A text is cut into chunks of whole lines. A rolling hash over the hashes of
-neighbouring lines decides where, so a passage is cut alike wherever it stands
-and whatever precedes it. Chunks of several lines that occur more than once in
-the corpus are compared byte by byte; their first occurrence stays, and the
-later ones are removed.
+Every two neighbouring lines of a text are a chunk, and so is each line of many
+words by itself. Chunks overlap, so a passage holds the same chunks wherever it
+stands and whatever surrounds it. Chunks that occur more than once in the corpus
+are compared byte by byte; the lines of all but the first occurrence are removed.
 
 Only DataFrame functions are used. Hashes alone are shuffled to find the
 repeated chunks, and only those chunks' texts are then compared.
@@ -17,71 +16,75 @@ from pyspark.sql import functions as F
 
 from cellflow.llm.frames import fresh_name, stored
 
-#: lines under the rolling hash, and the mean number of lines in a chunk
-ROLLING_LINES = 2
-MEAN_LINES = 3
+#: a line of more words is a passage by itself
+SHORT_LINE_WORDS = 50
 
 
-def _chunks(lines: Column, hashes: Column, rolling: int, mean: int) -> Column:
-    """Array of chunks, each an array of lines."""
-
-    def ends_chunk(i: Column) -> Column:
-        window = [F.coalesce(F.get(hashes, i - k), F.lit(0)) for k in range(rolling)]
-        return (F.pmod(F.xxhash64(*window), F.lit(mean)) == 0) | (i == F.size(lines) - 1)
-
-    ends = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), ends_chunk)
-    return F.transform(
-        F.arrays_zip(F.concat(F.array(F.lit(-1)), ends).alias("before"), F.concat(ends, F.array(F.lit(-1))).alias("end")),
-        lambda c: F.slice(lines, c["before"] + 2, F.greatest(c["end"] - c["before"], F.lit(0))),
+def _chunk_hashes(lines: Column, short_line_words: int) -> Column:
+    """For each line, the hash of it and the next one, and its own if it is long; NULL where there is no such chunk."""
+    long = rf"^\s*+(?:\S++\s++){{{short_line_words}}}\S"
+    marks = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), x.rlike(long).alias("long")))
+    return F.zip_with(
+        marks,
+        F.slice(F.transform(lines, lambda x: F.xxhash64(x)), 2, F.greatest(F.size(lines), F.lit(0))),
+        lambda x, after: F.struct(
+            F.when(after.isNotNull(), F.xxhash64(x["hash"], after)).alias("pair"), F.when(x["long"], x["hash"]).alias("single")
+        ),
     )
 
 
 def remove_repeated_chunks(
-    documents: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    rolling_lines: int = ROLLING_LINES,
-    mean_lines: int = MEAN_LINES,
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", short_line_words: int = SHORT_LINE_WORDS
 ) -> DataFrame:
-    """Documents without later copies of multi-line chunks, and a column ``removed_lines`` (numbered if taken).
+    """Documents without later copies of passages, and a column ``removed_lines`` (numbered if taken).
 
-    The occurrence with the smallest (id, text hash, place) stays; NULL ids
-    come first. Rows that agree in id and text count as one document and get the
-    same result. NULL and empty texts, and texts of one line, stay as they are.
+    A passage is a run of two lines or more, or one line of more than ``short_line_words`` words.
+    The occurrence with the smallest (id, text hash, place) comes first; NULL ids
+    precede others. The first occurrence of a line is never removed. Rows that agree
+    in id and text count as one document and get the same result. NULL and empty
+    texts stay as they are.
     """
     out = fresh_name(documents, "removed_lines")
-    lines, chunks, digest, gone = (fresh_name(documents, n) for n in ("line_list", "chunk_list", "text_hash", "gone"))
-    hashes = fresh_name(documents, "line_hashes")
-    cut = documents.withColumns({lines: F.split(F.col(text_col), "\n", -1), digest: F.xxhash64(F.col(text_col))})
-    cut = cut.withColumn(hashes, F.transform(lines, lambda x: F.xxhash64(x)))
-    cut = cut.withColumn(chunks, _chunks(F.col(lines), F.col(hashes), rolling_lines, mean_lines)).drop(lines, hashes)
-
-    # the outer form: a filter on the chunks themselves would repeat the cutting for every line
-    places = (
-        cut.select(F.col(id_col).alias("id"), F.col(digest).alias("digest"), F.posexplode_outer(chunks).alias("place", "chunk"))
-        .where(F.size("chunk") > 1)
-        .select("id", "digest", "place", F.array_join("chunk", "\n").alias("chunk"), F.size("chunk").alias("n"))
-        .withColumn("hash", F.xxhash64("chunk"))
-    )
+    lines, digest, gone = (fresh_name(documents, n) for n in ("line_list", "text_hash", "gone"))
+    marked = documents.withColumn(digest, F.xxhash64(F.col(text_col)))
+    texts = marked.select(F.col(id_col).alias("id"), F.col(digest).alias("digest"), F.split(F.col(text_col), "\n", -1).alias("lines"))
+
+    # the outer form: a filter on the chunks themselves would hash the lines once more
+    hashed = texts.select("id", "digest", F.posexplode_outer(_chunk_hashes(F.col("lines"), short_line_words)).alias("place", "chunk"))
+    sizes = F.array(*(F.struct(F.lit(n).alias("n"), F.col(f"chunk.{c}").alias("hash")) for n, c in ((2, "pair"), (1, "single"))))
+    places = stored(hashed.select("id", "digest", "place", F.inline(sizes)).where("hash is not null"), "chunk-places")
     repeated = places.groupBy("hash").agg(F.count("*").alias("copies")).where("copies > 1").select("hash")
-    candidates = stored(places.join(repeated, "hash"), "repeated-chunks")
+    chosen = places.join(repeated, "hash").groupBy(F.col("id").alias("chosen_id"), F.col("digest").alias("chosen_digest"))
+    chosen = chosen.agg(F.collect_set(F.struct("place", "n", "hash")).alias("chosen"))
+
+    def with_text(c: Column) -> Column:
+        after = F.when(c["n"] == 2, F.get("lines", c["place"] + 1))
+        return F.struct(c["place"].alias("place"), c["n"].alias("n"), c["hash"].alias("hash"), F.concat_ws("\n", F.get("lines", c["place"]), after).alias("chunk"))
+
+    same = F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("digest") == F.col("chosen_digest"))
+    found = marked.select(F.col(id_col).alias("id"), F.col(digest).alias("digest"), F.col(text_col).alias("text")).join(chosen, same)
+    found = found.withColumn("lines", F.split("text", "\n", -1)).select("id", "digest", F.transform("chosen", with_text).alias("chosen"))
+    candidates = stored(found.select("id", "digest", F.explode_outer("chosen").alias("c")).select("id", "digest", "c.*"), "repeated-chunks")
+
     where = F.struct("id", "digest", "place")
     first = candidates.groupBy("hash", "chunk").agg(F.min(where).alias("first"))
     later = candidates.join(first, ["hash", "chunk"]).where(~where.eqNullSafe(F.col("first")))
+    # of equal lines in a row, the second also belongs to the first occurrence
+    overlaps = (F.col("n") == 2) & where.eqNullSafe(F.struct("first.id", "first.digest", (F.col("first.place") + 1).alias("place")))
     removals = (
-        later.select("id", "digest", "place")
+        later.select("id", "digest", F.explode(F.sequence(F.col("place") + overlaps.cast("int"), F.col("place") + F.col("n") - 1)).alias("line"))
         .groupBy(F.col("id").alias("removal_id"), F.col("digest").alias("removal_digest"))
-        .agg(F.collect_set("place").alias(gone))
+        .agg(F.collect_set("line").alias(gone))
     )
-    joined = cut.join(
+    joined = marked.join(
         removals, F.col(id_col).eqNullSafe(F.col("removal_id")) & (F.col(digest) == F.col("removal_digest")), "left"
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), F.col(gone))
-    text = F.array_join(F.flatten(F.transform(kept, lambda i: F.get(chunks, i))), "\n")
-    n_gone = F.aggregate(gone, F.lit(0).cast("bigint"), lambda n, i: n + F.size(F.get(chunks, i)))
     changed = F.col(gone).isNotNull()
+    joined = joined.withColumn(lines, F.when(changed, F.split(F.col(text_col), "\n", -1)))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     return joined.withColumns(
-        {text_col: F.when(changed, text).otherwise(F.col(text_col)), out: F.when(changed, n_gone).otherwise(0)}
+        {text_col: F.when(changed, text).otherwise(F.col(text_col)), out: F.when(changed, F.size(gone)).otherwise(0).cast("bigint")}
     ).select(*documents.columns, out)
 
 

@@ -23,7 +23,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of several lines that an earlier document has."""
+    """Documents without passages, of several lines or one long line, that an earlier document has."""
     return line_dedup.drop_repeated_passages(docs)
 
 

@@ -160,6 +160,23 @@ def test_repeated_chunks_leave_once(spark, rows, empty):
     assert line_dedup.drop_repeated_passages(empty).count() == 0
 
 
+def test_short_repeated_passages_leave_whatever_surrounds_them(spark):
+    texts, expected = [], {}
+    for n in range(1, 7):
+        for k in range(5):
+            words = " ".join(f"w{i}" for i in range(51 if n == 1 else 3))
+            passage = "\n".join(f"{n} {k} {i} {words}" for i in range(n))
+            for copy in range(2):
+                own = [f"{side} of {n} {k} {copy}" for side in ("start", "end")]
+                doc_id = 100 * n + 10 * k + copy
+                texts.append((doc_id, f"{own[0]}\n{passage}\n{own[1]}"))
+                expected[doc_id] = ("\n".join(own), n) if copy else (texts[-1][1], 0)
+    texts += [(1000, "same\nsame\nsame\nsame"), (1001, "same\nother"), (1002, "short"), (1003, "short")]
+    expected |= {1000: ("same\nsame", 2), 1001: ("same\nother", 0), 1002: ("short", 0), 1003: ("short", 0)}
+    found = line_dedup.remove_repeated_chunks(spark.createDataFrame(texts, "doc_id int, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == expected
+
+
 def test_near_duplicate_groups(rows, empty):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
