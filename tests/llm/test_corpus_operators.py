@@ -255,6 +255,24 @@ def test_quotes_link_replies(spark):
     }
 
 
+def test_quotes_of_repeated_messages_link_to_the_latest(spark):
+    # an invented thread in which short messages are repeated
+    thread = [
+        (1, "Shall we meet?\nThanks."),
+        (2, "Thanks."),
+        (3, "Yes.\nThanks."),
+        (4, "Yes."),
+        (5, "Thanks."),
+        (6, "> Thanks.\nSure."),
+        (7, "> Yes.\n> Thanks.\nFine."),
+        (8, "> Shall we meet?\n> Thanks.\nWhere?"),
+        (9, "> Shall we meet?\n> Sure.\nBoth."),
+    ]
+    rows = spark.createDataFrame([("t", *m) for m in thread], "conv_id string, turn int, text string")
+    found = {r.turn: r.reply_to for r in quoted_replies.link_replies(rows).collect()}
+    assert found == {1: None, 2: None, 3: None, 4: None, 5: None, 6: 5, 7: 3, 8: 1, 9: 6}
+
+
 def test_archives_of_both_versions(spark, scratch):
     # made-up captures; the same long payload three times, the earliest in the second file
     page = b"HTTP/1.1 200 OK\r\n\r\n" + b"payload " * 20
