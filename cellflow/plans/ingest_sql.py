@@ -128,6 +128,19 @@ SELECT window_start, topic, count(*) AS n_events,
 FROM w WHERE kt <= window_start + INTERVAL 11 MINUTE GROUP BY ALL
 """
 
+STREAM_LATE_RECORDS_SQL = f"""
+WITH {CLASSIFIED_CTE},
+v AS (SELECT topic, CAST(kafka_ts AS TIMESTAMP) AS kt, {EVENT_TIME.format(c=_s('$.timestamp'))} AS et,
+             {_d('$.billing_info.amount')} AS amount
+      FROM c WHERE reason IS NULL),
+w AS (SELECT *, kt - (date_trunc('minute', et) + INTERVAL 1 MINUTE) AS delay FROM v)
+SELECT topic, CAST(et AS DATE) AS event_date,
+       CASE WHEN delay <= INTERVAL 30 MINUTE THEN '10m-30m' WHEN delay <= INTERVAL 1 HOUR THEN '30m-1h'
+            WHEN delay <= INTERVAL 2 HOUR THEN '1h-2h' WHEN delay <= INTERVAL 24 HOUR THEN '2h-1d' ELSE '>1d' END AS lateness,
+       count(*) AS n_records, coalesce(CAST(sum(CAST(amount AS DECIMAL(28,12))) AS DOUBLE), 0.0) AS revenue
+FROM w WHERE delay > INTERVAL 10 MINUTE GROUP BY ALL
+"""
+
 
 def _stream_refresh_gold() -> str:
     from cellflow.plans.gold_sql import FACT_CTES

@@ -41,6 +41,11 @@ def stream_revenue_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame
     return jobs.revenue_stream(_records(spark, tables_dir), run_dir(spark, "minute_revenue"))
 
 
+def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records too late for the per-minute revenue, by topic, event day and lateness."""
+    return jobs.late_stream(_records(spark, tables_dir), run_dir(spark, "late_records"))
+
+
 def stream_refresh_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flow per micro-batch, ending with the event fact."""
     records = _records(spark, tables_dir)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellflow import fs
+from cellflow.session import run_dir
 
 _PREFIX = "v="
 
@@ -179,3 +180,13 @@ def write_compact(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder of the shared folder and read it back.
+
+    Its lineage ends there, so a lost executor costs a read and no recomputation.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -149,6 +149,38 @@ def minute_revenue(records: DataFrame) -> DataFrame:
     )
 
 
+def late_records(records: DataFrame) -> DataFrame:
+    """The valid records that ``minute_revenue`` leaves out, by topic, event day and how late they came.
+
+    The lateness is measured from the end of the record's minute, so a limit
+    raised to the upper end of a bucket would let the whole bucket in.
+    """
+    decoded = rec.decode_records(records)
+    end = F.date_trunc("minute", F.col("event_timestamp")) + F.expr("INTERVAL 1 MINUTE")
+    late = decoded.where(F.col("reason").isNull() & (F.col("kafka_ts") > end + F.expr(f"INTERVAL {LATENESS}")))
+    bucket = F.lit(">1d")
+    for name, limit in reversed(LATENESS_BUCKETS.items()):
+        bucket = F.when(F.col("kafka_ts") <= end + F.expr(f"INTERVAL {limit}"), name).otherwise(bucket)
+    return late.groupBy("topic", F.to_date("event_timestamp").alias("event_date"), bucket.alias("lateness")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum(F.col("event.billing_info.amount").cast(schemas.MONEY)).alias("revenue"),
+    )
+
+
+#: upper end of each bucket of late records
+LATENESS_BUCKETS = {"10m-30m": "30 minutes", "30m-1h": "1 hour", "1h-2h": "2 hours", "2h-1d": "24 hours"}
+
+
+def late_stream(records: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Count the late records of the stream; the totals of all micro-batches."""
+    keys = ["topic", "event_date", "lateness"]
+    results = run_totals(records, out_dir, lambda _, fresh: late_records(fresh), keys, trigger)
+    partial = results.read("topic string, event_date date, lateness string, n_records bigint, revenue decimal(38,12)")
+    return partial.groupBy(*keys).agg(
+        F.sum("n_records").alias("n_records"), F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue")
+    )
+
+
 def revenue_stream(records: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Run the per-minute aggregate over the stream and return the totals of all micro-batches."""
     keys = ["window_start", "topic"]
