@@ -77,3 +77,25 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     write_text(spark, unfinished, text)
     if fs.exists(jpath) or not fs.rename(_fs(spark, unfinished)[1], jpath):
         raise FileExistsError(f"{path} was published by another writer")
+
+
+#: folders and files that this process wrote as versions of tables
+_made: set[str] = set()
+
+
+def note_made(path: str) -> None:
+    """Remember that this process made ``path``, so that it may remove it later."""
+    _made.add(path)
+
+
+def remove_made(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Remove those of ``paths`` that this process made; returns the others that exist, which stay."""
+    left = []
+    for path in paths:
+        if path in _made:
+            fs, jpath = _fs(spark, path)
+            fs.delete(jpath, True)
+            _made.discard(path)
+        elif exists(spark, path):
+            left.append(path)
+    return left

@@ -9,6 +9,7 @@ never a mixture. Readers filtering on the day read only that day's folders.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,12 @@ def write_batch(df: DataFrame, path: str, batch_id, time_col: str = "event_times
     _table(df.sparkSession, path).write(out, replaces=batches if several else [int(batch_id)])
 
 
+def rewrite(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """Put ``change(rows)`` in place of all rows, day and batch included; see ``LoadedTable.rewrite``."""
+    table = _table(spark, path)
+    return table.rewrite(change(table.read()))
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     """A silver dataset with its partition columns and the derived ``event_date``."""
     return _table(spark, path).read().withColumn("event_date", F.make_date("year", "month", "day"))

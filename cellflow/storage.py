@@ -47,8 +47,11 @@ class VersionedTable:
                 out.append(int(name[len(_PREFIX):]))
         return sorted(out)
 
+    def _folder(self, version: int) -> str:
+        return f"{self.base}/{_PREFIX}{version:06d}"
+
     def path(self, version: int, part: str | None = None) -> str:
-        return f"{self.base}/{_PREFIX}{version:06d}/{part or self.parts[0]}"
+        return f"{self._folder(version)}/{part or self.parts[0]}"
 
     def _complete(self, version: int) -> bool:
         return all(fs.exists(self.spark, f"{self.path(version, p)}/_SUCCESS") for p in self.parts)
@@ -79,8 +82,14 @@ class VersionedTable:
             if self.partition_by and name == self.parts[0]:
                 writer = writer.partitionBy(*self.partition_by)
             writer.parquet(self.path(nxt, name))
+        fs.note_made(self._folder(nxt))
         return nxt
 
+    def forget_earlier(self) -> list[str]:
+        """Remove every version but the newest complete one; returns the folders that another process made, which stay."""
+        latest = self.latest()
+        return fs.remove_made(self.spark, [self._folder(v) for v in self._versions() if v != latest])
+
 
 class LoadedTable:
     """A Parquet table that grows by loads, each of which may also replace some groups of rows.
@@ -150,8 +159,24 @@ class LoadedTable:
         state["failed"] += range((before or 0) + 1, load)
         state |= {"schema": json.loads(df.schema.json()), "note": note}
         fs.publish_text(self.spark, f"{self.base}/versions/{load}.json", json.dumps(state))
+        fs.note_made(f"{self.base}/rows/load={load}")
+        fs.note_made(f"{self.base}/versions/{load}.json")
         return load
 
+    def rewrite(self, df: DataFrame) -> list[str]:
+        """Put ``df`` in place of all rows and remove the earlier loads with every version that reads them.
+
+        The new version is complete before the first file goes. Returns the files
+        and folders that another process made: they stay, and hold the old rows
+        until whoever keeps that storage removes them.
+        """
+        before = self.latest()
+        groups = [] if before is None else [r.g for r in self.read(before).select(self._group().alias("g")).distinct().collect()]
+        load = self.write(df, replaces=groups, note=self.note() if before else None)
+        old = [n for n in fs.list_files(self.spark, f"{self.base}/versions") if n != f"{load}.json"]
+        rows = [n for n in fs.list_children(self.spark, f"{self.base}/rows") if n.startswith("load=") and n != f"load={load}"]
+        return fs.remove_made(self.spark, [f"{self.base}/versions/{n}" for n in old] + [f"{self.base}/rows/{n}" for n in rows])
+
     def add_missing(self, df: DataFrame) -> None:
         """Add rows found to be missing; without any, an existing table stays at its version."""
         if self.latest() is None or not df.isEmpty():
