@@ -15,6 +15,7 @@ from functools import lru_cache
 from itertools import groupby
 
 import regex
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: contractions, letters, numbers, other signs, white space (a run leaves its last character to the next word)
 SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[LETTER]+| ?[NUMBER]+| ?[^SPACELETTERNUMBER]+|[SPACE]+(?![^SPACE])|[SPACE]+"
@@ -38,11 +39,24 @@ def _ranges(codes: list[int]) -> str:
     return "".join(f"\\U{r[0]:08x}-\\U{r[-1]:08x}" for r in runs)
 
 
+def signs_of_the_vocabulary(codes: list[int]) -> list[int]:
+    """Which of these letters and numbers the vocabularies' own splitter takes for signs: it parts them from both."""
+    words = ByteLevel(add_prefix_space=False)
+    return [c for c in codes if all(len(words.pre_tokenize_str(known + chr(c))) > 1 for known in "a1")]
+
+
+@lru_cache
+def recent_characters() -> re.Pattern:
+    """Finds characters that Python's own tables do not know, so that it can neither compose nor lower-case them."""
+    codes = [c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Cn"]
+    return re.compile(f"[{_ranges(codes)}]")
+
+
 class Splitter:
     """Finds the words of a text by a pattern with letters, numbers, white space and other signs.
 
-    Letters that newer Unicode versions added count as signs, as they do in the
-    vocabularies' own splitter. Texts without characters from the first such
+    Whether characters of the newest Unicode versions count as letters or numbers
+    differs between libraries, so the vocabularies' own splitter is asked. Texts without characters from the first such
     letter on, nearly all in European languages, take the standard engine,
     which is faster but has no classes for letters and numbers: it gets them
     as ranges.
@@ -52,8 +66,9 @@ class Splitter:
         self.pattern = pattern
         every = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
         letters, numbers, spaces = (list(map(ord, regex.findall(c, every))) for c in (r"\p{L}", r"\p{N}", r"\s"))
-        new = sorted(c for c in letters + numbers if unicodedata.category(chr(c)) == "Cn")
-        self.limit = new[0] if new else 0x500
+        recent = sorted(c for c in letters + numbers if unicodedata.category(chr(c)) == "Cn")
+        self.limit = recent[0] if recent else 0x500
+        new = signs_of_the_vocabulary(recent)
         self.high = re.compile(f"[{chr(self.limit)}-{chr(sys.maxunicode)}]")
         self.low = re.compile(self._fill(*(_ranges([c for c in x if c < self.limit]) for x in (letters, numbers, spaces))))
         self.usual = regex.compile(self._fill(r"\p{L}", r"\p{N}", r"\s"))

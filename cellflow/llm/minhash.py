@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from cellflow.llm import textscan
 from cellflow.llm.components import connected_components
@@ -141,16 +141,14 @@ def _packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(out, pa.binary())
 
 
-@arrow_udf(BooleanType())
-def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether 100 times the intersection of two sets is at least 85 times their union."""
+@arrow_udf(LongType())
+def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
+    """How many shingles two sets have in common."""
     out = []
     for x, y in zip(a, b, strict=True):
-        x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-        both = np.sort(np.concatenate([x, y]), kind="stable")
-        common = int((both[1:] == both[:-1]).sum())
-        out.append(100 * common >= round(100 * THRESHOLD) * (len(x) + len(y) - common))
-    return pa.array(out, pa.bool_())
+        both = np.sort(np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)]), kind="stable")
+        out.append(int((both[1:] == both[:-1]).sum()))
+    return pa.array(out, pa.int64())
 
 
 def _unshared(sets: DataFrame) -> DataFrame:
@@ -167,14 +165,17 @@ def _unshared(sets: DataFrame) -> DataFrame:
     return alone.groupBy("set_id").agg(F.count("*").alias("unshared"))
 
 
-def _links(pairs: DataFrame, signatures: DataFrame, packed: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar: by their signatures first, then by all their shingles."""
+def _compared(pairs: DataFrame, near: DataFrame, packed: DataFrame) -> DataFrame:
+    """Rows (a, b, overlap, linked) for pairs of set ids whose signatures agree enough, each pair once."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for table, column, test in ((signatures, "signature", _agreement("x", "y") >= THRESHOLD - SLACK), (packed, "shingles", _similar("x", "y"))):
-        for side, name in (("a", "x"), ("b", "y")):
-            pairs = pairs.join(table.select(F.col("set_id").alias(side), F.col(column).alias(name)), side)
-        pairs = stored(pairs.where(test).select("a", "b"), "similar-pairs")
-    return pairs
+    for side, sign, size in (("a", "x", "n_a"), ("b", "y", "n_b")):
+        pairs = pairs.join(near.select(F.col("set_id").alias(side), F.col("signature").alias(sign), F.col("n").alias(size)), side)
+    pairs = stored(pairs.where(_agreement("x", "y") >= THRESHOLD - SLACK).select("a", "b", "n_a", "n_b"), "similar-signatures")
+    for side, shingles in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(packed.select(F.col("set_id").alias(side), F.col("shingles").alias(shingles)), side)
+    pairs = pairs.withColumn("overlap", _overlap("x", "y"))
+    linked = 100 * F.col("overlap") >= round(100 * THRESHOLD) * (F.col("n_a") + F.col("n_b") - F.col("overlap"))
+    return stored(pairs.select("a", "b", "overlap", linked.alias("linked")), "compared-sets")
 
 
 def similar_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -200,25 +201,33 @@ def similar_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     own = near.select("set_id", "n").join(_unshared(packed), "set_id", "left").fillna(0, ["unshared"])
     banded = stored(banded.join(own, "set_id"), "shared-bands")
     hub = F.min(F.struct((F.col("unshared") / F.col("n")).alias("part"), "set_id"))["set_id"]
-    hubs = banded.groupBy("bucket").agg(hub.alias("b"))
-    links = _links(banded.select("bucket", F.col("set_id").alias("a")).join(hubs, "bucket").where("a != b"), near, packed)
+    banded = banded.join(banded.groupBy("bucket").agg(hub.alias("hub")), "bucket")
+    compared = _compared(banded.where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")), near, packed)
+    links = compared.where("linked").select("a", "b")
     roots = connected_components(links)
 
-    # what is still apart: sets of a bucket that lie in more than one component.
-    # Similar sets have so many shingles in common that neither can have more than a few of its own
-    least = THRESHOLD / (1 + THRESHOLD)
+    # What is still apart: sets of a bucket that lie in more than one component. How much two of them can have
+    # in common follows from what each shares with the bucket's hub, and with any other set outside the hub
     placed = banded.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    placed = placed.withColumn("common", F.col("n") - F.col("unshared"))
+    placed = placed.withColumns({"a": F.least("set_id", "hub"), "b": F.greatest("set_id", "hub")})
+    placed = placed.join(compared.select("a", "b", "overlap"), ["a", "b"], "left")
+    shared_shingles = F.col("n") - F.col("unshared")
+    inside = F.when(F.col("set_id") == F.col("hub"), F.col("n")).otherwise(F.col("overlap"))
+    placed = placed.withColumns({"common": shared_shingles, "inside": inside}).withColumn("outside", F.greatest(F.col("common") - F.col("inside"), F.lit(0)))
+    placed = placed.select("bucket", "set_id", "root", "n", "common", "inside", "outside")
+    least = THRESHOLD / (1 + THRESHOLD)
     sizes = placed.groupBy("bucket").agg(F.min("n").alias("smallest"))
     placed = placed.join(sizes, "bucket").where(F.col("common") >= least * (F.col("n") + F.col("smallest")) - 1e-6).drop("smallest")
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     apart = stored(placed.join(mixed.select("bucket"), "bucket"), "unlinked-sets")
     x, y = apart.alias("x"), apart.alias("y")
-    wanted = (F.col("x.root") < F.col("y.root")) & (
-        F.least("x.common", "y.common") >= least * (F.col("x.n") + F.col("y.n")) - 1e-6
-    )
+    known = F.col("x.inside").isNotNull() & F.col("y.inside").isNotNull()
+    most = F.least("x.common", "y.common")
+    most = F.when(known, F.least(most, F.least("x.inside", "y.inside") + F.least("x.outside", "y.outside"))).otherwise(most)
+    wanted = (F.col("x.root") < F.col("y.root")) & (most >= least * (F.col("x.n") + F.col("y.n")) - 1e-6)
     rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & wanted)
-    more = _links(rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), near, packed)
+    more = _compared(rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), near, packed)
+    more = more.where("linked").select("a", "b")
     return members, roots if more.isEmpty() else connected_components(links.union(more))
 
 

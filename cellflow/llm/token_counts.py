@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
+from tokenizers import normalizers
 from tokenizers.models import BPE
 
 from cellflow.llm import textscan
-from cellflow.llm.bpe import BARE_WORDS, BytePairs, splitter
+from cellflow.llm.bpe import BARE_WORDS, BytePairs, recent_characters, splitter
 from cellflow.llm.frames import fresh_name, small_batches
 
 #: words in the broadcast table, 12 bytes each
@@ -42,6 +43,8 @@ _LONG_PIECE = 64
 #: pieces and their characters that a task counts before it splits them into words
 _COUNTED_PIECES, _COUNTED_CHARACTERS = 200_000, 64 << 20
 _SLICE_BYTES = 1 << 20
+#: slower, but it also knows the newest characters
+_NORMAL_FORM = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 
 
 def lower_case(text: str) -> str:
@@ -51,8 +54,11 @@ def lower_case(text: str) -> str:
 
 def bare_words(text: str) -> list[str]:
     """Words of a text without special strings: composed, in lower case, without white space."""
-    if not text.isascii() and not unicodedata.is_normalized("NFC", text):
-        text = unicodedata.normalize("NFC", text)
+    if not text.isascii():
+        if recent_characters().search(text):
+            return splitter(BARE_WORDS)(_NORMAL_FORM.normalize_str(text))
+        if not unicodedata.is_normalized("NFC", text):
+            text = unicodedata.normalize("NFC", text)
     return splitter(BARE_WORDS)(lower_case(text))
 
 

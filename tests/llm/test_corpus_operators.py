@@ -302,3 +302,24 @@ def test_archives_of_both_versions(spark, scratch):
     assert {r.payload_digest for u, r in found.items() if u != "http://c/"} == {hashlib.sha256(b"payload " * 20).hexdigest()}
     with pytest.raises(ValueError, match="cut off"):
         list(archives.read_arc(b"http://a/ 0.0.0.0 20010101000000 text/html 99\nshort"))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_newest_letters_are_split_as_the_library_does(spark, name):
+    """Made-up words with letters, capitals, marks and numbers of recent Unicode versions."""
+    import random
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    draw = random.Random(11)
+    signs = "aB1 .é\u1c89\U00010d50\U00010d70\U00010d40\U00016ea0\ua7cb\U000105d2\u0307\u0558\u0378ΑΣ\n"
+    texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(1, 25))) for _ in range(1500)]
+    library = Tokenizer.from_file(path)
+    expected = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    if name.startswith("word"):
+        found = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(documents, path).collect()}
+    else:
+        found = {r.doc_id: len(r.tokens) for r in bpe_codec.encode_documents(documents, path).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
