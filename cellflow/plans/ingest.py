@@ -21,6 +21,7 @@ from cellflow.session import run_dir, use_utc
 from cellflow.sources import bronze
 from cellflow.sources.tables import Tables
 from cellflow.storage import LoadedTable
+from cellflow.streaming.seen import SeenRecords
 
 log = logging.getLogger(__name__)
 
@@ -107,12 +108,16 @@ def clean_records(records: DataFrame, store: SilverStore, batch_id: int) -> Data
         decoded.unpersist()
 
 
-def summarize(decoded: DataFrame) -> DataFrame:
-    counts = decoded.groupBy("topic").agg(
-        F.count_if(F.col("reason").isNull()).alias("silver"),
-        F.count_if(F.col("reason").isNotNull()).alias("quarantine"),
-        F.sum(F.col("copies") - 1).alias("repeat"),
+SUMMARY = "topic string, outcome string, n_rows bigint"
+
+
+def summarize(decoded: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
+    """Rows by topic and outcome; ``delivered`` also has the records that earlier runs took, all copies of which repeat."""
+    taken = decoded.groupBy("topic").agg(
+        F.count_if(F.col("reason").isNull()).alias("silver"), F.count_if(F.col("reason").isNotNull()).alias("quarantine")
     )
+    all_rows = (decoded if delivered is None else delivered).groupBy("topic").agg(F.sum("copies").alias("rows"))
+    counts = all_rows.join(taken, "topic", "left").fillna(0).withColumn("repeat", F.expr("rows - silver - quarantine"))
     stacked = counts.select(
         "topic",
         F.explode(
@@ -122,7 +127,7 @@ def summarize(decoded: DataFrame) -> DataFrame:
     )
     out = stacked.select("topic", "o.outcome", "o.n_rows")
     rows = out.collect()  # one row per topic and outcome
-    return decoded.sparkSession.createDataFrame(rows, "topic string, outcome string, n_rows bigint")
+    return decoded.sparkSession.createDataFrame(rows, SUMMARY)
 
 
 def clean_sms_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,6 +161,7 @@ class BronzeCleaner:
         self.bronze_dir = bronze_dir.rstrip("/")
         self.store = SilverStore(spark, silver_root)
         self.processed_path = f"{self.store.root}/_processed"
+        self.summaries_path = f"{self.store.root}/_summaries"
         self.skipped: list[tuple[str, str]] = []
 
     def processed(self) -> set[str]:
@@ -166,11 +172,16 @@ class BronzeCleaner:
         return {r[0] for r in self.spark.read.parquet(self.processed_path).select("session").distinct().collect()}
 
     def run(self, reprocess: bool = False) -> DataFrame:
-        """Clean every unprocessed session (all sessions if ``reprocess``); returns the summary."""
+        """Clean every unprocessed session (all sessions if ``reprocess``); returns the summary.
+
+        Without new sessions nothing is written, and the summary is that of the latest run.
+        """
         todo = bronze.sessions(self.spark, self.bronze_dir)
         if not reprocess:
             done = self.processed()
             todo = [s for s in todo if s not in done]
+        if not todo:
+            return self.last_summary()
         files = bronze.manifest_files(self.spark, self.bronze_dir, todo).collect()
         good, self.skipped = bronze.resolve(self.spark, self.bronze_dir, [r.file_name for r in files])
         session_of = {r.file_name: r.session for r in files}
@@ -179,19 +190,33 @@ class BronzeCleaner:
             [(n, int(session_of[n])) for n in good], "file_name string, session_batch int"
         )
         tagged = records.join(mapping, "file_name").drop("file_name")
-        keyed = tagged.groupBy(*schemas.TOPIC_MESSAGE.fieldNames(), "session_batch").agg(
-            F.count(F.lit(1)).alias("copies")
+        keyed = tagged.groupBy(*schemas.TOPIC_MESSAGE.fieldNames()).agg(
+            F.count(F.lit(1)).alias("copies"), F.min("session_batch").alias("session_batch")
         )
-        decoded = rec.decode_records(keyed).persist(StorageLevel.MEMORY_AND_DISK)
+        # a record belongs to the first session that landed it, in this run or an earlier one
+        fresh = SeenRecords(self.spark, f"{self.store.root}/_seen").take(keyed, int(todo[0]))
+        decoded = rec.decode_records(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.store.write(decoded, "session_batch", [int(s) for s in todo])
-            summary = summarize(decoded)
+            summary = summarize(decoded, keyed)
         finally:
             decoded.unpersist()
+        summary.withColumn("last_session", F.lit(todo[-1])).write.mode("append").parquet(self.summaries_path)
         done_rows = self.spark.createDataFrame([(s,) for s in todo], "session string")
         done_rows.write.mode("append").parquet(self.processed_path)
         return summary
 
+    def last_summary(self) -> DataFrame:
+        """What the latest run did; no rows before the first."""
+        from cellflow import fs
+
+        if not fs.exists(self.spark, self.summaries_path):
+            return self.spark.createDataFrame([], SUMMARY)
+        runs = self.spark.read.parquet(self.summaries_path)
+        latest = runs.agg(F.max("last_session").alias("last_session"))
+        # a run that was repeated after a failure has stored its summary twice
+        return runs.join(latest, "last_session").groupBy("topic", "outcome").agg(F.max("n_rows").alias("n_rows"))
+
 
 def bronze_to_silver_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the topic records as one bronze session, then clean it into silver and quarantine."""

@@ -168,7 +168,7 @@ def test_bronze_cleaning_rerun_is_idempotent(spark, scratch, sf001):
     first = sorted(tuple(r) for r in cleaner.run().collect())
     silver_rows = sorted(tuple(r) for r in cleaner.store.sms().collect())
     quarantined = sorted(tuple(r) for r in cleaner.store.quarantine().collect())
-    assert cleaner.run().count() == 0  # processed sessions are skipped
+    assert sorted(tuple(r) for r in cleaner.run().collect()) == first  # processed sessions are skipped
     again = sorted(tuple(r) for r in cleaner.run(reprocess=True).collect())
     assert again == first
     assert sorted(tuple(r) for r in cleaner.store.sms().collect()) == silver_rows
@@ -178,3 +178,21 @@ def test_bronze_cleaning_rerun_is_idempotent(spark, scratch, sf001):
         totals[topic] = totals.get(topic, 0) + n
     delivered = {r.topic: r["count"] for r in messages.groupBy("topic").count().collect()}
     assert totals == delivered
+
+
+def test_records_of_two_sessions_count_once(spark, scratch):
+    """A record that a later session lands again is a repeat, whether both are cleaned together or not."""
+    from cellflow.plans.ingest import BronzeCleaner
+
+    rows = [("sms_event", 0, i, 1_710_000_000 + i, f'{{"event_type": "sms", "sid": "{i}", "timestamp": "09-03-2024 16:00:00"}}') for i in range(20)]
+    records = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset bigint, at bigint, value string")
+    records = records.selectExpr("topic", "kafka_partition", "kafka_offset", "timestamp_seconds(at) kafka_ts", "value")
+    for session, part in (("000001", records.limit(15)), ("000002", records)):
+        bronze.land(part, f"{scratch}/bronze", session)
+    cleaner = BronzeCleaner(spark, f"{scratch}/bronze", f"{scratch}/silver")
+    assert {r.outcome: r.n_rows for r in cleaner.run().collect()} == {"silver": 20, "quarantine": 0, "repeat": 15}
+    bronze.land(records, f"{scratch}/bronze", "000003")
+    later = {r.outcome: r.n_rows for r in cleaner.run().collect()}
+    assert later == {"silver": 0, "quarantine": 0, "repeat": 20}
+    assert {r.outcome: r.n_rows for r in cleaner.run().collect()} == later
+    assert cleaner.store.sms().count() == 20
