@@ -192,7 +192,7 @@ def similar_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     banded = sets.select("set_id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
     banded = stored(banded.join(shared.select("bucket"), "bucket"), "shared-bands")
-    near = sets.join(banded.select("set_id").distinct(), "set_id").select("set_id", "digest", "n", "signature")
+    near = sets.join(banded.select("set_id").distinct(), "set_id").select("set_id", "digest", "n", "bands", "signature")
     near = stored(near, "near-sets")
     texts = documents.join(near.select("digest", "set_id"), "digest").dropDuplicates(["digest"])
     packed = stored(texts.select("set_id", _packed("text").alias("shingles")), "near-shingles")
@@ -219,13 +219,16 @@ def similar_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     sizes = placed.groupBy("bucket").agg(F.min("n").alias("smallest"))
     placed = placed.join(sizes, "bucket").where(F.col("common") >= least * (F.col("n") + F.col("smallest")) - 1e-6).drop("smallest")
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = stored(placed.join(mixed.select("bucket"), "bucket"), "unlinked-sets")
+    apart = placed.join(mixed.select("bucket"), "bucket").join(near.select("set_id", "bands"), "set_id")
+    earlier = F.slice("bands", F.lit(1), (F.array_position("bands", F.col("bucket")) - 1).cast("int"))
+    apart = stored(apart.withColumn("earlier", earlier).drop("bands"), "unlinked-sets")
     x, y = apart.alias("x"), apart.alias("y")
     known = F.col("x.inside").isNotNull() & F.col("y.inside").isNotNull()
     most = F.least("x.common", "y.common")
     most = F.when(known, F.least(most, F.least("x.inside", "y.inside") + F.least("x.outside", "y.outside"))).otherwise(most)
     wanted = (F.col("x.root") < F.col("y.root")) & (most >= least * (F.col("x.n") + F.col("y.n")) - 1e-6)
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & wanted)
+    once = ~F.arrays_overlap("x.earlier", "y.earlier")  # a pair counts in the first bucket that it shares
+    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & wanted & once)
     more = _compared(rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), near, packed)
     more = more.where("linked").select("a", "b")
     return members, roots if more.isEmpty() else connected_components(links.union(more))
