@@ -93,6 +93,16 @@ def test_minute_revenue_survives_restart(spark, arrivals, scratch, sf001):
     assert_same(got, run_sql(sf001, ingest_sql.STREAM_REVENUE_PER_MINUTE_SQL), label="minutes")
 
 
+def test_late_records_survive_restart(spark, arrivals, scratch, sf001):
+    use_utc(spark)
+    out = os.path.join(scratch, "minutes")
+    inbox = _stage(arrivals, scratch, 1)
+    jobs.late_stream(_records(spark, inbox), out)
+    _stage(arrivals, scratch, N_PARTS)
+    got = jobs.late_stream(_records(spark, inbox), out).collect()
+    assert_same(got, run_sql(sf001, ingest_sql.STREAM_LATE_RECORDS_SQL), label="minutes")
+
+
 class FailingOnce(StreamRefresh):
     """Fails the second micro-batch after its silver and dimension writes, before the fact."""
 
@@ -168,6 +178,11 @@ def test_order_of_arrival_does_not_matter(spark, scratch, sf001):
     assert_same(counts, run_sql(sf001, ingest_sql.STREAM_EVENT_COUNTS_SQL), label="counts")
     minutes = jobs.revenue_stream(records(), f"{scratch}/minutes").collect()
     assert_same(minutes, run_sql(sf001, ingest_sql.STREAM_REVENUE_PER_MINUTE_SQL), label="minutes")
+    late = jobs.late_stream(records(), f"{scratch}/late").collect()
+    assert_same(late, run_sql(sf001, ingest_sql.STREAM_LATE_RECORDS_SQL), label="late records")
+    # every valid record is counted by exactly one of the two
+    kept = [f"SELECT count(*) FROM ({q})" for q in (ingest_sql.CLEAN_SMS_TO_SILVER_SQL, ingest_sql.CLEAN_CALLS_TO_SILVER_SQL)]
+    assert sum(r.n_events for r in minutes) + sum(r.n_records for r in late) == sum(run_sql(sf001, q)[0][0] for q in kept)
 
 
 def test_dimensions_complete_after_failure_between_them(spark, scratch, sf001):
