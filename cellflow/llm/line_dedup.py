@@ -46,6 +46,7 @@ def remove_repeated_chunks(
     """
     out = fresh_name(documents, "removed_lines")
     lines, digest, gone = (fresh_name(documents, n) for n in ("line_list", "text_hash", "gone"))
+    removal_id, removal_digest = (fresh_name(documents, n) for n in ("removal_id", "removal_digest"))
     marked = documents.withColumn(digest, F.xxhash64(F.col(text_col)))
     texts = marked.select(F.col(id_col).alias("id"), F.col(digest).alias("digest"), F.split(F.col(text_col), "\n", -1).alias("lines"))
 
@@ -73,11 +74,11 @@ def remove_repeated_chunks(
     overlaps = (F.col("n") == 2) & where.eqNullSafe(F.struct("first.id", "first.digest", (F.col("first.place") + 1).alias("place")))
     removals = (
         later.select("id", "digest", F.explode(F.sequence(F.col("place") + overlaps.cast("int"), F.col("place") + F.col("n") - 1)).alias("line"))
-        .groupBy(F.col("id").alias("removal_id"), F.col("digest").alias("removal_digest"))
+        .groupBy(F.col("id").alias(removal_id), F.col("digest").alias(removal_digest))
         .agg(F.collect_set("line").alias(gone))
     )
     joined = marked.join(
-        removals, F.col(id_col).eqNullSafe(F.col("removal_id")) & (F.col(digest) == F.col("removal_digest")), "left"
+        removals, F.col(id_col).eqNullSafe(F.col(removal_id)) & (F.col(digest) == F.col(removal_digest)), "left"
     )
     changed = F.col(gone).isNotNull()
     joined = joined.withColumn(lines, F.when(changed, F.split(F.col(text_col), "\n", -1)))

@@ -299,13 +299,15 @@ def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Of a group's rows with that id, one stays; a NULL id counts only if the group has no other.
     Documents without shingles all stay.
     """
-    digest, n = fresh_name(documents, "text_hash"), fresh_name(documents, "row_number")
+    digest, n, kept_id, kept_digest, component = (
+        fresh_name(documents, c) for c in ("text_hash", "row_number", "kept_id", "kept_digest", "component")
+    )
     found = near_duplicates(documents, id_col, text_col)
     kept = found.where((F.col("n_shingles") > 0) & F.col("id").eqNullSafe(F.col("component_id")))
-    kept = kept.groupBy("component", F.col("id").alias("kept_id")).agg(F.min("digest").alias("kept_digest"))
+    kept = kept.groupBy(F.col("component").alias(component), F.col("id").alias(kept_id)).agg(F.min("digest").alias(kept_digest))
     marked = documents.withColumn(digest, F.xxhash64(F.col(id_col), F.col(text_col)))
     full = F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    same = F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.col(digest) == F.col("kept_digest"))
+    same = F.col(id_col).eqNullSafe(F.col(kept_id)) & (F.col(digest) == F.col(kept_digest))
     best = marked.where(full).join(kept, same, "left_semi")
     once = Window.partitionBy(id_col, digest).orderBy(F.lit(0))
     first = best.withColumn(n, F.row_number().over(once)).where(F.col(n) == 1)

@@ -119,3 +119,19 @@ def test_manifest_of_odd_rows(spark):
     found = dataset_manifest.prove_documents(documents, ["doc_id", "text"])
     assert [r.verified for r in found.collect()] == [True] * 4
     assert dataset_manifest.prove_documents(documents.limit(0), ["doc_id", "text"]).count() == 0
+
+
+def test_columns_with_clashing_names(spark):
+    """Columns named like the operators' own come back as they were."""
+    from cellflow.llm import line_dedup, ngram_join, quoted_replies
+
+    extra = ["removal_id", "removal_digest", "kept_id", "kept_digest", "component", "linked_thread", "linked_place"]
+    # made-up texts: two equal documents, and a reply that quotes the message before it
+    rows = [(i, text, *[f"{c}{i}" for c in extra]) for i, text in enumerate(["a b\nc d\ne f", "a b\nc d\ne f", None])]
+    documents = spark.createDataFrame(rows, f"doc_id int, text string, {', '.join(f'{c} string' for c in extra)}")
+    assert {tuple(r) for r in ngram_join.keep_one_of_each(documents).collect()} == {rows[0], rows[2]}
+    assert {r[0]: tuple(r)[2:] for r in line_dedup.remove_repeated_chunks(documents).select(*documents.columns).collect()} == {r[0]: r[2:] for r in rows}
+    chat = [(1, 0, "user", "hello there", *extra), (1, 1, "user", "> hello there\nyes", *extra)]
+    turns = spark.createDataFrame(chat, f"conv_id int, turn int, role string, text string, {', '.join(f'{c} string' for c in extra)}")
+    found = quoted_replies.link_replies(turns).collect()
+    assert {r.turn: (r.reply_to, r.linked_thread) for r in found} == {0: (None, "linked_thread"), 1: (0, "linked_thread")}
