@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from cellflow.llm import textscan
+from cellflow.llm import shingles, textscan
 from cellflow.llm.components import connected_components
 from cellflow.llm.frames import small_batches, stored
+from cellflow.llm.shingles import set_ids, shingle_sets
 
 SHINGLE = 3
 THRESHOLD = 0.85
@@ -49,27 +50,6 @@ _SKETCH = StructType(
 )
 
 
-def shingle_sets(texts: textscan.Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct 64-bit shingle hashes of each document in ascending order, and the bounds of each document's part.
-
-    A document of fewer than ``size`` words has one shingle, of all its words.
-    """
-    words = textscan.scan_words(texts, textscan.NON_SPACE, fold_case=True)
-    owners, n = words.owners(), np.diff(words.bounds)
-    at = textscan.whole_windows(words.bounds, size)
-    documents, hashes = [owners[at]], [textscan.window_hashes(words.hashes, size)[at]]
-    for k in range(1, size):
-        short = np.flatnonzero(n == k)
-        documents.append(short)
-        hashes.append(textscan.mix(textscan.window_hashes(words.hashes, k)[words.bounds[short]] + np.uint64(k)))
-    documents, hashes = np.concatenate(documents), np.concatenate(hashes)
-    order = np.lexsort((hashes, documents))
-    documents, hashes = documents[order], hashes[order]
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (documents[1:] != documents[:-1])
-    return hashes[new], np.searchsorted(documents[new], np.arange(len(texts) + 1))
-
-
 def minima(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The signatures of non-empty sets: one row of MINIMA 32-bit values each."""
     out = np.empty((len(bounds) - 1, MINIMA), np.uint32)
@@ -90,17 +70,12 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    total = np.append(np.uint64(0), np.cumsum(textscan.mix(hashes + np.uint64(0x2545F491)), dtype=np.uint64))
-    return textscan.mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
-
-
 @arrow_udf(_SKETCH)
 def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         parts = []
         for texts in textscan.slices(batch, 1 << 20):
-            hashes, bounds = shingle_sets(texts)
+            hashes, bounds = shingle_sets(texts, SHINGLE)
             n = np.diff(bounds)
             full = np.flatnonzero(n)
             keys, low = np.zeros((0, BANDS), np.uint64), np.zeros((0, MINIMA), np.uint8)
@@ -112,7 +87,7 @@ def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
                 pa.StructArray.from_arrays(
                     [
                         pa.array(n),
-                        pa.array(_set_ids(hashes, bounds)),
+                        pa.array(set_ids(hashes, bounds)),
                         pa.ListArray.from_arrays(pa.array(np.append(0, ends * BANDS), pa.int32()), pa.array(keys.reshape(-1).view(np.int64))),
                         pa.Array.from_buffers(
                             pa.binary(), len(n), [None, pa.py_buffer(np.append(0, ends * MINIMA).astype(np.int32)), pa.py_buffer(low.tobytes())]
@@ -131,49 +106,15 @@ def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x == y).mean(axis=1), pa.float64())
 
 
-@arrow_udf(BinaryType())
-def _packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
-        out = []
-        for texts in textscan.slices(batch):
-            hashes, bounds = shingle_sets(texts)
-            out += [hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
-        yield pa.array(out, pa.binary())
-
-
-@arrow_udf(LongType())
-def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
-    """How many shingles two sets have in common."""
-    out = []
-    for x, y in zip(a, b, strict=True):
-        both = np.sort(np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)]), kind="stable")
-        out.append(int((both[1:] == both[:-1]).sum()))
-    return pa.array(out, pa.int64())
-
-
-def _unshared(sets: DataFrame) -> DataFrame:
-    """Rows (set_id, unshared): how many of a set's shingles no other of these sets has."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, packed in zip(batch.column(0), batch.column(1), strict=True):
-                hashes = np.frombuffer(packed.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), ids.as_py()))], names=["shingle", "set_id"])
-
-    rows = sets.select("set_id", "shingles").mapInArrow(spread, "shingle bigint, set_id bigint")
-    alone = rows.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
-    return alone.groupBy("set_id").agg(F.count("*").alias("unshared"))
-
-
 def _compared(pairs: DataFrame, near: DataFrame, packed: DataFrame) -> DataFrame:
     """Rows (a, b, overlap, linked) for pairs of set ids whose signatures agree enough, each pair once."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side, sign, size in (("a", "x", "n_a"), ("b", "y", "n_b")):
         pairs = pairs.join(near.select(F.col("set_id").alias(side), F.col("signature").alias(sign), F.col("n").alias(size)), side)
     pairs = stored(pairs.where(_agreement("x", "y") >= THRESHOLD - SLACK).select("a", "b", "n_a", "n_b"), "similar-signatures")
-    for side, shingles in (("a", "x"), ("b", "y")):
-        pairs = pairs.join(packed.select(F.col("set_id").alias(side), F.col("shingles").alias(shingles)), side)
-    pairs = pairs.withColumn("overlap", _overlap("x", "y"))
+    for side, name in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(packed.select(F.col("set_id").alias(side), F.col("shingles").alias(name)), side)
+    pairs = pairs.withColumn("overlap", shingles.overlap("x", "y"))
     linked = 100 * F.col("overlap") >= round(100 * THRESHOLD) * (F.col("n_a") + F.col("n_b") - F.col("overlap"))
     return stored(pairs.select("a", "b", "overlap", linked.alias("linked")), "compared-sets")
 
@@ -195,10 +136,11 @@ def similar_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     near = sets.join(banded.select("set_id").distinct(), "set_id").select("set_id", "digest", "n", "bands", "signature")
     near = stored(near, "near-sets")
     texts = documents.join(near.select("digest", "set_id"), "digest").dropDuplicates(["digest"])
-    packed = stored(texts.select("set_id", _packed("text").alias("shingles")), "near-shingles")
+    packed = stored(texts.select("set_id", shingles.packed(SHINGLE)("text").alias("shingles")), "near-shingles")
 
     # the set with the smallest part of its own is the most likely to be linked with the others of a bucket
-    own = near.select("set_id", "n").join(_unshared(packed), "set_id", "left").fillna(0, ["unshared"])
+    alone = shingles.unshared(packed).groupBy("set_id").agg(F.count("*").alias("unshared"))
+    own = near.select("set_id", "n").join(alone, "set_id", "left").fillna(0, ["unshared"])
     banded = stored(banded.join(own, "set_id"), "shared-bands")
     hub = F.min(F.struct((F.col("unshared") / F.col("n")).alias("part"), "set_id"))["set_id"]
     banded = banded.join(banded.groupBy("bucket").agg(hub.alias("hub")), "bucket")

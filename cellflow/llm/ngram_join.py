@@ -2,17 +2,21 @@
 
 A document is the set of its distinct five-word shingles; two documents are
 linked if their sets overlap by at least ``threshold``. Such a pair must share a
-shingle among the first few of each set, if all sets are sorted alike. Sorting
-rare shingles first makes these prefixes selective, so documents are joined on
-prefix shingles only. Lengths, the places of the shared shingle, and counts of
-shingles by hash range (a bound on how much the rest can overlap) rule out most
-pairs before the sets themselves are compared, once per pair.
-
-Equal sets form one class and are joined as one. Within a shingle's documents,
-each is first compared with a few pivots. Only documents that this leaves in
-different components are then paired with each other, so a large group of
-copies costs a few comparisons for each member, and no link between components
-is missed.
+shingle among the first few of each set, if all sets are sorted alike. Equal
+sets count as one throughout.
+
+The join has two passes. The first sorts by approximate frequency, and finds the
+sets that share a prefix shingle with any other set. Among these alone, the
+second counts which shingles a single set has. They come first in the order, so
+they fill the prefixes of sets that differ too much from all others, and these
+drop out. The sets left are joined on their prefix shingles. Their lengths, the
+places of the shared shingle, and what follows it rule out most pairs before
+whole sets are compared, once per pair.
+
+Within a shingle, all sets are first compared with one hub, the same one in most
+of the shingles that they share. Only sets that this leaves in different
+components are then paired with each other, so a large group of copies costs one
+comparison for each member, and no link between components is missed.
 """
 
 from __future__ import annotations
@@ -24,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, ByteType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from cellflow.llm import textscan
+from cellflow.llm import shingles, textscan
 from cellflow.llm.components import connected_components
 from cellflow.llm.frames import fresh_name, small_batches, stored
 
@@ -34,75 +38,27 @@ SHINGLE = 5
 THRESHOLD = 0.75
 #: counters for the frequencies of shingles; more frequent ones stand out whatever shares their counter
 COUNTERS = 1 << 17
-#: hash ranges whose shingle counts bound the overlap of two sets
-RANGES = 64
-#: documents of one shingle that are handled together
+#: hash ranges that the part of a set behind a shared shingle is split into
+RANGES = 16
+#: sets of one shingle that are handled together
 GROUP_ROWS = 20_000
-_KEY_BYTES = 5
 
-_SKETCH = StructType(
-    [StructField("n", LongType()), StructField("set_id", LongType()), StructField("ranges", ArrayType(ByteType()))]
-)
+_SKETCH = StructType([StructField("n", LongType()), StructField("set_id", LongType())])
 
 
-def shingles(texts: textscan.Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
-    """(document, hash) of every shingle, repeats included; a document of fewer words has one, of all its words."""
-    words = textscan.scan_words(texts, textscan.NON_SPACE, fold_case=True)
-    owners, n = words.owners(), np.diff(words.bounds)
-    at = textscan.whole_windows(words.bounds, size)
-    documents, hashes = [owners[at]], [textscan.window_hashes(words.hashes, size)[at]]
-    for k in range(1, size):
-        short = np.flatnonzero(n == k)
-        if len(short):
-            documents.append(short)
-            hashes.append(textscan.mix(textscan.window_hashes(words.hashes, k)[words.bounds[short]] + np.uint64(k)))
-    return np.concatenate(documents), np.concatenate(hashes)
-
-
-def _sorted_sets(documents: np.ndarray, hashes: np.ndarray, keys: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes of each document by ascending key, and the bounds of each document's part."""
-    order = np.argsort(keys, kind="stable")
-    by_document = documents[order]
-    order = order[np.argsort(by_document.astype(np.uint16) if n < 1 << 16 else by_document, kind="stable")]
-    documents, hashes = documents[order], hashes[order]
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (documents[1:] != documents[:-1])
-    documents, hashes = documents[new], hashes[new]
-    return hashes, np.searchsorted(documents, np.arange(n + 1))
-
-
-def shingle_sets(texts: textscan.Texts) -> tuple[np.ndarray, np.ndarray]:
-    documents, hashes = shingles(texts)
-    return _sorted_sets(documents, hashes, hashes, len(texts))
-
-
-def _set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    total = np.append(np.uint64(0), np.cumsum(textscan.mix(hashes + np.uint64(0x51ED27)), dtype=np.uint64))
-    size = np.diff(bounds).astype(np.uint64)
-    return textscan.mix(total[bounds[1:]] - total[bounds[:-1]] + size).view(np.int64)
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
 
 
 @arrow_udf(_SKETCH)
 def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        sizes, ids, ranges = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int8)]
+        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for texts in textscan.slices(batch):
-            hashes, bounds = shingle_sets(texts)
-            n = np.diff(bounds)
-            sizes.append(n)
-            ids.append(_set_ids(hashes, bounds))
-            cell = np.repeat(np.arange(len(texts)) * RANGES, n) + (hashes >> np.uint64(58)).astype(np.int64)
-            counts = np.bincount(cell, minlength=len(texts) * RANGES)
-            ranges.append(np.minimum(counts, 127).astype(np.int8))  # a smaller count only weakens the bound
-        flat = np.concatenate(ranges)
-        yield pa.StructArray.from_arrays(
-            [
-                pa.array(np.concatenate(sizes)),
-                pa.array(np.concatenate(ids)),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, RANGES), pa.int32()), pa.array(flat)),
-            ],
-            names=_SKETCH.names,
-        )
+            hashes, bounds = shingles.shingle_sets(texts, SHINGLE)
+            sizes.append(np.diff(bounds))
+            ids.append(shingles.set_ids(hashes, bounds))
+        yield pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids))], names=_SKETCH.names)
 
 
 def _shingle_frequencies(texts: DataFrame) -> np.ndarray:
@@ -112,7 +68,7 @@ def _shingle_frequencies(texts: DataFrame) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for part in textscan.slices(batch.column(0)):
-                total += np.bincount((shingle_sets(part)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                total += np.bincount(_counter(shingles.shingle_sets(part, SHINGLE)[0]), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
 
@@ -122,152 +78,169 @@ def _shingle_frequencies(texts: DataFrame) -> np.ndarray:
     return out
 
 
-def _prefixes(texts: DataFrame, frequencies: np.ndarray, threshold: float) -> DataFrame:
-    """Rows (shingle, part, parts, set_id, n, place) of the rarest shingles of each set.
+def _prefix_length(n: np.ndarray, threshold: float) -> np.ndarray:
+    """How many of a set's first shingles hold one that it shares with every set similar to it."""
+    return np.where(n > 0, n - np.ceil(threshold * n - 1e-9).astype(np.int64) + 1, 0)
 
-    The shingles that very many documents have are dealt out over several parts.
-    """
-    typical = int(np.median(frequencies))
+
+def _parts(hashes: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """How many parts the sets of each shingle are dealt out over: one, but for very frequent shingles."""
+    return 1 + np.maximum(frequencies[_counter(hashes)] - int(np.median(frequencies)), 0) // GROUP_ROWS
+
+
+def _prefixes(texts: DataFrame, frequencies: np.ndarray, threshold: float) -> DataFrame:
+    """Rows (shingle, part, split, set_id) of the rarest shingles of each set; ``split`` ones have several parts."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are passed on once
         for batch in batches:
-            for texts in textscan.slices(batch.column(0)):
-                documents, hashes = shingles(texts)
-                count = frequencies[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
-                rank = np.minimum(count, (1 << 24) - 1).astype(np.uint64)
-                keys = (rank << np.uint64(40)) | (hashes >> np.uint64(24))
-                hashes, bounds = _sorted_sets(documents, hashes, keys, len(texts))
-                n = np.diff(bounds)
-                length = np.where(n > 0, n - np.ceil(threshold * n - 1e-9).astype(np.int64) + 1, 0)
-                ids = _set_ids(hashes, bounds)  # they do not depend on the order within a set
+            for part in textscan.slices(batch.column(0)):
+                hashes, bounds = shingles.shingle_sets(part, SHINGLE)
+                n, ids = np.diff(bounds), shingles.set_ids(hashes, bounds)
+                length = _prefix_length(n, threshold)
                 length[[x in seen or seen.add(x) is not None for x in ids.tolist()]] = 0
+                order = np.lexsort((frequencies[_counter(hashes)], np.repeat(np.arange(len(n)), n)))  # ties by hash
                 at, owner = textscan.expand(bounds[:-1], bounds[:-1] + length)
-                ids, kept = ids[owner], hashes[at]
-                parts = 1 + np.maximum(frequencies[(kept % np.uint64(COUNTERS)).astype(np.int64)] - typical, 0) // GROUP_ROWS
-                part = (textscan.mix(ids.view(np.uint64)) % parts.astype(np.uint64)).astype(np.int32)
+                kept, ids = hashes[order[at]], ids[owner]
+                parts = _parts(kept, frequencies)
+                dealt = (textscan.mix(ids.view(np.uint64)) % parts.astype(np.uint64)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(kept.view(np.int64)), pa.array(dealt), pa.array(parts > 1), pa.array(ids)],
+                    names=["shingle", "part", "split", "set_id"],
+                )
+
+    return texts.mapInArrow(emit, "shingle bigint, part int, split boolean, set_id bigint")
+
+
+def _rare_prefixes(sets: DataFrame, frequencies: np.ndarray, threshold: float) -> DataFrame:
+    """Prefixes of packed sets (set_id, shingles, own), where ``own`` are the shingles that no other set has.
+
+    Rows (shingle, part, parts, set_id, n, common, place, behind): the size of the set, how many shingles it has
+    in common with any others, the place of this one, and how many follow it in each hash range.
+    """
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for set_id, packed, own in zip(*batch.columns, strict=True):
+                hashes = np.frombuffer(packed.as_buffer(), np.uint64)
+                own = own.values.to_numpy().view(np.uint64) if own.is_valid else np.zeros(0, np.uint64)
+                length = int(_prefix_length(np.array([len(hashes)]), threshold)[0]) - len(own)
+                if length <= 0:
+                    continue
+                common = np.setdiff1d(hashes, own, assume_unique=True)
+                common = common[np.lexsort((common, frequencies[_counter(common)]))]
+                kept = common[:length]
+                ranges = (common >> np.uint64(60)).astype(np.int64)
+                passed = np.cumsum(ranges[: len(kept), None] == np.arange(RANGES), axis=0)
+                behind = np.minimum(np.bincount(ranges, minlength=RANGES) - passed, 127).astype(np.int8)
+                parts = _parts(kept, frequencies)
+                dealt = textscan.mix(np.array([set_id.as_py()]).view(np.uint64)) % parts.astype(np.uint64)
+                n = len(kept)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(kept.view(np.int64)),
-                        pa.array(part),
+                        pa.array(dealt.astype(np.int32)),
                         pa.array(parts.astype(np.int32)),
-                        pa.array(ids),
-                        pa.array(n[owner].astype(np.int32)),
-                        pa.array((at - bounds[:-1][owner]).astype(np.int32)),
+                        pa.array(np.full(n, set_id.as_py())),
+                        pa.array(np.full(n, len(hashes), np.int32)),
+                        pa.array(np.full(n, len(common), np.int32)),
+                        pa.array(np.arange(len(own), len(own) + n, dtype=np.int32)),
+                        pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * RANGES, pa.int32()), pa.array(behind.reshape(-1))),
                     ],
-                    names=["shingle", "part", "parts", "set_id", "n", "place"],
+                    names=["shingle", "part", "parts", "set_id", "n", "common", "place", "behind"],
                 )
 
-    return texts.mapInArrow(emit, "shingle bigint, part int, parts int, set_id bigint, n int, place int")
+    return sets.select("set_id", "shingles", "own").mapInArrow(
+        emit, "shingle bigint, part int, parts int, set_id bigint, n int, common int, place int, behind array<tinyint>"
+    )
 
 
-def _least_overlap(n: Column, m: Column, threshold: float) -> Column:
-    return F.ceil(threshold / (1 + threshold) * (n + m) - 1e-9)
+def _least_overlap(x: str, y: str, threshold: float) -> Column:
+    return F.ceil(threshold / (1 + threshold) * (F.col(f"{x}.n") + F.col(f"{y}.n")) - 1e-9)
 
 
-def _may_match(n: Column, place: Column, m: Column, other_place: Column, threshold: float) -> Column:
-    """Length filter, and what can still overlap from the shared shingle on."""
-    rest = 1 + F.least(n - place, m - other_place) - 1
-    return (F.least(n, m) >= threshold * F.greatest(n, m) - 1e-9) & (rest >= _least_overlap(n, m, threshold))
+def _may_match(x: str, y: str, threshold: float) -> Column:
+    """Whether two sets can be similar if this is the first shingle that they share.
 
+    Their lengths must be close, and enough shingles must follow the shared one. Those that follow it can only be
+    equal within a hash range, so the differences in number, range by range, must leave enough as well.
+    """
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    left, right = n - F.col(f"{x}.place") - 1, m - F.col(f"{y}.place") - 1
+    least = _least_overlap(x, y, threshold)
+    apart = F.aggregate(
+        F.zip_with(f"{x}.behind", f"{y}.behind", lambda a, b: F.abs(a.cast("int") - b.cast("int"))), F.lit(0), lambda s, d: s + d
+    )
+    close = F.least(n, m) >= threshold * F.greatest(n, m) - 1e-9
+    return close & (1 + F.least(left, right) >= least) & (apart <= left + right - 2 * (least - 1))
 
-def _packed_sets(texts: DataFrame) -> DataFrame:
-    """One row (set_id, shingles) per set; the sorted shingles as numbers of _KEY_BYTES bytes."""
 
-    @arrow_udf(BinaryType())
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            out = []
-            for part in textscan.slices(batch):
-                hashes, bounds = shingle_sets(part)
-                raw = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].tobytes()
-                out += [raw[a * _KEY_BYTES : b * _KEY_BYTES] for a, b in zip(bounds, bounds[1:], strict=False)]
-            yield pa.array(out, pa.binary())
-
-    return texts.select("set_id", pack("text").alias("shingles"))
-
-
-def _verifier(threshold: float):
-    def unpack(raw: bytes) -> np.ndarray:
-        wide = np.zeros((len(raw) // _KEY_BYTES, 8), np.uint8)
-        wide[:, 8 - _KEY_BYTES :] = np.frombuffer(raw, np.uint8).reshape(-1, _KEY_BYTES)
-        return wide.reshape(-1).view(">u8").astype(np.int64)
-
-    @arrow_udf(BooleanType())
-    def linked(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b, strict=True):
-            x, y = unpack(x.as_py()), unpack(y.as_py())
-            both = np.sort(np.concatenate([x, y]), kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            out.append(common >= threshold * (len(x) + len(y) - common) - 1e-9)
-        return pa.array(out, pa.bool_())
-
-    return linked
-
-
-def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets overlap enough."""
-    ranges = sets.select("set_id", "n", "ranges")
-    pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for side in "ab":
-        pairs = pairs.join(ranges.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("ranges").alias(f"r_{side}")), side)
-    apart = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0), lambda s, d: s + d)
-    n, m = F.col("n_a"), F.col("n_b")
-    pairs = stored(pairs.where(apart <= n + m - 2 * _least_overlap(n, m, threshold)).select("a", "b"), "set-pairs")
-    # one document of each set that takes part brings its shingles
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
-    needed = stored(needed.select("set_id", "digest"), "needed-sets")
-    chosen = documents.join(needed, "digest").dropDuplicates(["digest"])
-    packed = stored(_packed_sets(chosen.select("set_id", "text")), "packed-sets")
-    joined = pairs.join(packed.withColumnsRenamed({"set_id": "a", "shingles": "x"}), "a").join(
-        packed.withColumnsRenamed({"set_id": "b", "shingles": "y"}), "b"
-    )
-    return stored(joined.where(_verifier(threshold)("x", "y")).select("a", "b"), "set-links")
+def _compared(pairs: DataFrame, packed: DataFrame, threshold: float) -> DataFrame:
+    """Rows (a, b, overlap, linked) for pairs of set ids, by their whole sets."""
+    for side, name in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(packed.select(F.col("set_id").alias(side), F.col("shingles").alias(name)), side)
+    total = (F.length("x") + F.length("y")) / 8
+    pairs = pairs.select("a", "b", total.alias("total"), shingles.overlap("x", "y").alias("overlap"))
+    linked = F.col("overlap") >= threshold * (F.col("total") - F.col("overlap")) - 1e-9
+    return stored(pairs.select("a", "b", "overlap", linked.alias("linked")), "compared-sets")
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
 def similar_sets(documents: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
     """For documents (id, text): the table (id, digest, n, set_id), and (node, root) of linked set ids."""
     small_batches(documents)
     documents = documents.withColumn("digest", F.xxhash64("id", "text"))
-    sketched = documents.withColumn("s", _sketch("text")).select("id", "digest", "s.*")
-    members = stored(sketched, "shingle-sets")
-    sets = members.where("n > 0").groupBy("set_id").agg(
-        F.first("n").alias("n"), F.first("ranges").alias("ranges"), F.min("digest").alias("digest")
-    )
+    members = stored(documents.withColumn("s", _sketch("text")).select("id", "digest", "s.*"), "shingle-sets")
     texts = documents.select("text")
-    prefixes = _prefixes(texts, _shingle_frequencies(texts), threshold)
-    # dealt out once, for both the removal of copies and the windows
-    prefixes = prefixes.repartition("shingle", "part").dropDuplicates(["shingle", "part", "set_id"])
-
-    group = Window.partitionBy("shingle", "part")
-    # three orders give three pivots, the same ones for shingles that the same documents share
-    order = F.xxhash64("set_id", F.pmod("shingle", F.lit(3)))
-    pivot = F.min(F.struct(order.alias("order"), "set_id", "n", "place")).over(group)
-    # a set alone in its part may still share the shingle with sets in the other parts
-    shared = stored(
-        prefixes.withColumns({"pivot": pivot, "size": F.count("*").over(group)}).where("size > 1 or parts > 1").drop("size", "parts"),
-        "shared-shingles",
-    )
-    match = _may_match(F.col("n"), F.col("place"), F.col("pivot.n"), F.col("pivot.place"), threshold)
-    near = shared.where(match).select(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b"))
-    links = _links(near, sets, documents, threshold)
-    roots = connected_components(links)
-
-    # what is still apart: the documents of a shingle that lie in more than one component
-    placed = shared.drop("pivot", "part").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    frequencies = _shingle_frequencies(texts)
+
+    # sets that share a prefix shingle with another one; everything below concerns these alone.
+    # A set alone in its part may still share the shingle with sets in the other parts
+    dealt = _prefixes(texts, frequencies, threshold).repartition("shingle", "part").dropDuplicates(["shingle", "part", "set_id"])
+    size = F.count("*").over(Window.partitionBy("shingle", "part"))
+    near = dealt.withColumn("size", size).where("size > 1 or split").select("set_id").distinct()
+    near = members.where("n > 0").groupBy("set_id").agg(F.min("digest").alias("digest")).join(near, "set_id")
+    near = stored(near, "near-sets")
+    chosen = documents.join(near, "digest").dropDuplicates(["digest"])
+    packed = stored(chosen.select("set_id", shingles.packed(SHINGLE)("text").alias("shingles")), "near-shingles")
+
+    own = shingles.unshared(packed).groupBy("set_id").agg(F.collect_list("shingle").alias("own"))
+    rare = stored(_rare_prefixes(packed.join(own, "set_id", "left"), frequencies, threshold), "rare-shingles")
+
+    # the set with the smallest part of its own is the most likely to be similar to the others
+    hub = F.min(F.struct((-F.col("common") / F.col("n")).alias("order"), "set_id", "n", "place", "behind"))
+    hubs = rare.groupBy("shingle").agg(hub.alias("h"), F.max("parts").alias("parts"), F.count("*").alias("sets")).where("sets > 1")
+    hubs = hubs.select("shingle", "h", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    placed = stored(rare.join(hubs.select("shingle", "part", "h"), ["shingle", "part"]).withColumn("hub", F.col("h.set_id")), "shared-shingles")
+    near_hub = placed.alias("x").where((F.col("set_id") != F.col("hub")) & _may_match("x", "h", threshold))
+    compared = _compared(near_hub.select(*_pair("set_id", "hub")).distinct(), packed, threshold)
+    roots = connected_components(compared.where("linked").select("a", "b"))
+
+    # What is still apart: sets of a shingle that lie in more than one component. How much two of them can have
+    # in common follows from what each shares with the hub, and with any other set outside the hub
+    placed = placed.drop("h", "part", "parts").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("root", F.coalesce("root", "set_id"))
     mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = stored(placed.join(mixed.select("shingle"), "shingle"), "unlinked-shingles")
-    x, y = apart.alias("x"), apart.alias("y")
-    wanted = (F.col("x.root") < F.col("y.root")) & _may_match(
-        F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), threshold
-    )
-    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & wanted).select(
-        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")
+    apart = placed.join(mixed.select("shingle"), "shingle").select("*", *_pair("set_id", "hub"))
+    apart = apart.join(compared.select("a", "b", "overlap"), ["a", "b"], "left").drop("a", "b")
+    inside = F.when(F.col("set_id") == F.col("hub"), F.col("n")).otherwise(F.col("overlap"))
+    apart = apart.withColumn("inside", inside).withColumn("outside", F.greatest(F.col("common") - F.col("inside"), F.lit(0)))
+    apart = stored(apart.drop("hub", "overlap"), "unlinked-sets")
+    most = F.least("x.inside", "y.inside") + F.least("x.outside", "y.outside")
+    known = F.col("x.inside").isNotNull() & F.col("y.inside").isNotNull()
+    enough = ~known | (most >= _least_overlap("x", "y", threshold))
+    rest = apart.alias("x").join(
+        apart.alias("y"),
+        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & enough & _may_match("x", "y", threshold),
     )
-    more = _links(rest, sets, documents, threshold)
-    return members, connected_components(links.union(more))
+    rest = rest.select(*_pair("x.set_id", "y.set_id")).distinct().join(compared, ["a", "b"], "left_anti")
+    more = _compared(rest, packed, threshold).where("linked").select("a", "b")
+    if more.isEmpty():
+        return members, roots
+    return members, connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:

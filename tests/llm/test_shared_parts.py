@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from cellflow.llm import conversation_trie, dataset_manifest, minhash
+from cellflow.llm import conversation_trie, dataset_manifest, minhash, ngram_join
 
 
 def _made_up_documents() -> list[tuple]:
@@ -26,30 +26,58 @@ def _made_up_documents() -> list[tuple]:
     return rows + [(100 + i, text) for i, text in enumerate(odd)] + [rows[3]]
 
 
-def _shingles(text: str | None) -> frozenset:
+def _shingles(text: str | None, size: int) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return frozenset(tuple(words[i : i + 3]) for i in range(max(len(words) - 2, min(len(words), 1))))
+    return frozenset(tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, min(len(words), 1))))
 
 
-def test_near_copies_match_all_pairs(spark):
-    rows = _made_up_documents()
-    root = {i: i for i, _ in rows}
-    sets = {i: _shingles(text) for i, text in rows}
+def _groups_by_all_pairs(rows: list[tuple], size: int, percent: int) -> list[tuple]:
+    """(id, number of shingles, smallest linked id) of every row, from comparing all pairs."""
+    sets = {i: _shingles(text, size) for i, text in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    root = {i: i for i in sets}
     changed = True
     while changed:
         changed = False
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * len(sets[a] | sets[b]) and root[a] != root[b]:
-                    root[a] = root[b] = min(root[a], root[b])
-                    changed = True
+        for a, b in links:
+            if root[a] != root[b]:
+                root[a] = root[b] = min(root[a], root[b])
+                changed = True
+    return sorted((i, len(sets[i]), root[i]) for i, _ in rows)
+
+
+def test_near_copies_match_all_pairs(spark):
+    rows = _made_up_documents()
     documents = spark.createDataFrame([(*r, 0) for r in rows], "doc_id bigint, text string, set_id int")
     found = minhash.near_duplicates(documents).collect()
-    assert sorted(map(tuple, found)) == sorted((i, len(sets[i]), root[i]) for i, _ in rows)
+    assert sorted(map(tuple, found)) == _groups_by_all_pairs(rows, 3, 85)
     assert minhash.near_duplicates(documents.limit(0)).count() == 0
 
 
+def _copies_around_the_threshold() -> list[tuple]:
+    """Made-up copies of three texts: cut short, or with a few words changed to the same few others."""
+    draw = random.Random(11)
+    rows = []
+    for length in (60, 150, 150):
+        words = [f"v{draw.randrange(5_000)}" for _ in range(length)]
+        for _ in range(50):
+            copy = words[draw.randrange(length // 6) : length - draw.randrange(length // 6)]
+            for at in draw.sample(range(len(copy) // 10), draw.randrange(4)):
+                copy[10 * at] = draw.choice(["p", "q"])
+            rows.append((len(rows), " ".join(copy)))
+    draw.shuffle(rows)
+    return rows
+
+
+@pytest.mark.parametrize("group_rows", [ngram_join.GROUP_ROWS, 20])
+def test_joined_near_copies_match_all_pairs(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(ngram_join, "GROUP_ROWS", group_rows)  # the smaller one deals frequent shingles out over parts
+    rows = _made_up_documents() + [(1_000 + i, text) for i, text in _copies_around_the_threshold()]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = found.select("id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, found)) == _groups_by_all_pairs(rows, 5, 75)
+
+
 def _plain_trie(conversations: dict[int, tuple]) -> list[tuple]:
     members: dict[tuple, list[int]] = {}
     for conv, turns in conversations.items():
@@ -123,7 +151,7 @@ def test_manifest_of_odd_rows(spark):
 
 def test_columns_with_clashing_names(spark):
     """Columns named like the operators' own come back as they were."""
-    from cellflow.llm import line_dedup, ngram_join, quoted_replies
+    from cellflow.llm import line_dedup, quoted_replies
 
     extra = ["removal_id", "removal_digest", "kept_id", "kept_digest", "component", "linked_thread", "linked_place"]
     # made-up texts: two equal documents, and a reply that quotes the message before it
