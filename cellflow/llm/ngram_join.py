@@ -5,9 +5,9 @@ linked if their sets overlap by at least ``threshold``. Such a pair must share a
 shingle among the first few of each set, if all sets are sorted alike. Equal
 sets count as one throughout.
 
-The join has two passes. The first sorts by approximate frequency, and finds the
-sets that share a prefix shingle with any other set. Among these alone, the
-second counts which shingles a single set has. They come first in the order, so
+The join has two passes. The first sorts by approximate frequency. It takes
+longer prefixes, in which similar sets must share more than one shingle, and
+finds the sets that share as many with any others. Among these alone, the second counts which shingles a single set has. They come first in the order, so
 they fill the prefixes of sets that differ too much from all others, and these
 drop out. The sets left are joined on their prefix shingles. Their lengths, the
 places of the shared shingle, and what follows it rule out most pairs before
@@ -40,6 +40,8 @@ THRESHOLD = 0.75
 COUNTERS = 1 << 17
 #: hash ranges that the part of a set behind a shared shingle is split into
 RANGES = 16
+#: share of a set's shingles that the prefixes of the first pass are longer by
+EXTRA = 0.1
 #: sets of one shingle that are handled together
 GROUP_ROWS = 20_000
 
@@ -89,7 +91,11 @@ def _parts(hashes: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, frequencies: np.ndarray, threshold: float) -> DataFrame:
-    """Rows (shingle, part, split, set_id) of the rarest shingles of each set; ``split`` ones have several parts."""
+    """Rows (shingle, part, split, set_id) of the rarest shingles of each set; ``split`` ones have several parts.
+
+    The prefixes are so long that a set shares EXTRA of its own size, or of the other's if that is smaller, with
+    the prefix of every set similar to it.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are passed on once
@@ -97,7 +103,7 @@ def _prefixes(texts: DataFrame, frequencies: np.ndarray, threshold: float) -> Da
             for part in textscan.slices(batch.column(0)):
                 hashes, bounds = shingles.shingle_sets(part, SHINGLE)
                 n, ids = np.diff(bounds), shingles.set_ids(hashes, bounds)
-                length = _prefix_length(n, threshold)
+                length = np.minimum(_prefix_length(n, threshold) + np.maximum((EXTRA * n).astype(np.int64) - 1, 0), n)
                 length[[x in seen or seen.add(x) is not None for x in ids.tolist()]] = 0
                 order = np.lexsort((frequencies[_counter(hashes)], np.repeat(np.arange(len(n)), n)))  # ties by hash
                 at, owner = textscan.expand(bounds[:-1], bounds[:-1] + length)
@@ -197,13 +203,15 @@ def similar_sets(documents: DataFrame, threshold: float = THRESHOLD) -> tuple[Da
     texts = documents.select("text")
     frequencies = _shingle_frequencies(texts)
 
-    # sets that share a prefix shingle with another one; everything below concerns these alone.
+    # sets that share enough of their prefix with others; everything below concerns these alone.
     # A set alone in its part may still share the shingle with sets in the other parts
     dealt = _prefixes(texts, frequencies, threshold).repartition("shingle", "part").dropDuplicates(["shingle", "part", "set_id"])
     size = F.count("*").over(Window.partitionBy("shingle", "part"))
-    near = dealt.withColumn("size", size).where("size > 1 or split").select("set_id").distinct()
-    near = members.where("n > 0").groupBy("set_id").agg(F.min("digest").alias("digest")).join(near, "set_id")
-    near = stored(near, "near-sets")
+    near = dealt.withColumn("size", size).where("size > 1 or split").groupBy("set_id").agg(F.count("*").alias("shared"))
+    sets = members.where("n > 0").groupBy("set_id").agg(F.min("digest").alias("digest"), F.first("n").alias("n"))
+    smallest = F.ceil(threshold * F.col("n") - 1e-9)  # of the sets that can be similar
+    near = sets.join(near, "set_id").where(F.col("shared") >= F.floor(EXTRA * smallest))
+    near = stored(near.select("set_id", "digest"), "near-sets")
     chosen = documents.join(near, "digest").dropDuplicates(["digest"])
     packed = stored(chosen.select("set_id", shingles.packed(SHINGLE)("text").alias("shingles")), "near-shingles")
 
