@@ -32,10 +32,18 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``event`` (the parsed value), ``event_timestamp`` and ``reason`` (NULL if valid)."""
-    expected = F.create_map(*[x for kv in schemas.TOPIC_EVENT_TYPE.items() for x in map(F.lit, kv)])
-    decoded = records.withColumn("event", decode_event("value")).withColumn(
-        "event_timestamp", parse_event_time(F.col("event.timestamp"))
-    )
+    return check_events(records.withColumn("event", decode_event("value")))
+
+
+def topic_event_type() -> Column:
+    """The event type that a record's topic carries; NULL for other topics."""
+    known = F.create_map(*[x for kv in schemas.TOPIC_EVENT_TYPE.items() for x in map(F.lit, kv)])
+    return F.try_element_at(known, F.col("topic"))
+
+
+def check_events(records: DataFrame) -> DataFrame:
+    """Add ``event_timestamp`` and ``reason`` to records that have their parsed ``event``."""
+    decoded = records.withColumn("event_timestamp", parse_event_time(F.col("event.timestamp")))
     value = F.col("value")
     # the parser takes the texts "NaN" and "Infinity" for numbers
     numbers = ("customer_id", "from.customer_id", "to.customer_id", "call_duration_seconds", "billing_info.amount")
@@ -47,7 +55,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         .when(~is_json_object(value), F.lit("malformed"))
         .when(F.col("event._corrupt_record").isNotNull() | not_finite, F.lit("bad_type"))
         .when(
-            ~F.coalesce(F.col("event.event_type") == F.try_element_at(expected, F.col("topic")), F.lit(False)),
+            ~F.coalesce(F.col("event.event_type") == topic_event_type(), F.lit(False)),
             F.lit("wrong_event_type"),
         )
         .when(F.col("event_timestamp").isNull(), F.lit("bad_timestamp"))

@@ -155,3 +155,58 @@ SELECT * FROM fact_events
 
 # the fact built from the records cleaned off the topics (silver replaced by the cleaned rows)
 STREAM_REFRESH_GOLD_SQL = _stream_refresh_gold()
+
+_RAW_AMOUNT = "json_extract_string(fv, '$.billing_info.amount')"
+_RAW_TIME = "json_extract_string(fv, '$.timestamp')"
+_TYPE_OF_TOPIC = "(CASE topic WHEN 'sms_event' THEN 'sms' WHEN 'call_event' THEN 'call' END)"
+
+RECOVER_QUARANTINED_MESSAGES_SQL = f"""
+WITH {CLASSIFIED_CTE},
+q AS (SELECT topic, kafka_partition, kafka_offset, reason, jv,
+             CASE WHEN json_valid(value) THEN value END AS av FROM c WHERE reason IS NOT NULL),
+l AS (SELECT *, CASE WHEN json_type(av) = 'ARRAY' AND json_array_length(av) = 1 AND json_type(av, '$[0]') = 'OBJECT'
+                     THEN json_extract(av, '$[0]') ELSE jv END AS fv FROM q),
+f AS (SELECT *,
+  CASE WHEN json_type(fv, '$.billing_info.amount') = 'VARCHAR'
+       THEN (CASE WHEN regexp_full_match({_RAW_AMOUNT}, '-?[0-9]+([.][0-9]+)?( EGP)?')
+                  THEN CAST(replace({_RAW_AMOUNT}, ' EGP', '') AS DOUBLE) END)
+       WHEN json_type(fv, '$.billing_info.amount') IN {_NUMERIC}
+       THEN CAST(json_extract_string(fv, '$.billing_info.amount') AS DOUBLE) END AS amount,
+  coalesce(
+    {EVENT_TIME.format(c=_RAW_TIME)},
+    CASE WHEN regexp_full_match({_RAW_TIME}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN try_strptime({_RAW_TIME}, '%Y-%m-%d %H:%M:%S') END,
+    CASE WHEN regexp_full_match({_RAW_TIME}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+         THEN try_strptime({_RAW_TIME}, '%Y-%m-%dT%H:%M:%SZ') END,
+    CASE WHEN regexp_full_match({_RAW_TIME}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+         THEN try_strptime({_RAW_TIME}, '%d-%m-%Y %H:%M:%S') END) AS event_timestamp FROM l),
+s AS (SELECT *, coalesce(fv IS NOT NULL AND event_timestamp IS NOT NULL
+    AND coalesce(json_type(fv, '$.from') IN {_PARTY}, true)
+    AND coalesce(json_type(fv, '$.to') IN {_PARTY}, true)
+    AND coalesce(json_type(fv, '$.billing_info') IN {_PARTY}, true)
+    AND coalesce(json_type(fv, '$.customer_id') IN {_NUMERIC}, true)
+    AND coalesce(json_type(fv, '$.from.customer_id') IN {_NUMERIC}, true)
+    AND coalesce(json_type(fv, '$.to.customer_id') IN {_NUMERIC}, true)
+    AND coalesce(json_type(fv, '$.call_duration_seconds') IN {_NUMERIC}, true)
+    AND (amount IS NOT NULL OR coalesce(json_type(fv, '$.billing_info.amount'), 'NULL') = 'NULL')
+    AND {_TYPE_OF_TOPIC} IS NOT NULL
+    AND coalesce(lower(trim(json_extract_string(fv, '$.event_type'))), {_TYPE_OF_TOPIC}) = {_TYPE_OF_TOPIC}, false)
+  AS recovered FROM f)
+SELECT topic, kafka_partition, kafka_offset, reason, recovered,
+       CASE WHEN recovered THEN event_timestamp END AS event_timestamp, CASE WHEN recovered THEN amount END AS amount
+FROM s
+"""
+
+STREAM_SPEND_ALERTS_SQL = f"""
+WITH {CLASSIFIED_CTE},
+v AS (SELECT topic, value, kafka_partition AS p, kafka_offset AS o, CAST(kafka_ts AS TIMESTAMP) AS kt,
+             {_s('$.from.number')} AS number, CAST(date_trunc('month', {EVENT_TIME.format(c=_s('$.timestamp'))}) AS DATE) AS month,
+             coalesce(CAST(round({_d('$.billing_info.amount')}, 4) AS DECIMAL(28,4)), 0) AS amount
+      FROM c WHERE reason IS NULL),
+f AS (SELECT * FROM v WHERE number IS NOT NULL QUALIFY row_number() OVER (PARTITION BY topic, value ORDER BY kt, p, o) = 1),
+t AS (SELECT *, sum(amount) OVER (PARTITION BY number, month ORDER BY kt, topic, p, o ROWS UNBOUNDED PRECEDING) AS total FROM f),
+m AS (SELECT number, month, sum(amount) AS spend FROM f GROUP BY ALL)
+SELECT number, month, kt AS alert_ts, CAST(total AS DOUBLE) AS spend_at_alert, CAST(spend AS DOUBLE) AS spend
+FROM t JOIN m USING (number, month) WHERE total > 10
+QUALIFY row_number() OVER (PARTITION BY number, month ORDER BY kt, topic, p, o) = 1
+"""
