@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellflow import schemas
 from cellflow.session import run_dir, use_utc
 from cellflow.sources.tables import Tables
-from cellflow.streaming import jobs
+from cellflow.streaming import jobs, spending
 from cellflow.streaming.refresh import StreamRefresh
 from cellflow.streaming.sources import file_records
 
@@ -46,6 +46,11 @@ def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.late_stream(_records(spark, tables_dir), run_dir(spark, "late_records"))
 
 
+def stream_spend_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers whose charges of a month passed the limit: when, by how much, and what they spent in all."""
+    return spending.watch_spending(_records(spark, tables_dir), run_dir(spark, "spend_alerts"))
+
+
 def stream_refresh_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flow per micro-batch, ending with the event fact."""
     records = _records(spark, tables_dir)
