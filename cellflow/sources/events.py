@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellflow import schemas
 from cellflow.sources.lookups import CORRUPT, read_json_array
+from cellflow.storage import written
 
 log = logging.getLogger(__name__)
 
@@ -53,9 +53,9 @@ def read_events(
         .option("columnNameOfCorruptRecord", CORRUPT)
         .json(paths)
         .withColumn("file_name", F.col("_metadata.file_path"))
-        # the corrupt column may only be queried from a materialized result
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # the corrupt column may only be queried from a stored result
+    raw = written(raw, "parsed-json")
     good = raw.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
     bad = raw.where(F.col(CORRUPT).isNotNull()).select(
         "file_name", F.lit("unreadable_json").alias("reason"), F.col(CORRUPT).alias("raw")

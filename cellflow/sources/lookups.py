@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellflow.storage import written
+
 log = logging.getLogger(__name__)
 
 CORRUPT = "_corrupt_record"
@@ -30,9 +31,9 @@ def read_json_array(spark: SparkSession, paths: str | list[str], schema: T.Struc
         .option("columnNameOfCorruptRecord", CORRUPT)
         .json(paths)
         .withColumn("file_name", F.col("_metadata.file_path"))
-        # the corrupt column may only be queried from a materialized result
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # the corrupt column may only be queried from a stored result
+    raw = written(raw, "parsed-json")
     bad_files = raw.where(F.col(CORRUPT).isNotNull()).select("file_name").distinct()
     quarantine = bad_files.select("file_name", F.lit("unreadable_json").alias("reason"))
     rows = raw.join(bad_files, "file_name", "left_anti").select(*schema.fieldNames())
