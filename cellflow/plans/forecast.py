@@ -8,6 +8,8 @@ bring, so that they do not return in the forecast every week.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +71,7 @@ def forecast_week(counts: DataFrame, since: str, until: str) -> DataFrame:
     Rows (cell_site, hour_start, n_forecast, n_actual), where ``n_actual`` is what ``counts`` has for that week.
     """
     begin, end = F.lit(since).cast("timestamp"), F.lit(until).cast("timestamp")
-    days = counts.sparkSession.range(1).select(F.datediff(end, begin)).first()[0]
+    days = (dt.datetime.fromisoformat(until) - dt.datetime.fromisoformat(since)).days
     ahead = F.floor((F.unix_seconds("hour_start") - F.unix_seconds(end)) / 3600)
     learned = counts.where((F.col("hour_start") >= begin) & (F.col("hour_start") < end)).select(
         "cell_site", "hour_start", "n", F.hour("hour_start").alias("hour"), F.pmod(ahead, F.lit(WEEK_HOURS)).cast("int").alias("slot")
