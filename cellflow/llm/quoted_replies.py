@@ -36,8 +36,9 @@ def link_replies(
     """Messages without quotes, with columns reply_to, root, depth and quoted_lines.
 
     ``reply_to`` is the place of the answered message, an earlier one of the same
-    thread: the latest whose whole text is quoted at level one. If there is none, the
-    quoted lines decide: the answer is to the latest message that can have written
+    thread: the latest whose whole text is quoted at level one. Deeper quotes tell equal
+    texts apart: a message that itself quoted what stands there goes before a later one
+    that did not. If no whole text is quoted, the quoted lines decide: the answer is to the latest message that can have written
     them all or, if several messages are quoted, to the latest that brought a new line. ``root`` is
     the message at the start of the chain and ``depth`` the number of replies
     since, so ordering a thread by (root, depth, place) puts replies after what
@@ -52,25 +53,40 @@ def link_replies(
     parsed = F.transform(lines, lambda x: F.struct(quote_level(x).alias("level"), normalised(x).alias("line")))
     cut = messages.select(thread.alias("thread"), place.alias("place"), parsed.alias("lines")).where("thread is not null and place is not null")
 
+    def passages(first: int) -> Column:
+        """Hashes of the text at each level from ``first`` on, levels counted from there."""
+        said = F.filter("lines", lambda x: (x["level"] >= first) & (x["line"] != ""))
+        levels = F.array_sort(F.array_distinct(F.transform(said, lambda x: x["level"])))
+
+        def passage(n: Column) -> Column:
+            text = F.transform(F.filter(said, lambda x: x["level"] == n), lambda x: x["line"])
+            return F.struct((n - first).alias("level"), F.xxhash64(F.array_join(text, "\n")).alias("hash"))
+
+        return F.transform(levels, passage)
+
     def parts(level: int) -> Column:
-        """Hashes of the lines of a level, and of all of them together."""
-        found = F.transform(F.filter("lines", lambda x: (x["level"] == level) & (x["line"] != "")), lambda x: x["line"])
+        """Hashes of the lines of a level, and of its whole text: alone, then with what that quotes, level by level."""
 
-        def part(text: Column, whole: bool) -> Column:
-            return F.struct(F.lit(level).alias("level"), F.lit(whole).alias("whole"), F.xxhash64(text).alias("hash"))
+        def part(levels: Column, hashed: Column) -> Column:
+            return F.struct(F.lit(level).alias("level"), levels.alias("levels"), F.xxhash64(hashed).alias("hash"))
 
-        together = F.filter(F.array(F.array_join(found, "\n")), lambda x: x != "")
-        return F.concat(F.transform(found, lambda x: part(x, False)), F.transform(together, lambda x: part(x, True)))
+        found = F.filter("lines", lambda x: (x["level"] == level) & (x["line"] != ""))
+        whole = F.col(f"from_{level}")
+        return F.concat(
+            F.transform(found, lambda x: part(F.lit(0), x["line"])),
+            F.transform(whole, lambda _, i: part(i + 1, F.slice(whole, 1, i + 1))),
+        )
 
+    cut = cut.withColumns({"from_0": passages(0), "from_1": passages(1)})
     cut = stored(cut.select("thread", "place", F.explode(F.concat(parts(0), parts(1))).alias("part")).select("thread", "place", "part.*"), "message-lines")
     # one row for each quoted line, however many messages wrote it; quotes come before what their own message wrote
-    earlier = Window.partitionBy("thread", "whole", "hash").orderBy("place", F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("thread", "levels", "hash").orderBy("place", F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
     writer = F.when(F.col("level") == 0, F.col("place"))
     quotes = cut.withColumns({"first": F.min(writer).over(earlier), "latest": F.max(writer).over(earlier)}).where("level = 1 and first is not null")
-    line = ~F.col("whole")
+    line = F.col("levels") == 0
     parents = quotes.groupBy("thread", "place").agg(
         F.coalesce(
-            F.max(F.when(F.col("whole"), F.col("latest"))),
+            F.max(F.when(~line, F.struct("levels", "latest")))["latest"],
             F.greatest(F.max(F.when(line, F.col("first"))), F.min(F.when(line, F.col("latest")))),
         ).alias("reply_to")
     )

@@ -273,6 +273,22 @@ def test_quotes_of_repeated_messages_link_to_the_latest(spark):
     assert found == {1: None, 2: None, 3: None, 4: None, 5: None, 6: 5, 7: 3, 8: 1, 9: 6}
 
 
+def test_deeper_quotes_tell_equal_messages_apart(spark):
+    # an invented thread in which two questions get the same answer
+    thread = [
+        (1, "Is it open?"),
+        (2, "Is it far?"),
+        (3, "> Is it open?\nNo."),
+        (4, "> Is it far?\nNo."),
+        (5, ">> Is it open?\n> No.\nA pity."),
+        (6, "> No.\nGood."),
+        (7, ">>> Is it open?\n>> No.\n> A pity.\nIndeed."),
+    ]
+    rows = spark.createDataFrame([("t", *m) for m in thread], "conv_id string, turn int, text string")
+    found = {r.turn: (r.reply_to, r.root, r.depth) for r in quoted_replies.link_replies(rows).collect()}
+    assert found == {1: (None, 1, 0), 2: (None, 2, 0), 3: (1, 1, 1), 4: (2, 2, 1), 5: (3, 1, 2), 6: (4, 2, 2), 7: (5, 1, 3)}
+
+
 def test_archives_of_both_versions(spark, scratch):
     # made-up captures; the same long payload three times, the earliest in the second file
     page = b"HTTP/1.1 200 OK\r\n\r\n" + b"payload " * 20
