@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +34,14 @@ def rank_by_contacts(contacts: DataFrame, accuracy: float = ACCURACY) -> DataFra
     if no value moves by more than d * b, the later steps add up to less than d
     times the solution, as M and b have no negative entries. That ends the loop.
     """
-    between = contacts.where("sender != receiver")
-    pairs = between.groupBy("sender", "receiver").agg(F.count("*").alias("n"))
+    # the contacts are read once: all that follows needs only their pairs
+    contacts = written(contacts.groupBy("sender", "receiver").agg(F.count("*").alias("n")), "contact-pairs")
+    pairs = contacts.where("sender != receiver")
     made = pairs.groupBy("sender").agg(F.sum("n").alias("made"))
-    shares = written(pairs.join(made, "sender").select("sender", "receiver", (F.col("n") / F.col("made")).alias("share")), "contact-shares")
+    shares = pairs.join(made, "sender").select("sender", "receiver", (F.col("n") / F.col("made")).alias("share"))
+    # kept in the order in which every round joins them, so that no round moves them again
+    parts = int(contacts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = shares.repartition(parts, "sender").sortWithinPartitions("sender").persist(StorageLevel.DISK_ONLY)
 
     numbers = contacts.select(F.explode(F.array("sender", "receiver")).alias("number")).where("number is not null").distinct()
     known_by = shares.groupBy(F.col("receiver").alias("number")).agg(F.count("*").alias("n_contacted_by"))
@@ -61,6 +66,7 @@ def rank_by_contacts(contacts: DataFrame, accuracy: float = ACCURACY) -> DataFra
         )
         ranks = written(ranks.select("number", "n_contacted_by", "silent", "influence"), "contact-influence")
         moved, held, rounds = seen.get["moved"], seen.get["held"], rounds + 1
+    shares.unpersist()
     log.info("influence of %d numbers after %d rounds", n, rounds)
     return ranks.select("number", "n_contacted_by", "influence")
 

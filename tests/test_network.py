@@ -74,3 +74,17 @@ def test_calls_carried_across_hours(spark):
         ("x", 1, 2 * hour, 2),
         ("x", 2, 5, 1),
     ]
+
+
+def test_influence_reads_the_contacts_once(spark):
+    # made-up contacts, counted as they are read
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    contacts = spark.sparkContext.parallelize([("1", "2"), ("2", "1"), ("3", "1"), ("3", None), ("4", "4")], 2).map(seen)
+    found = influence.rank_by_contacts(spark.createDataFrame(contacts, "sender string, receiver string")).collect()
+    assert {r.number: r.n_contacted_by for r in found} == {"1": 2, "2": 1, "3": 0, "4": 0}
+    assert read.value == 5
