@@ -13,12 +13,15 @@ Steps:
    repeated key can never multiply fact rows.
 
 Joins: cell sites and handset models are small registers, joined directly for
-each role, so that Spark can broadcast them. The subscriber base can be large:
-its two roles are resolved as one narrow join (``subscriber_keys``), in which
-only (event id, role, number) rows are shuffled; the result, grouped by event
-id, lines up with the events, which the dedupe window has already partitioned
-by event id. Every lookup has one row per key, so Spark drops those that a
-report does not use. Adaptive skew handling splits the hot keys of bulk senders.
+each role, so that Spark can broadcast them. The subscriber base can be large.
+A load, which needs whole events, resolves its two roles as one narrow join
+(``subscriber_keys``), in which only (event id, role, number) rows are shuffled;
+the result, grouped by event id, lines up with the events, which the dedupe
+window has already partitioned by event id. A report needs few columns of an
+event, so ``build_fact`` joins the subscribers directly for each role: only the
+columns that the report reads are shuffled, and ids are not sent along. Every
+lookup has one row per key, so Spark drops those that a report does not use.
+Adaptive skew handling splits the hot keys of bulk senders.
 """
 
 from __future__ import annotations
@@ -89,26 +92,24 @@ def one_row_per_event(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 SUBSCRIBER_ROLES = {"sender_id": "sender", "receiver_id": "receiver"}
 
 
-def subscriber_keys(events: DataFrame, dim_user: DataFrame, attributes: tuple[str, ...] = ()) -> DataFrame:
+def _subscribers(dim_user: DataFrame, attributes: tuple[str, ...] = ()) -> DataFrame:
+    """One ``user`` (key and attributes) for each phone number."""
+    users = dim_user.where(F.col("phone_number").isNotNull())
+    return users.groupBy("phone_number").agg(F.min(F.struct("user_id", *attributes)).alias("user"))
+
+
+def subscriber_keys(events: DataFrame, dim_user: DataFrame) -> DataFrame:
     """``event_id`` with the subscriber keys of both roles (NULL when unmatched).
 
     Each event's numbers are unpivoted into (event_id, role, number) rows,
     joined once with one row per number, and pivoted back by event id. A hot
     sender (bulk gateway) is a skewed join key that adaptive execution splits.
-    ``attributes`` of the sender's subscriber row come along as columns.
     """
     roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(c).alias("phone_number")) for role, c in SUBSCRIBER_ROLES.items()])
     numbers = events.select("event_id", F.explode(roles).alias("r")).select("event_id", "r.*").where(F.col("phone_number").isNotNull())
-    users = dim_user.where(F.col("phone_number").isNotNull()).groupBy("phone_number").agg(
-        F.min(F.struct("user_id", *attributes)).alias("user")
-    )
-    found = numbers.join(users, "phone_number").groupBy("event_id").agg(
-        *[F.max(F.when(F.col("role") == role, F.col("user"))).alias(role) for role in SUBSCRIBER_ROLES]
-    )
-    return found.select(
-        "event_id",
-        *[F.col(f"{role}.user_id").alias(role) for role in SUBSCRIBER_ROLES],
-        *[F.col(f"sender_id.{a}").alias(a) for a in attributes],
+    users = _subscribers(dim_user).select("phone_number", "user.user_id")
+    return numbers.join(users, "phone_number").groupBy("event_id").agg(
+        *[F.max(F.when(F.col("role") == role, F.col("user_id"))).alias(role) for role in SUBSCRIBER_ROLES]
     )
 
 
@@ -126,16 +127,19 @@ def resolve_keys(
     dim_cell_site: DataFrame,
     dim_device_tac: DataFrame,
     carry: tuple[str, ...] = (),
-    sender_attributes: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Attach the seven dimension keys to one-row-per-id events and project the fact
-    (plus the ``carry`` columns and attributes of the sending subscriber)."""
-    joined = events.join(subscriber_keys(events, dim_user, sender_attributes), "event_id", "left")
-    joined = _lookup(joined, dim_cell_site, "cell_id", "site_id",
+    """Attach the seven dimension keys to one-row-per-id events and project the fact (plus the ``carry`` columns)."""
+    joined = events.join(subscriber_keys(events, dim_user), "event_id", "left")
+    return _with_registers(joined, dim_cell_site, dim_device_tac).select(*schemas.FACT_COLUMNS, *carry)
+
+
+def _with_registers(events: DataFrame, dim_cell_site: DataFrame, dim_device_tac: DataFrame) -> DataFrame:
+    """Events with the keys of cell sites, handset models and dates."""
+    joined = _lookup(events, dim_cell_site, "cell_id", "site_id",
                      {"sender_cell_site": "sender_site_id", "receiver_cell_site": "receiver_site_id"})
     joined = _lookup(joined, dim_device_tac, "tac_code", "tac_id",
                      {"sender_tac": "sender_device_id", "receiver_tac": "receiver_device_id"})
-    return joined.withColumn("date_key", date_key("event_timestamp")).select(*schemas.FACT_COLUMNS, *carry, *sender_attributes)
+    return joined.withColumn("date_key", date_key("event_timestamp"))
 
 
 def build_fact(
@@ -145,10 +149,18 @@ def build_fact(
     dim_device_tac: DataFrame,
     sender_attributes: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The full fact from conformed events and the three keyed dimensions."""
-    return resolve_keys(
-        one_row_per_event(events), dim_user, dim_cell_site, dim_device_tac, sender_attributes=sender_attributes
-    )
+    """The full fact from conformed events and the three keyed dimensions, for readers of some of its columns.
+
+    ``sender_attributes`` of the sending subscriber's row come along as columns.
+    """
+    joined = one_row_per_event(events)
+    for role, column in SUBSCRIBER_ROLES.items():
+        extra = sender_attributes if role == "sender_id" else ()
+        found = _subscribers(dim_user, extra).select(
+            F.col("phone_number").alias(column), F.col("user.user_id").alias(role), *[F.col(f"user.{a}").alias(a) for a in extra]
+        )
+        joined = joined.join(found, column, "left")
+    return _with_registers(joined, dim_cell_site, dim_device_tac).select(*schemas.FACT_COLUMNS, *sender_attributes)
 
 
 def event_days(events: DataFrame) -> list[int | None]:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from cellflow import schemas
 from cellflow.operators import fact as fact_ops
@@ -121,3 +124,17 @@ def test_refresh_twice_changes_no_table(spark, scratch, sf001):
     second = sorted(tuple(r) for r in gold.refresh(store, tables).collect())
     assert first == second
     assert dict(first)["fact_events"] > 0
+
+
+def moved_columns(df):
+    """The keys by which the plan of a frame shuffles rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+
+
+def test_counting_unresolved_keys_moves_event_ids_once(spark):
+    events = frame(spark, [event("a", "SM1"), event("b", "SM2", sender="012"), event("c", "SM3", sender=None)])
+    fact = fact_ops.build_fact(events, *dims(spark))
+    counts = fact.agg(F.count_if(F.col("sender_id").isNull()).alias("s"), F.count_if(F.col("receiver_id").isNull()).alias("r"))
+    assert moved_columns(counts).count("event_id") == 1
+    assert tuple(counts.first()) == (2, 3)
