@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 DEFAULT_PLAN = "Prepaid"
 DEFAULT_STATUS = "Active"
 CUSTOMER_ID_BASE = 1001
+RECORDS_IN_A_FILE = 500_000
 
 
 def _party(number: str, cell: str, imei: str, plan: str):
@@ -89,11 +90,14 @@ def topic_records(sms: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFram
 
 def publish(records: DataFrame, options: dict[str, str] | None = None, path: str | None = None) -> None:
     """Send unkeyed records to their topics: to a Kafka cluster when ``options`` name its
-    servers, else as JSON Lines files partitioned by topic under ``path``."""
+    servers, else as compressed JSON Lines files partitioned by topic under ``path``.
+
+    A compressed file is read by one task, so no file gets more than ``RECORDS_IN_A_FILE``."""
     if options:
         records.write.format("kafka").options(**options).save()
     elif path:
-        records.write.mode("append").partitionBy("topic").json(path)
+        files = records.write.mode("append").option("maxRecordsPerFile", RECORDS_IN_A_FILE)
+        files.partitionBy("topic").json(path, compression="gzip")
     else:
         raise ValueError("publish needs Kafka options or a path")
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from cellflow import schemas
 from cellflow.operators import records as rec
@@ -146,3 +147,12 @@ def test_publish_round_trip(spark):
     assert got["call_event"]["call_duration_seconds"] == 3.25 and got["call_event"]["call_type"] == "Local"
     assert set(got["call_event"]) == {"event_type", "sid", "from", "to", "call_duration_seconds", "status", "timestamp",
                                       "call_type", "billing_info"}
+
+
+def test_published_files_are_compressed(spark, scratch):
+    records = spark.createDataFrame([("sms_event", '{"sid":"SM1"}'), ("call_event", '{"sid":"é"}')], "topic string, value string")
+    producer.publish(records, path=f"{scratch}/published")
+    files = [f for _, _, names in os.walk(f"{scratch}/published") for f in names if f.startswith("part-")]
+    assert files and all(f.endswith(".json.gz") for f in files)
+    back = spark.read.schema("value string, topic string").json(f"{scratch}/published").select("topic", "value")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, records.collect()))
