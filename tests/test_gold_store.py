@@ -138,3 +138,12 @@ def test_counting_unresolved_keys_moves_event_ids_once(spark):
     counts = fact.agg(F.count_if(F.col("sender_id").isNull()).alias("s"), F.count_if(F.col("receiver_id").isNull()).alias("r"))
     assert moved_columns(counts).count("event_id") == 1
     assert tuple(counts.first()) == (2, 3)
+
+
+def test_sender_attributes_come_without_the_receiver_lookup(spark):
+    events = frame(spark, [event("a", "SM1"), event("b", "SM2", sender="012")])
+    fact = fact_ops.build_fact(events, *dims(spark), sender_attributes=("city",))
+    by_city = fact.groupBy("city").agg(F.count_distinct("sender_id").alias("n"))
+    moved = moved_columns(by_city)
+    assert (moved.count("event_id"), moved.count("receiver")) == (1, 0)
+    assert {tuple(r) for r in by_city.collect()} == {("Cairo", 1), (None, 0)}
