@@ -14,10 +14,11 @@ Steps:
 
 Joins: cell sites and handset models are small registers, joined directly for
 each role, so that Spark can broadcast them. The subscriber base can be large.
-A load, which needs whole events, resolves its two roles as one narrow join
-(``subscriber_keys``), in which only (event id, role, number) rows are shuffled;
-the result, grouped by event id, lines up with the events, which the dedupe
-window has already partitioned by event id. A report needs few columns of an
+A load, which needs whole events, moves them once: ``by_day`` deals them out by
+day, and large days over several slots by event id. There they are ranked, meet
+the keys of their subscribers and are written, each slot to its day's folder.
+Both roles are resolved as one narrow join (``subscriber_keys``), in which only
+(slot, row number, phone number) rows are shuffled. A report needs few columns of an
 event, so ``build_fact`` joins the subscribers directly for each role: only the
 columns that the report reads are shuffled, and ids are not sent along. Every
 lookup has one row per key, so Spark drops those that a report does not use.
@@ -26,6 +27,8 @@ Adaptive skew handling splits the hot keys of bulk senders.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +38,12 @@ from cellflow.functions import date_key
 _ORDER = [c for c in schemas.EVENT_COLUMNS if c not in ("event_id", "sid")]
 # the ordering that picks the kept row of an event id: smallest wins, NULLs first
 RANK_COLUMNS = ["sid", *_ORDER]
-# the stored fact keeps each row's ranking key, so later loads can compare with it
+# the stored fact keeps in this column what else ranks its rows, so later loads can compare with them
 SOURCE = "source_row"
+# where a load handles an event, and the event's number there
+SLOT, ROW = "_slot", "_row"
+# events of one day that are handled, and written to one file, together
+SLOT_ROWS = 100_000
 
 
 def rank_key() -> Column:
@@ -44,20 +51,52 @@ def rank_key() -> Column:
     return F.struct(*[F.col(c) for c in RANK_COLUMNS])
 
 
+def source_row() -> Column:
+    """The ranking columns of an event that the fact does not have."""
+    return F.struct(*[c for c in RANK_COLUMNS if c not in schemas.FACT_COLUMNS]).alias(SOURCE)
+
+
+def stored_rank_key() -> Column:
+    """``rank_key`` of a row of the stored fact."""
+    return F.struct(*[F.col(c if c in schemas.FACT_COLUMNS else f"{SOURCE}.{c}").alias(c) for c in RANK_COLUMNS])
+
+
 def events_from_source(df: DataFrame) -> DataFrame:
-    """Conformed event rows rebuilt from ``event_id`` and the stored ranking key."""
+    """Conformed event rows rebuilt from ``event_id`` and their ranking key, given as ``SOURCE``."""
     return df.select("event_id", *[F.col(f"{SOURCE}.{c}").alias(c) for c in RANK_COLUMNS]).select(
         *schemas.EVENT_COLUMNS
     )
 
 
+def by_day(events: DataFrame, sizes: dict[int | None, int]) -> DataFrame:
+    """Events with an id, dealt out by their ``SLOT``: a day, or a part of a large day. All rows of an id share a slot.
+
+    ``sizes`` are the numbers of events by ``date_key`` (see ``event_days``).
+    """
+    parts: dict[int, list[int | None]] = {}
+    for day, n in sizes.items():
+        parts.setdefault(1 + n // SLOT_ROWS, []).append(day)
+    part = F.lit(0)
+    for n, days in parts.items():
+        if n > 1:
+            part = F.when(on_days(days), F.pmod(F.xxhash64("event_id"), F.lit(n))).otherwise(part)
+    slot = F.coalesce("date_key", F.lit(0)).cast("long") * (max(parts, default=1) + 1) + part
+    dealt = events.where(F.col("event_id").isNotNull()).withColumn("date_key", date_key("event_timestamp"))
+    return dealt.withColumn(SLOT, slot).drop("date_key").repartition(SLOT)
+
+
 def rank_event_rows(events: DataFrame) -> DataFrame:
     """Conformed rows with a non-NULL id, ranked within their id.
 
     Adds ``_rank`` (1 for the kept row) and ``_same`` (true when the row
-    equals the kept row in every column). One shuffle by event id.
+    equals the kept row in every column). One shuffle by event id, or none
+    for events that ``by_day`` has dealt out, which also get their ``ROW``.
     """
-    by_id = Window.partitionBy("event_id").orderBy(*[F.col(c).asc_nulls_first() for c in RANK_COLUMNS])
+    order = [F.col(c).asc_nulls_first() for c in RANK_COLUMNS]
+    by_id = Window.partitionBy("event_id").orderBy(*order)
+    if SLOT in events.columns:
+        by_id = Window.partitionBy(SLOT, "event_id").orderBy(*order)
+        events = events.withColumn(ROW, F.row_number().over(Window.partitionBy(SLOT).orderBy("event_id", *order)))
     row = F.struct(*[F.col(c) for c in schemas.EVENT_COLUMNS])
     return (
         events.where(F.col("event_id").isNotNull())
@@ -99,16 +138,17 @@ def _subscribers(dim_user: DataFrame, attributes: tuple[str, ...] = ()) -> DataF
 
 
 def subscriber_keys(events: DataFrame, dim_user: DataFrame) -> DataFrame:
-    """``event_id`` with the subscriber keys of both roles (NULL when unmatched).
+    """``SLOT`` and ``ROW`` of events with the subscriber keys of both roles (NULL when unmatched).
 
-    Each event's numbers are unpivoted into (event_id, role, number) rows,
-    joined once with one row per number, and pivoted back by event id. A hot
+    Each event's numbers are unpivoted into (slot, row, role, number) rows,
+    joined once with one row per number, and pivoted back in their slot. A hot
     sender (bulk gateway) is a skewed join key that adaptive execution splits.
     """
     roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(c).alias("phone_number")) for role, c in SUBSCRIBER_ROLES.items()])
-    numbers = events.select("event_id", F.explode(roles).alias("r")).select("event_id", "r.*").where(F.col("phone_number").isNotNull())
+    numbers = events.select(SLOT, ROW, F.explode(roles).alias("r")).select(SLOT, ROW, "r.*").where(F.col("phone_number").isNotNull())
     users = _subscribers(dim_user).select("phone_number", "user.user_id")
-    return numbers.join(users, "phone_number").groupBy("event_id").agg(
+    found = numbers.join(users, "phone_number").select(SLOT, ROW, "role", "user_id").repartition(SLOT)
+    return found.groupBy(SLOT, ROW).agg(
         *[F.max(F.when(F.col("role") == role, F.col("user_id"))).alias(role) for role in SUBSCRIBER_ROLES]
     )
 
@@ -126,10 +166,13 @@ def resolve_keys(
     dim_user: DataFrame,
     dim_cell_site: DataFrame,
     dim_device_tac: DataFrame,
-    carry: tuple[str, ...] = (),
+    carry: tuple[str | Column, ...] = (),
 ) -> DataFrame:
-    """Attach the seven dimension keys to one-row-per-id events and project the fact (plus the ``carry`` columns)."""
-    joined = events.join(subscriber_keys(events, dim_user), "event_id", "left")
+    """Attach the seven dimension keys to one-row-per-id events and project the fact (plus the ``carry`` columns).
+
+    The events come with their ``SLOT`` and ``ROW``, which take less room than their ids.
+    """
+    joined = events.join(subscriber_keys(events, dim_user), [SLOT, ROW], "left")
     return _with_registers(joined, dim_cell_site, dim_device_tac).select(*schemas.FACT_COLUMNS, *carry)
 
 
@@ -163,16 +206,16 @@ def build_fact(
     return _with_registers(joined, dim_cell_site, dim_device_tac).select(*schemas.FACT_COLUMNS, *sender_attributes)
 
 
-def event_days(events: DataFrame) -> list[int | None]:
-    """The ``date_key`` values of the events: a handful per batch.
+def event_days(events: DataFrame) -> dict[int | None, int]:
+    """The ``date_key`` values of the events, a handful per batch, with the number of events of each.
 
     An event's id embeds its time, so its ``date_key`` never changes: a load
     only ever needs the fact partitions of its own days.
     """
-    return [r[0] for r in events.select(date_key("event_timestamp")).distinct().collect()]
+    return {r[0]: r[1] for r in events.groupBy(date_key("event_timestamp")).count().collect()}
 
 
-def on_days(days: list[int | None]) -> Column:
+def on_days(days: Collection[int | None]) -> Column:
     """A filter on ``date_key``; None stands for events without a time."""
     on = F.col("date_key").isin([d for d in days if d is not None])
     return on | F.col("date_key").isNull() if None in days else on

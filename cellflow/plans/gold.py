@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +16,7 @@ from cellflow.operators import fact as fact_ops
 from cellflow.operators import history as hist
 from cellflow.operators.events import conform_events as conform
 from cellflow.operators.events import union_event_times as event_times
-from cellflow.session import run_dir, step, use_utc
+from cellflow.session import joins_in_place, run_dir, step, use_utc
 from cellflow.sources.tables import Tables
 from cellflow.storage import LoadedTable, VersionedTable
 
@@ -268,7 +269,7 @@ class GoldStore:
     def _dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.dim_user.read(), self.dim_cell_site.read(), self.dim_device_tac()
 
-    def _quarantine(self, rejected: DataFrame, days: list[int | None]) -> None:
+    def _quarantine(self, rejected: DataFrame, days: Collection[int | None]) -> None:
         """Add rejected event rows of these days, unless quarantined before (NULL-safe on every column)."""
         rejected = rejected.withColumn("date_key", date_key("event_timestamp"))
         held = self.rejected.read()
@@ -292,19 +293,19 @@ class GoldStore:
         one load: an interrupted one leaves the fact as it was.
         """
         reason = F.lit("event_id_collision").alias("reason")
-        source, old = F.col(fact_ops.SOURCE), F.col("_old")
-        ranked = fact_ops.rank_event_rows(events).persist()
+        source, old = fact_ops.rank_key(), F.col("_old")
+        days = fact_ops.event_days(events)
+        ranked = fact_ops.rank_event_rows(fact_ops.by_day(events, days)).persist()
         batch = None
         try:
-            kept = fact_ops.kept_events(ranked).withColumn(fact_ops.SOURCE, fact_ops.rank_key())
-            days = fact_ops.event_days(events)
+            kept = fact_ops.kept_events(ranked, carry=(fact_ops.SLOT, fact_ops.ROW))
             stored = self.fact_rows.read()
             rejected = [fact_ops.missing_ids(events), fact_ops.collisions(ranked)]
             rewritten = []
             if stored is None:
                 new = kept.withColumn("_new", F.lit(True))
             else:
-                held = stored.where(fact_ops.on_days(days)).select("event_id", source.alias("_old"))
+                held = stored.where(fact_ops.on_days(days)).select("event_id", fact_ops.stored_rank_key().alias("_old"))
                 batch = kept.join(held, "event_id", "left").persist()
                 better = batch.where(source < old)
                 displaced = fact_ops.events_from_source(better.select("event_id", old.alias(fact_ops.SOURCE)))
@@ -317,14 +318,14 @@ class GoldStore:
                 if new.isEmpty() and stored is not None:
                     log.info("fact_events: no new rows")
                     return 0
-            with step(self.spark, "fact: resolve keys and write"):
+            with step(self.spark, "fact: resolve keys and write"), joins_in_place(self.spark):
                 added = Observation("fact_rows")
-                rows = fact_ops.resolve_keys(new, *self._dims(), carry=(fact_ops.SOURCE, "_new"))
+                rows = fact_ops.resolve_keys(new, *self._dims(), carry=(fact_ops.source_row(), "_new"))
                 rows = rows.observe(added, F.count_if("_new").alias("n")).drop("_new")
                 if rewritten:
                     rest = stored.where(fact_ops.on_days(rewritten)).join(better.select("event_id"), "event_id", "left_anti")
                     rows = rows.unionByName(rest)
-                self.fact_rows.write(rows, replaces=rewritten)
+                self.fact_rows.write(rows, replaces=rewritten, grouped=stored is None)
             n = int(added.get["n"])
             log.info("fact_events: added %d ids, rewrote %d days", n, len(rewritten))
             return n

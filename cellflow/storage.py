@@ -143,8 +143,11 @@ class LoadedTable:
             rows = rows.where(F.col("load") >= F.coalesce(F.try_element_at(since, self._group()), F.lit(0)))
         return rows.select(*schema.fieldNames())
 
-    def write(self, df: DataFrame, replaces: Iterable = (), note: str | None = None) -> int:
-        """Add the rows of ``df`` as one load, in place of all earlier rows of the groups ``replaces``."""
+    def write(self, df: DataFrame, replaces: Iterable = (), note: str | None = None, grouped: bool = False) -> int:
+        """Add the rows of ``df`` as one load, in place of all earlier rows of the groups ``replaces``.
+
+        Rows are first moved together by folder, unless they are ``grouped`` so that each folder's rows are in few tasks.
+        """
         before = self.latest()
         state = {"failed": [], "since": {}} if before is None else self._state(before)
         begun = [int(n.removeprefix("load=")) for n in fs.list_children(self.spark, f"{self.base}/rows") if n.startswith("load=")]
@@ -154,8 +157,8 @@ class LoadedTable:
             held = self.read(before).select(self._group().alias("g")).where(F.col("g").isin(groups)).distinct()
             state["since"].update({r.g: load for r in held.collect()})
         # one shuffle that groups rows by folder, so that each task writes few files
-        out = df.hint("rebalance", *self.partition_by) if self.partition_by else df
-        out.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.base}/rows/load={load}")
+        out = df.hint("rebalance", *self.partition_by) if self.partition_by and not grouped else df
+        out.write.mode("errorifexists").option("compression", "zstd").partitionBy(*self.partition_by).parquet(f"{self.base}/rows/load={load}")
         state["failed"] += range((before or 0) + 1, load)
         state |= {"schema": json.loads(df.schema.json()), "note": note}
         fs.publish_text(self.spark, f"{self.base}/versions/{load}.json", json.dumps(state))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellflow import schemas
 from cellflow.operators import fact as fact_ops
 from cellflow.plans.gold import GoldStore
+from cellflow.session import joins_in_place
 
 E = schemas.EVENT_COLUMNS
 
@@ -147,3 +148,27 @@ def test_sender_attributes_come_without_the_receiver_lookup(spark):
     moved = moved_columns(by_city)
     assert (moved.count("event_id"), moved.count("receiver")) == (1, 0)
     assert {tuple(r) for r in by_city.collect()} == {("Cairo", 1), (None, 0)}
+
+
+def test_a_load_moves_whole_events_once_and_by_day(spark):
+    events = frame(spark, [event("a", "SM1"), event("b", "SM2", sender="012", ts=dt.datetime(2024, 3, 2, 9)), event("c", "SM3", ts=None)])
+    ranked = fact_ops.rank_event_rows(fact_ops.by_day(events, fact_ops.event_days(events)))
+    kept = fact_ops.kept_events(ranked, carry=(fact_ops.SLOT, fact_ops.ROW))
+    with joins_in_place(spark):
+        rows = fact_ops.resolve_keys(kept, *dims(spark))
+        # keys of whole events, of their numbers in the subscriber lookup, and of what that finds
+        assert [c for c in moved_columns(rows) if c in ("event_id", "_slot")] == ["_slot"] * 3
+        assert {(r.event_id, r.sender_id) for r in rows.collect()} == {("a", "u1"), ("b", None), ("c", "u1")}
+
+
+def test_parts_of_a_large_day_give_the_same_fact(spark, scratch, monkeypatch):
+    monkeypatch.setattr(fact_ops, "SLOT_ROWS", 2)
+    events = frame(spark, [event(f"e{i % 9}", f"SM{i}", sender="010" if i % 2 else "012") for i in range(20)])
+    slots = fact_ops.by_day(events, fact_ops.event_days(events)).groupBy("event_id").agg(F.count_distinct(fact_ops.SLOT), F.max(fact_ops.SLOT))
+    found = slots.collect()
+    assert {r[1] for r in found} == {1} and len({r[2] for r in found}) > 1
+    store = GoldStore(spark, f"{scratch}/gold")
+    for table, rows in zip((store.dim_user, store.dim_cell_site, store.devices), dims(spark), strict=True):
+        table.write(rows)
+    assert store.load_fact(events) == 9
+    assert sorted(map(tuple, store.fact().collect())) == sorted(map(tuple, fact_ops.build_fact(events, *dims(spark)).collect()))
