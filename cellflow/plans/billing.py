@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cellflow.functions import parse_event_time
 from cellflow.plans.usage import _tables, dump_validity
+from cellflow.session import small_tasks
 from cellflow.storage import written
 
 MONTH = "2024-03-01"
@@ -65,6 +66,11 @@ def run_bills(sms: DataFrame, calls: DataFrame, extracts: DataFrame, month: str
     Events that fit no account are suspended under the first reason that holds:
     ``bad_time``, ``bad_charge``, ``unknown_number`` or ``no_single_account``.
     """
+    with small_tasks(sms.sparkSession, sms.count() + calls.count()):
+        return _run_bills(sms, calls, extracts, month)
+
+
+def _run_bills(sms: DataFrame, calls: DataFrame, extracts: DataFrame, month: str) -> BillRun:
     events = sms.distinct().withColumns({"source": F.lit("sms"), "number": F.col("sender")}).unionByName(
         calls.distinct().withColumns({"source": F.lit("call"), "number": F.col("caller")}), allowMissingColumns=True
     )

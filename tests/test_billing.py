@@ -7,7 +7,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from cellflow import session
 from cellflow.plans import billing, billing_sql, churn
+from cellflow.sources.tables import Tables
 from tests.oracle import assert_same, run_sql
 
 
@@ -80,3 +82,18 @@ def test_churn_scores(spark, sf001, scratch):
 def test_churn_without_events(spark):
     activity = spark.createDataFrame([], "number string, day date, n_events bigint")
     assert churn.score_churn(activity, churn.fit_churn_model(activity, "2024-03-25"), "2024-03-25").count() == 0
+
+
+def test_more_events_are_shuffled_to_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1_000)
+    set_to, tasks, real = spark.conf.get("spark.sql.shuffle.partitions"), [], billing.written
+
+    def written(df, name):
+        tasks.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return real(df, name)
+
+    monkeypatch.setattr(billing, "written", written)
+    t = Tables(spark, sf001)
+    billing.monthly_bill_run(spark, sf001)
+    assert set(tasks) == {-(-(t.sms.count() + t.call_data.count()) // 1_000)}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == set_to
