@@ -16,7 +16,7 @@ from cellflow.operators import fact as fact_ops
 from cellflow.operators import history as hist
 from cellflow.operators.events import conform_events as conform
 from cellflow.operators.events import union_event_times as event_times
-from cellflow.session import joins_in_place, run_dir, step, use_utc
+from cellflow.session import joins_in_place, run_dir, small_tasks, step, use_utc
 from cellflow.sources.tables import Tables
 from cellflow.storage import LoadedTable, VersionedTable
 
@@ -292,9 +292,13 @@ class GoldStore:
         Rows without an id are quarantined. New rows and rewritten days make
         one load: an interrupted one leaves the fact as it was.
         """
+        days = fact_ops.event_days(events)
+        with small_tasks(self.spark, sum(days.values())):
+            return self._load_fact(events, days)
+
+    def _load_fact(self, events: DataFrame, days: dict[int | None, int]) -> int:
         reason = F.lit("event_id_collision").alias("reason")
         source, old = fact_ops.rank_key(), F.col("_old")
-        days = fact_ops.event_days(events)
         ranked = fact_ops.rank_event_rows(fact_ops.by_day(events, days)).persist()
         batch = None
         try:

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from cellflow import schemas
+from cellflow import schemas, session
 from cellflow.operators import fact as fact_ops
 from cellflow.plans.gold import GoldStore
 from cellflow.session import joins_in_place
@@ -172,3 +172,19 @@ def test_parts_of_a_large_day_give_the_same_fact(spark, scratch, monkeypatch):
         table.write(rows)
     assert store.load_fact(events) == 9
     assert sorted(map(tuple, store.fact().collect())) == sorted(map(tuple, fact_ops.build_fact(events, *dims(spark)).collect()))
+
+
+def test_a_large_load_is_shuffled_to_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1)
+    store, tasks, real = GoldStore(spark, f"{scratch}/gold"), [], fact_ops.by_day
+
+    def by_day(events, sizes):
+        dealt = real(events, sizes)
+        tasks.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return dealt
+
+    monkeypatch.setattr(fact_ops, "by_day", by_day)
+    for table, rows in zip((store.dim_user, store.dim_cell_site, store.devices), dims(spark), strict=True):
+        table.write(rows)
+    assert store.load_fact(frame(spark, [event(f"e{i}", f"SM{i}") for i in range(30)])) == 30
+    assert tasks == [30]
