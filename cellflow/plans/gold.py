@@ -16,7 +16,7 @@ from cellflow.operators import fact as fact_ops
 from cellflow.operators import history as hist
 from cellflow.operators.events import conform_events as conform
 from cellflow.operators.events import union_event_times as event_times
-from cellflow.session import joins_in_place, run_dir, small_tasks, step, use_utc
+from cellflow.session import joins_in_place, run_dir, small_tasks, step, task_count, use_utc
 from cellflow.sources.tables import Tables
 from cellflow.storage import LoadedTable, VersionedTable
 
@@ -58,8 +58,12 @@ class Gold:
 
     def fact_with_sender(self, attributes: tuple[str, ...]) -> DataFrame:
         """The fact with columns of the sender's subscriber row, found in the same lookup as its key."""
+        events, spark = self.events(), self.tables.spark
+        tasks = task_count(spark, events.count())
+        if tasks > task_count(spark, 0):  # too many rows for the session's own number of tasks to rank in memory
+            events = events.repartition(tasks, "event_id")
         return fact_ops.build_fact(
-            self.events(), self.dim_user(), self.dim_cell_site(), self.dim_device_tac(), sender_attributes=attributes
+            events, self.dim_user(), self.dim_cell_site(), self.dim_device_tac(), sender_attributes=attributes
         )
 
 

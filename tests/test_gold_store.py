@@ -188,3 +188,12 @@ def test_a_large_load_is_shuffled_to_more_tasks(spark, scratch, monkeypatch):
         table.write(rows)
     assert store.load_fact(frame(spark, [event(f"e{i}", f"SM{i}") for i in range(30)])) == 30
     assert tasks == [30]
+
+
+def test_reports_rank_many_events_in_more_tasks(spark, sf001, monkeypatch):
+    from cellflow.plans import reports
+
+    monkeypatch.setattr(session, "TASK_ROWS", 1_000)
+    plan = reports.report_users(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(event_id#\d+, (\d+)\)", plan)
+    assert int(tasks) > 8
