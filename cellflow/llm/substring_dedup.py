@@ -111,15 +111,25 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def sharing(contexts: list[bytes]) -> list[int]:
+    """The contexts that may hold a repeated string: the others have none whose hash occurs again."""
+    text = b"".join(contexts)
+    if len(text) > SORTED_BYTES:
+        return list(range(len(contexts)))
+    hashes = _gram_hashes(np.frombuffer(text, np.uint8), LENGTH)
+    order = np.argsort(hashes)
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    ends = np.cumsum([len(c) for c in contexts])
+    return np.unique(np.searchsorted(ends, order[np.concatenate([same, same + 1])], side="right")).tolist()
+
+
 def repeated_strings(contexts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
     """Where strings of LENGTH bytes that occur twice start in the joined contexts, by context, and where each begins."""
     sizes = [len(c) for c in contexts]
     begins = np.cumsum([0, *(s + 1 for s in sizes)])[:-1]
     text = b"\0".join(c.translate(_UP) for c in contexts)
     if len(text) <= SORTED_BYTES:
-        whole = np.zeros(len(text), dtype=bool)
-        for b, s in zip(begins, sizes, strict=True):
-            whole[b : b + s - LENGTH + 1] = True
+        whole = b"".join(b"\1" * (s - LENGTH + 1) + bytes(LENGTH) for s in sizes)  # where a string of that length starts
         order = [i for i in suffix_order(text) if whole[i]]
         same = [i for a, b in zip(order, order[1:], strict=False) if text[a : a + LENGTH] == text[b : b + LENGTH] for i in (a, b)]
         places = np.unique(np.array(same, dtype=np.int64))
@@ -149,6 +159,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if second is not None:
                 out += [(r[1], r[2], r[2] + len(context)) for r in (first, second)]
                 out += [(r[1], r[2], r[2] + len(context)) for r in copies]
+        if len(contexts) > 1 and any(single):
+            near = sharing(contexts)
+            contexts, single = [contexts[i] for i in near], [single[i] for i in near]
         if len(contexts) > 1 and any(single):
             found, begins = repeated_strings(contexts)
             for row, places, begin in zip(single, found, begins, strict=True):

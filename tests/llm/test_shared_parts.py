@@ -6,9 +6,10 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from cellflow.llm import conversation_trie, dataset_manifest, minhash, ngram_join
+from cellflow.llm import conversation_trie, dataset_manifest, minhash, ngram_join, substring_dedup
 
 
 def _made_up_documents() -> list[tuple]:
@@ -163,3 +164,13 @@ def test_columns_with_clashing_names(spark):
     turns = spark.createDataFrame(chat, f"conv_id int, turn int, role string, text string, {', '.join(f'{c} string' for c in extra)}")
     found = quoted_replies.link_replies(turns).collect()
     assert {r.turn: (r.reply_to, r.linked_thread) for r in found} == {0: (None, "linked_thread"), 1: (0, "linked_thread")}
+
+
+def test_contexts_without_a_repeated_string_are_not_sorted(monkeypatch):
+    draw = random.Random(3)
+    passage, other = (bytes(draw.choices(b"abcdefgh ", k=substring_dedup.LENGTH + 9)) for _ in range(2))
+    alike = [b"x" + passage, passage[:150] + other, passage + b"y"]
+    assert substring_dedup.sharing(alike) == [0, 2]
+    monkeypatch.setattr(substring_dedup, "suffix_order", lambda text: pytest.fail("sorted"))
+    rows = pa.RecordBatch.from_pydict({"anchor": [1, 1], "row": [1, 2], "start": [0, 0], "context": sorted(alike[:2])})
+    assert sum(len(b) for b in substring_dedup._repeats(iter([rows]))) == 0
