@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellflow import schemas
@@ -88,30 +88,39 @@ def by_day(events: DataFrame, sizes: dict[int | None, int]) -> DataFrame:
 def rank_event_rows(events: DataFrame) -> DataFrame:
     """Conformed rows with a non-NULL id, ranked within their id.
 
-    Adds ``_rank`` (1 for the kept row) and ``_same`` (true when the row
-    equals the kept row in every column). One shuffle by event id, or none
-    for events that ``by_day`` has dealt out, which also get their ``ROW``.
+    Adds ``_rank`` (1 for the kept row) and ``_rows``, the number of rows with
+    the id. One shuffle by event id, or none for events that ``by_day`` has
+    dealt out, which also get their ``ROW``.
     """
     order = [F.col(c).asc_nulls_first() for c in RANK_COLUMNS]
-    by_id = Window.partitionBy("event_id").orderBy(*order)
+    by_id = _rows_of_an_id(events).orderBy(*order)
     if SLOT in events.columns:
-        by_id = Window.partitionBy(SLOT, "event_id").orderBy(*order)
         events = events.withColumn(ROW, F.row_number().over(Window.partitionBy(SLOT).orderBy("event_id", *order)))
-    row = F.struct(*[F.col(c) for c in schemas.EVENT_COLUMNS])
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         events.where(F.col("event_id").isNotNull())
         .withColumn("_rank", F.row_number().over(by_id))
-        .withColumn("_same", row.eqNullSafe(F.first(row).over(by_id)))
+        .withColumn("_rows", F.count("*").over(whole))
     )
 
 
+def _rows_of_an_id(events: DataFrame) -> WindowSpec:
+    return Window.partitionBy(*[c for c in (SLOT, "event_id") if c in events.columns])
+
+
 def kept_events(ranked: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return ranked.where(F.col("_rank") == 1).select(*schemas.EVENT_COLUMNS, *carry)
 
 
 def collisions(ranked: DataFrame) -> DataFrame:
-    """Rows that share an id with the kept row but differ from it."""
-    return ranked.where((F.col("_rank") > 1) & ~F.col("_same")).select(
+    """Rows that share an id with the kept row but differ from it.
+
+    Whole rows are compared only for ids that have several.
+    """
+    row = F.struct(*[F.col(c) for c in schemas.EVENT_COLUMNS])
+    kept = F.first(row).over(_rows_of_an_id(ranked).orderBy("_rank"))
+    repeated = ranked.where(F.col("_rows") > 1).withColumn("_same", row.eqNullSafe(kept))
+    return repeated.where((F.col("_rank") > 1) & ~F.col("_same")).select(
         *schemas.EVENT_COLUMNS, F.lit("event_id_collision").alias("reason")
     )
 

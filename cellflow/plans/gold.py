@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,7 +17,7 @@ from cellflow.operators import fact as fact_ops
 from cellflow.operators import history as hist
 from cellflow.operators.events import conform_events as conform
 from cellflow.operators.events import union_event_times as event_times
-from cellflow.session import joins_in_place, run_dir, small_tasks, step, task_count, use_utc
+from cellflow.session import joins_in_place, plain_cache, run_dir, small_tasks, step, task_count, use_utc
 from cellflow.sources.tables import Tables
 from cellflow.storage import LoadedTable, VersionedTable
 
@@ -303,14 +304,18 @@ class GoldStore:
     def _load_fact(self, events: DataFrame, days: dict[int | None, int]) -> int:
         reason = F.lit("event_id_collision").alias("reason")
         source, old = fact_ops.rank_key(), F.col("_old")
-        ranked = fact_ops.rank_event_rows(fact_ops.by_day(events, days)).persist()
+        stored = self.fact_rows.read()
+        # a first load may be a whole history, of which much would not fit in memory uncompressed
+        with plain_cache(self.spark) if stored is not None else nullcontext():
+            ranked = fact_ops.rank_event_rows(fact_ops.by_day(events, days)).persist()
         batch = None
         try:
             kept = fact_ops.kept_events(ranked, carry=(fact_ops.SLOT, fact_ops.ROW))
-            stored = self.fact_rows.read()
             rejected = [fact_ops.missing_ids(events), fact_ops.collisions(ranked)]
             rewritten = []
-            if stored is None:
+            # events of days that the fact has no rows of are all new: they stay where they were dealt out
+            all_new = stored is None or stored.where(fact_ops.on_days(days)).isEmpty()
+            if all_new:
                 new = kept.withColumn("_new", F.lit(True))
             else:
                 held = stored.where(fact_ops.on_days(days)).select("event_id", fact_ops.stored_rank_key().alias("_old"))
@@ -333,7 +338,7 @@ class GoldStore:
                 if rewritten:
                     rest = stored.where(fact_ops.on_days(rewritten)).join(better.select("event_id"), "event_id", "left_anti")
                     rows = rows.unionByName(rest)
-                self.fact_rows.write(rows, replaces=rewritten, grouped=stored is None)
+                self.fact_rows.write(rows, replaces=rewritten, grouped=all_new)
             n = int(added.get["n"])
             log.info("fact_events: added %d ids, rewrote %d days", n, len(rewritten))
             return n

@@ -174,6 +174,21 @@ def test_parts_of_a_large_day_give_the_same_fact(spark, scratch, monkeypatch):
     assert sorted(map(tuple, store.fact().collect())) == sorted(map(tuple, fact_ops.build_fact(events, *dims(spark)).collect()))
 
 
+def test_loads_of_new_days_are_written_where_they_were_dealt_out(spark, scratch, monkeypatch):
+    store, grouped = GoldStore(spark, f"{scratch}/gold"), []
+    for table, rows in zip((store.dim_user, store.dim_cell_site, store.devices), dims(spark), strict=True):
+        table.write(rows)
+    write = store.fact_rows.write
+    monkeypatch.setattr(store.fact_rows, "write", lambda df, **how: grouped.append(how["grouped"]) or write(df, **how))
+    day2 = dt.datetime(2024, 3, 2, 9)
+    assert store.load_fact(frame(spark, [event("a", "SM1"), event("a", "SM3")])) == 1
+    assert store.load_fact(frame(spark, [event("b", "SM4", ts=day2), event("b", "SM2", ts=day2), event("b", "SM2", ts=day2)])) == 1
+    assert store.load_fact(frame(spark, [event("c", "SM5", ts=day2), event("b", "SM6", ts=day2)])) == 1
+    assert grouped == [True, True, False]  # only the last has stored events to be compared with
+    assert sorted(r.event_id for r in store.fact().collect()) == ["a", "b", "c"]
+    assert sorted(r.sid for r in store.quarantine().collect()) == ["SM3", "SM4", "SM6"]
+
+
 def test_a_large_load_is_shuffled_to_more_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(session, "TASK_ROWS", 1)
     store, tasks, real = GoldStore(spark, f"{scratch}/gold"), [], fact_ops.by_day
