@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BooleanType
 
 from cellflow.session import run_dir
 
+#: size of the bitmap that tells which keys have a match
+MATCH_BITS = 1 << 24
+#: bits that one value of Spark's bitmap functions holds
+BLOCK_BITS = 1 << 15
+
 
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, or ``name`` with a number, whichever the frame does not have yet in any letter case."""
@@ -29,6 +39,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def possible_matches(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may be among ``keys``, a frame of one column of the same type.
+
+    All rows with a match stay, and a few others, which a join drops afterwards. That
+    join then shuffles few long rows, however many keys there are. Only a bitmap of
+    fixed size passes through the driver.
+    """
+
+    def place(column: str) -> Column:
+        return F.xxhash64(column).bitwiseAND(F.lit(MATCH_BITS - 1))
+
+    places = keys.select(place(keys.columns[0]).alias("place"))
+    block, bit = F.floor(F.col("place") / BLOCK_BITS), F.col("place") % BLOCK_BITS
+    bits = np.zeros((MATCH_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
+    for number, part in places.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit)).collect():
+        bits[number] = np.frombuffer(part, np.uint8)
+    bits = bits.reshape(-1)
+
+    @arrow_udf(BooleanType())
+    def is_set(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((bits[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return df.where(is_set(place(key)))
+
+
 def small_batches(df: DataFrame, rows: int = 2_000, max_bytes: int = 16 << 20) -> None:
     """Make the session hand long texts to Python in small batches, so that workers need little memory.
 

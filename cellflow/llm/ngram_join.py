@@ -32,7 +32,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cellflow.llm import shingles, textscan
 from cellflow.llm.components import connected_components
-from cellflow.llm.frames import fresh_name, small_batches, stored
+from cellflow.llm.frames import fresh_name, possible_matches, small_batches, stored
 
 SHINGLE = 5
 THRESHOLD = 0.75
@@ -183,6 +183,8 @@ def _may_match(x: str, y: str, threshold: float) -> Column:
 
 def _compared(pairs: DataFrame, packed: DataFrame, threshold: float) -> DataFrame:
     """Rows (a, b, overlap, linked) for pairs of set ids, by their whole sets."""
+    pairs = stored(pairs, "pairs-to-compare")
+    packed = possible_matches(packed, "set_id", pairs.select(F.explode(F.array("a", "b"))))
     for side, name in (("a", "x"), ("b", "y")):
         pairs = pairs.join(packed.select(F.col("set_id").alias(side), F.col("shingles").alias(name)), side)
     total = (F.length("x") + F.length("y")) / 8
@@ -212,7 +214,7 @@ def similar_sets(documents: DataFrame, threshold: float = THRESHOLD) -> tuple[Da
     smallest = F.ceil(threshold * F.col("n") - 1e-9)  # of the sets that can be similar
     near = sets.join(near, "set_id").where(F.col("shared") >= F.floor(EXTRA * smallest))
     near = stored(near.select("set_id", "digest"), "near-sets")
-    chosen = documents.join(near, "digest").dropDuplicates(["digest"])
+    chosen = possible_matches(documents, "digest", near.select("digest")).join(near, "digest").dropDuplicates(["digest"])
     packed = stored(chosen.select("set_id", shingles.packed(SHINGLE)("text").alias("shingles")), "near-shingles")
 
     own = shingles.unshared(packed).groupBy("set_id").agg(F.collect_list("shingle").alias("own"))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from cellflow.llm import conversation_trie, dataset_manifest, minhash, ngram_join, substring_dedup
+from cellflow.llm.frames import possible_matches
 
 
 def _made_up_documents() -> list[tuple]:
@@ -79,6 +80,31 @@ def test_joined_near_copies_match_all_pairs(spark, monkeypatch, group_rows):
     assert sorted(map(tuple, found)) == _groups_by_all_pairs(rows, 5, 75)
 
 
+def test_rows_with_a_match_stay(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 0, null, id - 10000) AS k")
+    keys = rows.where("k % 10 = 0")
+    found = possible_matches(rows, "k", keys)
+    assert found.where("k % 10 = 0").count() == keys.count()
+    assert found.count() < keys.count() + 50
+    assert possible_matches(rows, "k", keys.limit(0)).count() == 0
+
+
+def test_only_texts_that_may_have_near_copies_are_joined(spark, monkeypatch):
+    joined = {}
+
+    def recorded(df, key, keys):
+        joined.setdefault(key, possible_matches(df, key, keys))
+        return joined[key]
+
+    monkeypatch.setattr(ngram_join, "possible_matches", recorded)
+    # made-up texts: 300 that have nothing in common, and a near copy of the first
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(60))) for i in range(300)]
+    rows.append((300, rows[0][1] + " more"))
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert found.where("id != component_id").count() == 1
+    assert {r.id for r in joined["digest"].collect()} == {0, 300}
+
+
 def _plain_trie(conversations: dict[int, tuple]) -> list[tuple]:
     members: dict[tuple, list[int]] = {}
     for conv, turns in conversations.items():
